@@ -101,3 +101,103 @@ def approx_thread_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def heavy_hitter_senders(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Senders of at least ``share`` of all messages, across owners."""
     return sketches.heavy_hitter_senders(_messages(spark, data_dir), share)
+
+
+# Reference SQL (DuckDB) over the stored tables registered as views under
+# their names; the tests compare the jobs above with these statements.
+
+_SUMMARY_CTE = """
+m AS (SELECT DISTINCT msg_id, owner_id, conversation_id, sender FROM inbox_messages),
+t AS (SELECT m.*, coalesce(m.sender = a.display_name, false) AS is_owner
+      FROM m LEFT JOIN accounts a USING (owner_id)),
+threads AS (SELECT owner_id, conversation_id,
+                   CASE WHEN conversation_id IS NULL THEN 0 ELSE count(*) FILTER (WHERE is_owner) END AS user_count
+            FROM t GROUP BY owner_id, conversation_id),
+senders AS (SELECT owner_id, conversation_id, sender AS from_name, count(*) AS from_count
+            FROM t WHERE conversation_id IS NOT NULL AND NOT is_owner AND sender IS NOT NULL
+            GROUP BY owner_id, conversation_id, sender),
+summary AS (SELECT th.owner_id, th.conversation_id, s.from_name,
+                   CAST(coalesce(s.from_count, 0) AS BIGINT) AS from_count, CAST(th.user_count AS BIGINT) AS user_count
+            FROM threads th LEFT JOIN senders s
+              ON s.owner_id = th.owner_id AND s.conversation_id = th.conversation_id)
+"""
+
+CONVERSATION_SUMMARY_SQL = f"WITH {_SUMMARY_CTE} SELECT * FROM summary"
+
+UNREPLIED_CONVERSATIONS_SQL = f"WITH {_SUMMARY_CTE} SELECT * FROM summary WHERE user_count = 0"
+
+_QUALIFYING = "user_count = 0 AND from_name IS NOT NULL AND from_count >= 3"
+
+REMOVAL_CANDIDATES_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT s.owner_id, s.from_name, s.from_count, c.url
+FROM summary s JOIN contacts c
+  ON c.owner_id = s.owner_id AND c.first_name || ' ' || c.last_name = s.from_name
+WHERE {_QUALIFYING} AND c.url IS NOT NULL"""
+
+UNMATCHED_SENDERS_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT s.owner_id, s.conversation_id, s.from_name, s.from_count
+FROM summary s
+WHERE {_QUALIFYING} AND NOT EXISTS (
+  SELECT 1 FROM contacts c WHERE c.owner_id = s.owner_id AND c.url IS NOT NULL
+     AND c.first_name || ' ' || c.last_name = s.from_name)"""
+
+SPLIT_BY_OWNER_SQL = """
+SELECT DISTINCT m.msg_id, m.owner_id, m.conversation_id, m.sender,
+       coalesce(m.sender = a.display_name, false) AS is_owner
+FROM inbox_messages m LEFT JOIN accounts a USING (owner_id)"""
+
+MESSAGES_PER_SENDER_SQL = """
+SELECT owner_id, sender, count(DISTINCT msg_id) AS message_count
+FROM inbox_messages WHERE sender IS NOT NULL GROUP BY owner_id, sender"""
+
+MESSAGES_PER_CONVERSATION_SQL = """
+SELECT owner_id, conversation_id, count(DISTINCT msg_id) AS message_count
+FROM inbox_messages WHERE conversation_id IS NOT NULL GROUP BY owner_id, conversation_id"""
+
+TOP_SENDERS_SQL = f"""
+SELECT owner_id, CAST(rank AS INTEGER) AS rank, sender, message_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY message_count DESC, sender) AS rank
+  FROM ({MESSAGES_PER_SENDER_SQL})) WHERE rank <= 5"""
+
+TOP_CONVERSATIONS_SQL = f"""
+SELECT owner_id, CAST(rank AS INTEGER) AS rank, conversation_id, message_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY message_count DESC, conversation_id) AS rank
+  FROM ({MESSAGES_PER_CONVERSATION_SQL})) WHERE rank <= 5"""
+
+RANK_UNREPLIED_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT owner_id, CAST(rank AS INTEGER) AS rank, conversation_id, from_name, from_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY from_count DESC,
+         conversation_id ASC NULLS LAST, from_name ASC NULLS LAST) AS rank
+  FROM summary WHERE user_count = 0) WHERE rank <= 20"""
+
+CONTACT_FULL_NAMES_SQL = """
+SELECT owner_id, first_name, last_name, first_name || ' ' || last_name AS full_name, url FROM contacts"""
+
+NAMESAKE_CONTACTS_SQL = """
+SELECT owner_id, full_name, count(DISTINCT url) AS url_count, count(*) AS row_count
+FROM (SELECT owner_id, first_name || ' ' || last_name AS full_name, url FROM contacts)
+WHERE full_name IS NOT NULL GROUP BY owner_id, full_name HAVING count(DISTINCT url) >= 2"""
+
+DUPLICATE_MESSAGE_ROWS_SQL = """
+SELECT owner_id, count(*) AS row_count, count(DISTINCT msg_id) AS distinct_messages,
+       count(*) - count(DISTINCT msg_id) AS repeated_rows
+FROM inbox_messages GROUP BY owner_id"""
+
+HEAVY_HITTER_SENDERS_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, sender FROM inbox_messages), n AS (SELECT count(*) AS n FROM m)
+SELECT sender, CAST(count(*) AS DOUBLE) AS approx_count
+FROM m CROSS JOIN n WHERE sender IS NOT NULL GROUP BY sender, n.n HAVING count(*) >= 0.01 * n.n"""
+
+
+def _column_profile_sql() -> str:
+    from inboxsweep.schemas import CONTACTS, INBOX_MESSAGES
+    parts = []
+    for name, schema in (("inbox_messages", INBOX_MESSAGES), ("contacts", CONTACTS)):
+        for f in schema.fields:
+            parts.append(f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, "
+                         f"'{f.dataType.simpleString()}' AS data_type, count({f.name}) AS non_null, "
+                         f"count(*) AS row_count FROM {name}")
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()

@@ -100,3 +100,87 @@ def load_queue(spark: SparkSession, data_dir: str, ledger_root: str | None = Non
     write_snapshot(L.load_queue(ledger, added), root)
     L.load_report(uploads, added).write.mode("overwrite").parquet(f"{root}/reports/load")
     return read_ledger(spark, root)
+
+
+# Reference SQL (DuckDB) over the stored tables registered as views under
+# their names; the tests compare the jobs above with these statements.
+
+_KNOWN = "('connected', 'not_connected', 'unknown', 'pending', 'success', 'failed')"
+_URL_TOKENS = "('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')"
+
+LEDGER_CTE = """
+ledger AS (SELECT owner_id, url, status, coalesce(message, '') AS message, updated_at, seq
+           FROM (SELECT *, row_number() OVER (PARTITION BY owner_id, url ORDER BY seq DESC) AS rn
+                 FROM status_log) WHERE rn = 1)
+"""
+
+LEDGER_SNAPSHOT_SQL = f"WITH {LEDGER_CTE} SELECT * FROM ledger"
+
+DECODE_STATUSES_SQL = f"""WITH {LEDGER_CTE}
+SELECT owner_id, url, status, CASE WHEN status IN {_KNOWN} THEN status END AS known_status FROM ledger"""
+
+PENDING_URLS_SQL = f"""WITH {LEDGER_CTE}
+SELECT owner_id, url, status, seq FROM ledger WHERE status IS NULL OR status IN ('pending', 'failed')"""
+
+NEXT_BATCH_SQL = f"""WITH {LEDGER_CTE}
+SELECT owner_id, CAST(position AS INTEGER) AS position, url, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY seq, url) AS position
+  FROM ledger WHERE status IS NULL OR status IN ('pending', 'failed')) WHERE position <= 5"""
+
+LEDGER_TOTALS_SQL = f"""WITH {LEDGER_CTE}
+SELECT owner_id,
+       CAST(count(*) FILTER (WHERE status = 'success') AS BIGINT) AS success_count,
+       CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failed_count,
+       CAST(count(*) FILTER (WHERE status = 'not_connected') AS BIGINT) AS not_connected_count
+FROM ledger GROUP BY owner_id"""
+
+STATUS_DISTRIBUTION_SQL = f"""WITH {LEDGER_CTE}
+SELECT owner_id, status, status IN {_KNOWN} AS known, count(*) AS url_count FROM ledger GROUP BY owner_id, status"""
+
+LOOKUP_STATUS_SQL = f"""WITH {LEDGER_CTE}
+SELECT u.entry_id, u.owner_id, u.url, CASE WHEN l.status IN {_KNOWN} THEN l.status END AS status
+FROM url_uploads u LEFT JOIN ledger l ON l.owner_id = u.owner_id AND l.url = u.url"""
+
+
+def _load_ctes() -> str:
+    from inboxsweep.schemas import UNICODE_WHITESPACE
+    return f"""{LEDGER_CTE},
+valid AS (SELECT * FROM url_uploads WHERE url IS NOT NULL AND trim(url, '{UNICODE_WHITESPACE}') <> ''
+          AND url NOT IN {_URL_TOKENS}),
+batches AS (SELECT batch_id, min(owner_id) AS owner_id, min(submitted_at) AS submitted_at,
+                   row_number() OVER (ORDER BY min(submitted_at), batch_id) AS rnk
+            FROM url_uploads GROUP BY batch_id),
+firsts AS (SELECT v.owner_id, v.url, min(b.rnk) AS rnk FROM valid v JOIN batches b USING (batch_id)
+           GROUP BY v.owner_id, v.url),
+added AS (SELECT f.owner_id, f.url, b.batch_id, b.submitted_at,
+                 CAST((SELECT max(seq) FROM status_log) + f.rnk AS BIGINT) AS seq
+          FROM firsts f JOIN batches b ON b.rnk = f.rnk
+          WHERE NOT EXISTS (SELECT 1 FROM ledger l WHERE l.owner_id = f.owner_id AND l.url = f.url
+                            AND l.status IN {_KNOWN}))
+"""
+
+
+ENQUEUE_NEW_URLS_SQL = f"WITH {_load_ctes()} SELECT owner_id, url, batch_id, seq FROM added"
+
+LOAD_QUEUE_SQL = f"""WITH {_load_ctes()}
+SELECT * FROM ledger l WHERE NOT EXISTS (SELECT 1 FROM added a WHERE a.owner_id = l.owner_id AND a.url = l.url)
+UNION ALL
+SELECT owner_id, url, 'pending' AS status, '' AS message, submitted_at AS updated_at, seq FROM added"""
+
+LOAD_REPORT_SQL = f"""WITH {_load_ctes()},
+per_batch AS (SELECT batch_id, min(owner_id) AS owner_id, count(*) AS total_rows,
+                     count(*) FILTER (WHERE NOT (url IS NOT NULL AND trim(url, '{{ws}}') <> ''
+                                                 AND url NOT IN {_URL_TOKENS})) AS rejected
+              FROM url_uploads GROUP BY batch_id),
+new AS (SELECT batch_id, count(*) AS new_urls FROM added GROUP BY batch_id)
+SELECT p.batch_id, p.owner_id, p.total_rows, coalesce(n.new_urls, 0) AS new_urls,
+       p.total_rows - p.rejected - coalesce(n.new_urls, 0) AS existing, p.rejected
+FROM per_batch p LEFT JOIN new n USING (batch_id)"""
+
+
+def _with_whitespace(sql: str) -> str:
+    from inboxsweep.schemas import UNICODE_WHITESPACE
+    return sql.replace("{ws}", UNICODE_WHITESPACE)
+
+
+LOAD_REPORT_SQL = _with_whitespace(LOAD_REPORT_SQL)

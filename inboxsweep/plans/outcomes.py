@@ -86,3 +86,115 @@ def http_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def attempts_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per URL: attempts, failures and the latest tally."""
     return O.attempts_per_url(_kept(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the stored tables registered as views under
+# their names; the tests compare the jobs above with these statements.
+
+OUTCOME_CTE = """
+classified AS (
+  SELECT a.*,
+    CASE WHEN error IS NOT NULL THEN 'unknown'
+         WHEN NOT coalesce(more_visible, false) AND coalesce(contains(connect_text, 'Connect'), false) THEN 'not_connected'
+         WHEN NOT coalesce(more_visible, false) THEN 'unknown'
+         ELSE 'connected' END AS status,
+    CASE WHEN error IS NOT NULL THEN false
+         WHEN NOT coalesce(more_visible, false) THEN false
+         WHEN NOT coalesce(remove_found, false) THEN false
+         WHEN dry_run THEN true
+         WHEN coalesce(contains(connect_text_after, 'Connect'), false) OR more_visible_after = false THEN true
+         ELSE false END AS success,
+    CASE WHEN error IS NOT NULL THEN 'Error: ' || error
+         WHEN NOT coalesce(more_visible, false) AND coalesce(contains(connect_text, 'Connect'), false)
+              THEN 'Already not connected'
+         WHEN NOT coalesce(more_visible, false) THEN 'Could not determine connection status'
+         WHEN NOT coalesce(remove_found, false) THEN 'Could not find ''Remove connection'' option'
+         WHEN dry_run THEN '[DRY RUN] Successfully found all selectors - would remove connection'
+         WHEN coalesce(contains(connect_text_after, 'Connect'), false) OR more_visible_after = false
+              THEN 'Successfully removed'
+         ELSE 'Removal verification failed' END AS message,
+    coalesce(timed_out, false) OR coalesce(http_status >= 400, false) AS fatal
+  FROM removal_attempts a),
+outcomes AS (
+  SELECT c.*,
+    CASE WHEN http_status >= 400 THEN false
+         WHEN timed_out THEN true
+         WHEN unexpected_error IS NOT NULL THEN true
+         WHEN status IN ('not_connected', 'unknown') THEN true
+         ELSE NOT dry_run END AS write,
+    CASE WHEN http_status >= 400 THEN NULL
+         WHEN timed_out THEN 'failed'
+         WHEN unexpected_error IS NOT NULL THEN 'failed'
+         WHEN status = 'not_connected' THEN 'not_connected'
+         WHEN status = 'unknown' THEN 'failed'
+         WHEN dry_run THEN NULL
+         WHEN success THEN 'success' ELSE 'failed' END AS ledger_status,
+    CASE WHEN http_status >= 400 THEN NULL
+         WHEN timed_out THEN 'Timeout after 90.0s'
+         WHEN unexpected_error IS NOT NULL THEN 'Unexpected error: ' || unexpected_error
+         WHEN status IN ('not_connected', 'unknown') THEN message
+         WHEN dry_run THEN NULL
+         ELSE message END AS ledger_message,
+    CASE WHEN http_status >= 400 THEN NULL
+         WHEN timed_out THEN NULL
+         WHEN unexpected_error IS NOT NULL THEN 'failed'
+         WHEN status = 'not_connected' THEN 'skipped'
+         WHEN status = 'unknown' THEN 'failed'
+         WHEN success THEN 'success' ELSE 'failed' END AS tally
+  FROM classified c),
+ends AS (SELECT run_id, min(seq) AS end_seq FROM classified WHERE fatal GROUP BY run_id),
+kept AS (SELECT o.* FROM outcomes o LEFT JOIN ends e USING (run_id) WHERE e.end_seq IS NULL OR o.seq <= e.end_seq)
+"""
+
+CLASSIFY_ATTEMPTS_SQL = f"WITH {OUTCOME_CTE} SELECT seq, run_id, url, status, success, message FROM classified"
+
+OUTCOME_TO_LEDGER_SQL = f"""WITH {OUTCOME_CTE}
+SELECT seq, run_id, owner_id, url, write, ledger_status, ledger_message, tally FROM outcomes"""
+
+RUN_CUTOFF_SQL = f"WITH {OUTCOME_CTE} SELECT seq, run_id, url, fatal FROM kept"
+
+RUN_TALLY_SQL = f"""WITH {OUTCOME_CTE}
+SELECT run_id, min(owner_id) AS owner_id, bool_or(dry_run) AS dry_run, count(*) AS kept_attempts,
+       CAST(count(*) FILTER (WHERE tally = 'success') AS BIGINT) AS success_count,
+       CAST(count(*) FILTER (WHERE tally = 'failed') AS BIGINT) AS failed_count,
+       CAST(count(*) FILTER (WHERE tally = 'skipped') AS BIGINT) AS skipped_count,
+       bool_or(fatal) AS ended_early
+FROM kept GROUP BY run_id"""
+
+APPLIED_LEDGER_CTE = f"""{OUTCOME_CTE},
+writes AS (SELECT owner_id, url, status, message, updated_at, seq FROM status_log
+           UNION ALL
+           SELECT owner_id, url, ledger_status, ledger_message, attempted_at, seq FROM kept WHERE write),
+applied AS (SELECT owner_id, url, status, coalesce(message, '') AS message, updated_at, seq
+            FROM (SELECT *, row_number() OVER (PARTITION BY owner_id, url ORDER BY seq DESC) AS rn FROM writes)
+            WHERE rn = 1)
+"""
+
+APPLY_RUN_SQL = f"WITH {APPLIED_LEDGER_CTE} SELECT * FROM applied"
+
+QUEUE_AFTER_RUNS_SQL = f"""WITH {APPLIED_LEDGER_CTE}
+SELECT owner_id, row_number() OVER (PARTITION BY owner_id ORDER BY seq, url) AS position, url, status
+FROM applied WHERE status IS NULL OR status IN ('pending', 'failed')"""
+
+DRY_RUN_PREVIEW_SQL = f"""WITH {OUTCOME_CTE}
+SELECT seq, run_id, owner_id, url FROM kept
+WHERE dry_run AND NOT fatal AND unexpected_error IS NULL AND status = 'connected' AND success"""
+
+LABEL_HTTP_ERRORS_SQL = """
+SELECT seq, run_id, http_status,
+       'HTTP ' || http_status || ' error when accessing ' || url ||
+       CASE http_status WHEN 403 THEN ' - Access forbidden (may be rate limited or blocked)'
+                        WHEN 429 THEN ' - Rate limited (too many requests)'
+                        WHEN 500 THEN ' - Server error'
+                        WHEN 503 THEN ' - Service unavailable' ELSE '' END AS message
+FROM removal_attempts WHERE http_status >= 400"""
+
+HTTP_ERROR_SUMMARY_SQL = f"""WITH {OUTCOME_CTE}
+SELECT owner_id, http_status, count(*) AS runs_stopped FROM kept WHERE http_status >= 400
+GROUP BY owner_id, http_status"""
+
+ATTEMPTS_PER_URL_SQL = f"""WITH {OUTCOME_CTE}
+SELECT owner_id, url, count(*) AS attempts,
+       CAST(count(*) FILTER (WHERE tally = 'failed') AS BIGINT) AS failures,
+       arg_max(struct_pack(t := tally), seq).t AS last_tally
+FROM kept GROUP BY owner_id, url"""

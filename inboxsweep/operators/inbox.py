@@ -67,7 +67,11 @@ def conversation_summary(messages: DataFrame, accounts: DataFrame) -> DataFrame:
     the null thread of an owner always gives exactly (owner_id, null, null, 0, 0).
     Null senders count for nobody but still make their thread exist.
     """
-    counts = thread_sender_counts(messages)
+    return summary_from_counts(thread_sender_counts(messages), accounts)
+
+
+def summary_from_counts(counts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The conversation summary from distinct-message counts per (owner_id, conversation_id, sender) in ``n``."""
     names = accounts.select("owner_id", "display_name")
     tagged = counts.join(names, "owner_id", "left")
 

@@ -24,8 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one stored table as a file stream: every new file is a micro-batch."""
+    """Read one stored table as a file stream.
+
+    The stream watches ``data_dir`` for files named ``<name>*.parquet``: the
+    stored table itself, and any later file of the same table (for example
+    ``status_log-000123.parquet``) becomes a new micro-batch.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(os.path.join(data_dir, f"{name}*.parquet"))

@@ -59,3 +59,18 @@ def test_tokenize_round_trip():
         csv.writer(buf, lineterminator=line_end).writerows(records)
         assert C.tokenize(buf.getvalue()) == records
         assert C.tokenize(buf.getvalue().rstrip("\r\n")) == records
+
+
+def test_export_files_read_whole(spark, scratch):
+    # Made-up export files: a quoted line break and a preamble with a blank line.
+    with open(os.path.join(scratch, "Connections.csv"), "w", newline="") as f:
+        f.write('Notes:\n"Some rows lack emails."\n\nFirst Name,Last Name,URL,Email Address,Company,Position,'
+                'Connected On\nAnn,Lee,https://x.example/in/a,,"Acme,\nInc",CEO,01 Jan 2024\r\n')
+    with open(os.path.join(scratch, "urls.csv"), "w") as f:
+        f.write("url\nhttps://x.example/in/b\n")
+    contacts = C.read_contacts_export(C.tokenize_uploads(
+        C.read_export_files(spark, os.path.join(scratch, "Connections.csv"), "connections")))
+    assert [(r.first_name, r.company, r.email_address) for r in contacts.collect()] == [("Ann", "Acme,\nInc", None)]
+    lists = C.tokenize_uploads(C.read_export_files(spark, os.path.join(scratch, "urls.csv"), "url_list"))
+    with pytest.raises(ValueError, match="Found columns"):
+        C.require_url_column(lists)

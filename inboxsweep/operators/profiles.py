@@ -94,19 +94,26 @@ def card_links(parsed: DataFrame) -> DataFrame:
         link_excluded(F.col("l")).alias("excluded"))
 
 
+def _unnest(df: DataFrame, keys: list[str], array_col: str) -> DataFrame:
+    # inline_outer plus a null filter instead of inline: for inline, Catalyst infers a
+    # size(...) > 0 filter and pushes it below the projections, which would evaluate the
+    # whole per-page array expression a second time.
+    return df.select(*keys, F.inline_outer(array_col)).filter(F.col("card_no").isNotNull())
+
+
 def primary_link(facts: DataFrame) -> DataFrame:
     """Per card, the link taken as the person."""
-    return facts.select("page_id", F.inline("fields")).select("page_id", "card_no", "link_no", "href", "link_text")
+    return _unnest(facts, ["page_id"], "fields").select("page_id", "card_no", "link_no", "href", "link_text")
 
 
 def card_fields(facts: DataFrame) -> DataFrame:
     """Raw URL, cleaned name and location of each card's person link."""
-    return facts.select("page_id", F.inline("fields")).select("page_id", "card_no", "raw_url", "name", "location")
+    return _unnest(facts, ["page_id"], "fields").select("page_id", "card_no", "raw_url", "name", "location")
 
 
 def page_profiles(facts: DataFrame) -> DataFrame:
     """Valid, distinct profiles of each page."""
-    return (facts.select("page_id", "search_id", "page_no", F.inline("profiles"))
+    return (_unnest(facts, ["page_id", "search_id", "page_no"], "profiles")
             .select("page_id", "search_id", "page_no", "card_no", "name", "url", "location"))
 
 
@@ -163,7 +170,7 @@ def kept_profiles(facts: DataFrame, cutoff: DataFrame) -> DataFrame:
     kept = (facts.select("search_id", "page_no", "profiles")
             .join(cutoff.filter(F.col("last_page").isNotNull()).select("search_id", "last_page"), "search_id")
             .filter(F.col("page_no") <= F.col("last_page")))
-    return kept.select("search_id", "page_no", F.inline("profiles"))
+    return _unnest(kept, ["search_id", "page_no"], "profiles")
 
 
 def first_sightings(profiles: DataFrame) -> DataFrame:

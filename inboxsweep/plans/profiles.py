@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inboxsweep.operators import ledger as L
 from inboxsweep.operators import profiles as P
 from inboxsweep.schemas import DEFAULT_BASE_URL, DEFAULT_MAX_PAGES
-from inboxsweep.session import checkpoint_root, work_dir
+from inboxsweep.session import checkpoint_root, spread_for_python, work_dir
 from inboxsweep.sources.html_pages import extract_cards
 from inboxsweep.sources.ledger_store import read_ledger, write_snapshot
 from inboxsweep.sources.sinks import write_profiles
@@ -27,7 +27,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_cards(_pages(spark, data_dir))
+    return extract_cards(spread_for_python(_pages(spark, data_dir)))
 
 
 def _facts(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:

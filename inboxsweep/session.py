@@ -67,3 +67,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def spread_for_python(df):
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    Parsing in Python costs far more per row than moving the row, so a table
+    stored as one large file is spread before a Python stage; a table that is
+    already split into enough input partitions is left alone (no shuffle).
+    """
+    sc = df.sparkSession.sparkContext
+    target = sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -25,8 +25,10 @@ collapsed to one space and each line trimmed.
 from __future__ import annotations
 
 from html.parser import HTMLParser
+import sys
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -68,6 +70,10 @@ _SKIPPED = frozenset(("script", "style"))
 _BREAK = "\uffff"  # stands for <br> inside raw text; a non-character, never in HTML text
 
 
+# Python workers run this module's parsing code; ship it with the task so that
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 class _Node:
     __slots__ = ("tag", "attrs", "children", "parent")
 

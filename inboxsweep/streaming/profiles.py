@@ -26,7 +26,8 @@ def stream_first_seen(spark: SparkSession, data_dir: str, out_root: str | None =
     """
     root = output_root(spark, "stream-first-seen", out_root)
     pages = stream_table(spark, data_dir, "saved_pages", max_files_per_trigger).drop("keywords", "fetched_at")
-    profiles = page_facts(extract_cards(pages), base_url).select("search_id", "page_no", F.inline("profiles"))
+    profiles = (page_facts(extract_cards(pages), base_url)
+                .select("search_id", "page_no", F.inline_outer("profiles")).filter(F.col("url").isNotNull()))
     best = (profiles.groupBy("search_id", "url")
             .agg(F.min(F.struct("page_no", "card_no", "name", "location")).alias("first")))
 

@@ -10,6 +10,11 @@ task, which breaks down when one owner holds a large share of the rows.
 3. add to each row the sizes of the same group's earlier slices; that table
    has at most one row per (slice, group), i.e. a few rows per shuffle
    partition.
+
+The sliced rows are checkpointed (reliably, to the session's checkpoint
+folder) before they are numbered and counted: range bounds come from a
+sample, and the two uses must see the same slices even if a task is re-run
+after an executor is lost.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inboxsweep.session import checkpoint_root
+
 
 def positions(df: DataFrame, order: Sequence[Column | str], partition_by: Sequence[str] = (),
               name: str = "position", num_slices: int | None = None) -> DataFrame:
@@ -31,8 +38,10 @@ def positions(df: DataFrame, order: Sequence[Column | str], partition_by: Sequen
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     part = list(partition_by)
+    checkpoint_root(spark)
     sliced = (df.repartitionByRange(n, *[F.col(c) for c in part], *order_cols)
-              .withColumn("_slice", F.spark_partition_id()))
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
     numbered = sliced.withColumn("_local", F.row_number().over(
         Window.partitionBy("_slice", *part).orderBy(*order_cols)))
     sizes = numbered.groupBy("_slice", *part).agg(F.count(F.lit(1)).alias("_size"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inboxsweep.operators import inbox, profiling, sketches
 from inboxsweep.schemas import DEFAULT_MIN_MESSAGES
+from inboxsweep.sources.sinks import write_candidates
 from inboxsweep.sources.tables import read_table
 
 
@@ -27,9 +28,17 @@ def unreplied_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.unreplied_conversations(_summary(spark, data_dir))
 
 
-def removal_candidates(spark: SparkSession, data_dir: str, min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:
-    """Contacts with ``min_messages``+ messages in one thread the owner never wrote in."""
-    return inbox.removal_candidates(_summary(spark, data_dir), read_table(spark, data_dir, "contacts"), min_messages)
+def removal_candidates(spark: SparkSession, data_dir: str, min_messages: int = DEFAULT_MIN_MESSAGES,
+                       out_dir: str | None = None) -> DataFrame:
+    """Contacts with ``min_messages``+ messages in one thread the owner never wrote in.
+
+    With ``out_dir`` the list is also written as CSV per owner (header
+    ``from name,from count,URL``, most messages first).
+    """
+    found = inbox.removal_candidates(_summary(spark, data_dir), read_table(spark, data_dir, "contacts"), min_messages)
+    if out_dir:
+        write_candidates(found, out_dir)
+    return found
 
 
 def unmatched_senders(spark: SparkSession, data_dir: str, min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:

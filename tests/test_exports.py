@@ -74,3 +74,24 @@ def test_export_files_read_whole(spark, scratch):
     lists = C.tokenize_uploads(C.read_export_files(spark, os.path.join(scratch, "urls.csv"), "url_list"))
     with pytest.raises(ValueError, match="Found columns"):
         C.require_url_column(lists)
+
+
+def test_candidate_csv_round_trip(spark, data_root, scratch):
+    from inboxsweep.plans import inbox
+    data_dir = os.path.join(data_root, "sf0.01")
+    out = os.path.join(scratch, "candidates")
+    found = inbox.removal_candidates(spark, data_dir, out_dir=out)
+    back = []
+    for owner in sorted(os.listdir(out)):
+        if not owner.startswith("owner_id="):
+            continue
+        parts = sorted(f for f in os.listdir(os.path.join(out, owner)) if f.endswith(".csv"))
+        rows = []
+        for part in parts:
+            df = pd.read_csv(os.path.join(out, owner, part), dtype=str, keep_default_na=False)
+            assert list(df.columns) == ["from name", "from count", "URL"]
+            rows += [(int(owner.split("=")[1]), n, int(c), u) for n, c, u in df.itertuples(index=False, name=None)]
+        counts = [r[2] for r in rows]
+        assert counts == sorted(counts, reverse=True)
+        back += rows
+    assert sorted(back) == sorted(tuple(r) for r in found.collect())

@@ -231,3 +231,24 @@ def extract_cards(pages: DataFrame, html_col: str = "html", card_attribute: tupl
             yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, arrow_out.types)], schema=arrow_out)
 
     return pages.mapInArrow(run, out_schema)
+
+
+def read_page_files(spark, paths: str | list[str], key_pattern: str = r"search_(\d+)/page_(\d+)\.html?$") -> DataFrame:
+    """Scan saved page files (one HTML file per page) into the ``saved_pages`` shape.
+
+    Each file is read whole; ``search_id`` and ``page_no`` come from the file
+    path through ``key_pattern`` (two groups), ``page_id`` is a stable hash of
+    the path.  Pass the result to :func:`extract_cards`.
+    """
+    from pyspark.sql import functions as F
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"),
+                                                          F.col("value").alias("html"))
+    return files.select(
+        F.xxhash64("path").alias("page_id"),
+        F.regexp_extract("path", key_pattern, 1).cast("long").alias("search_id"),
+        F.lit(None).cast("long").alias("owner_id"),
+        F.lit(None).cast("string").alias("keywords"),
+        F.regexp_extract("path", key_pattern, 2).cast("int").alias("page_no"),
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(False).alias("timed_out"),
+        "html")

@@ -6,8 +6,10 @@ newest folder that holds ``_SUCCESS``.  A job therefore never overwrites the
 folder it is reading, a failed write leaves the previous snapshot current,
 and an older snapshot stays readable for audits until it is pruned.
 
-Snapshots are written sorted by (owner_id, url) inside each file, so Parquet
-min/max statistics let a lookup of one owner skip most row groups.
+Snapshots are range-partitioned and sorted by (owner_id, url) before they are
+written, so every file holds a contiguous key range: Parquet min/max
+statistics then let a lookup of one owner skip most files and row groups.
+Range partitioning also splits a very large owner over several files.
 """
 
 from __future__ import annotations
@@ -52,6 +54,11 @@ def read_ledger(spark: SparkSession, root: str | None) -> DataFrame:
     return spark.read.schema(LEDGER).parquet(snapshot_path(root, versions[-1]))
 
 
+def _clustered(ledger: DataFrame) -> DataFrame:
+    return (ledger.select(*LEDGER.fieldNames()).repartitionByRange("owner_id", "url")
+            .sortWithinPartitions("owner_id", "url"))
+
+
 def write_snapshot(ledger: DataFrame, root: str) -> str:
     """Write ``ledger`` as the next snapshot version under ``root`` and return its path.
 
@@ -61,8 +68,7 @@ def write_snapshot(ledger: DataFrame, root: str) -> str:
     spark = ledger.sparkSession
     versions = snapshot_versions(spark, root)
     path = snapshot_path(root, (versions[-1] + 1) if versions else 1)
-    (ledger.select(*LEDGER.fieldNames()).sortWithinPartitions("owner_id", "url")
-     .write.mode("errorifexists").parquet(path))
+    _clustered(ledger).write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -73,6 +79,5 @@ def write_ledger_version(ledger: DataFrame, root: str, version: int) -> str:
     version with the same content.
     """
     path = snapshot_path(root, version)
-    (ledger.select(*LEDGER.fieldNames()).sortWithinPartitions("owner_id", "url")
-     .write.mode("overwrite").parquet(path))
+    _clustered(ledger).write.mode("overwrite").parquet(path)
     return path

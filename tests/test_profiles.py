@@ -159,3 +159,19 @@ def test_crawl_walk(spark):
                    5: (None, 0, "timed_out"), 6: (None, 0, "no_profiles")}
     _, capped = _run(spark, rows[3:6], max_pages=0)
     assert [(r.last_page, r.stop_reason) for r in capped.collect()] == [(1, "max_pages")]
+
+
+def test_page_files_parse_like_table_rows(spark, scratch):
+    # Made-up saved pages written as files.
+    for search, page, html in [(5, 1, _page([_card('<a href="/in/a">A</a>')])),
+                               (5, 2, _page([_card('<a href="/in/b">B</a>')], next_button=""))]:
+        os.makedirs(os.path.join(scratch, f"search_{search}"), exist_ok=True)
+        with open(os.path.join(scratch, f"search_{search}", f"page_{page}.html"), "w") as f:
+            f.write(html)
+    from inboxsweep.sources.html_pages import read_page_files
+    pages = read_page_files(spark, os.path.join(scratch, "search_*", "*.html"))
+    facts = P.page_facts(extract_cards(pages.drop("keywords", "fetched_at")), BASE)
+    cutoff = P.crawl_cutoff(facts, pages, 100)
+    assert [(r.search_id, r.last_page, r.stop_reason) for r in cutoff.collect()] == [(5, 2, "no_next")]
+    found = [(r.ordinal, r.url) for r in P.search_profiles(facts, cutoff).orderBy("ordinal").collect()]
+    assert found == [(1, BASE + "/in/a"), (2, BASE + "/in/b")]

@@ -62,7 +62,7 @@ def cleanup_funnel(spark: SparkSession, data_dir: str, min_messages: int = DEFAU
                                   for c in ("candidate_urls", "tracked", "removed")]))
 
 
-# Reference SQL (DuckDB) over the stored tables registered as views under
+# What the jobs above return, stated as DuckDB SQL over the stored tables registered as views under
 # their names; the tests compare the jobs above with these statements.
 
 def _funnel_sql() -> tuple[str, str]:

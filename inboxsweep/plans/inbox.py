@@ -112,7 +112,7 @@ def heavy_hitter_senders(spark: SparkSession, data_dir: str, share: float = 0.01
     return sketches.heavy_hitter_senders(_messages(spark, data_dir), share)
 
 
-# Reference SQL (DuckDB) over the stored tables registered as views under
+# What the jobs above return, stated as DuckDB SQL over the stored tables registered as views under
 # their names; the tests compare the jobs above with these statements.
 
 _SUMMARY_CTE = """

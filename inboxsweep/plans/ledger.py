@@ -102,7 +102,7 @@ def load_queue(spark: SparkSession, data_dir: str, ledger_root: str | None = Non
     return read_ledger(spark, root)
 
 
-# Reference SQL (DuckDB) over the stored tables registered as views under
+# What the jobs above return, stated as DuckDB SQL over the stored tables registered as views under
 # their names; the tests compare the jobs above with these statements.
 
 _KNOWN = "('connected', 'not_connected', 'unknown', 'pending', 'success', 'failed')"

@@ -88,7 +88,7 @@ def attempts_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.attempts_per_url(_kept(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the stored tables registered as views under
+# What the jobs above return, stated as DuckDB SQL over the stored tables registered as views under
 # their names; the tests compare the jobs above with these statements.
 
 OUTCOME_CTE = """

@@ -30,8 +30,8 @@ def refresh_ledger(spark: SparkSession, writes: DataFrame, ledger_root: str) ->
     snapshot changes nothing and re-running adds nothing.
     """
     base = read_ledger(spark, ledger_root)
-    path = write_snapshot(L.latest_writes(base.unionByName(writes.select(*L.LEDGER_COLUMNS))), ledger_root)
-    return read_ledger(spark, ledger_root) if path else base
+    write_snapshot(L.latest_writes(base.unionByName(writes.select(*L.LEDGER_COLUMNS))), ledger_root)
+    return read_ledger(spark, ledger_root)
 
 
 def ledger_snapshot(spark: SparkSession, data_dir: str, ledger_root: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from inboxsweep.operators import ledger as L
 from inboxsweep.schemas import LEDGER
 from inboxsweep.sources.ledger_store import (
-    read_ledger, snapshot_path, snapshot_versions, write_ledger_version, write_snapshot,
+    read_ledger, snapshot_versions, write_ledger_version, write_snapshot,
 )
 from inboxsweep.sources.tables import read_table, stream_table
 from inboxsweep.streaming.common import batch_ids, output_root, read_log, run_available, write_batch
@@ -96,8 +96,3 @@ def stream_enqueue_urls(spark: SparkSession, data_dir: str, out_root: str | None
     if not snapshot_versions(spark, root):
         write_ledger_version(read_ledger(spark, base_root), root, 1)
     return read_ledger(spark, root)
-
-
-def latest_snapshot_path(spark: SparkSession, root: str) -> str | None:
-    versions = snapshot_versions(spark, root)
-    return snapshot_path(root, versions[-1]) if versions else None

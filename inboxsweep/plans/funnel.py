@@ -11,7 +11,7 @@ from inboxsweep.operators import ledger as L
 from inboxsweep.operators import outcomes as O
 from inboxsweep.schemas import DEFAULT_MIN_MESSAGES
 from inboxsweep.session import work_dir
-from inboxsweep.sources.ledger_store import write_snapshot
+from inboxsweep.sources.ledger_store import report_path, write_snapshot
 from inboxsweep.sources.sinks import write_candidates
 from inboxsweep.sources.tables import read_table
 
@@ -34,13 +34,13 @@ def enqueue_candidates(spark: SparkSession, data_dir: str, min_messages: int = D
     """
     root = ledger_root or work_dir(spark, "ledger")
     candidates = _candidates(spark, data_dir, min_messages)
-    write_candidates(candidates, f"{root}/reports/candidates")
     log = read_table(spark, data_dir, "status_log")
     ledger = L.latest_writes(log)
     report = L.enqueue_urls(candidates, ledger)
     stamp = F.lit(as_of).cast("timestamp_ntz") if as_of else F.localtimestamp()
     next_seq = F.coalesce(log.agg(F.max("seq")).scalar(), F.lit(0)) + 1
-    write_snapshot(L.latest_writes(ledger.unionByName(L.pending_rows(report, next_seq, stamp))), root)
+    snapshot = write_snapshot(L.latest_writes(ledger.unionByName(L.pending_rows(report, next_seq, stamp))), root)
+    write_candidates(candidates, report_path(snapshot, "candidates"))
     return report
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inboxsweep.operators import ledger as L
 from inboxsweep.schemas import DRY_RUN_BATCH
 from inboxsweep.session import work_dir
-from inboxsweep.sources.ledger_store import read_ledger, write_snapshot
+from inboxsweep.sources.ledger_store import read_ledger, report_path, write_snapshot
 from inboxsweep.sources.tables import read_table
 
 
@@ -93,12 +93,13 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_queue(spark: SparkSession, data_dir: str, ledger_root: str | None = None) -> DataFrame:
     """The ledger after loading every uploaded URL list, stored as a new snapshot.
 
-    The load report is written beside the snapshots, under ``reports/load``.
+    The load report is written beside the snapshots, under
+    ``reports/v<snapshot version>/load``.
     """
     uploads, ledger, added = _added(spark, data_dir)
     root = ledger_root or work_dir(spark, "ledger")
-    write_snapshot(L.load_queue(ledger, added), root)
-    L.load_report(uploads, added).write.mode("overwrite").parquet(f"{root}/reports/load")
+    snapshot = write_snapshot(L.load_queue(ledger, added), root)
+    L.load_report(uploads, added).write.mode("errorifexists").parquet(report_path(snapshot, "load"))
     return read_ledger(spark, root)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inboxsweep.operators import ledger as L
 from inboxsweep.operators import outcomes as O
 from inboxsweep.session import work_dir
-from inboxsweep.sources.ledger_store import read_ledger, write_snapshot
+from inboxsweep.sources.ledger_store import read_ledger, report_path, write_snapshot
 from inboxsweep.sources.tables import read_table
 
 
@@ -52,14 +52,14 @@ def apply_run(spark: SparkSession, data_dir: str, ledger_root: str | None = None
     """Fold every recorded run into the ledger and store it as a new snapshot.
 
     The run tally and the ledger totals after the runs are written beside the
-    snapshots, under ``reports/run_tally`` and ``reports/ledger_totals``.
+    snapshots, under ``reports/v<snapshot version>/run_tally`` and ``.../ledger_totals``.
     """
     root = ledger_root or work_dir(spark, "ledger")
     kept = _kept(spark, data_dir)
-    write_snapshot(O.apply_run(read_table(spark, data_dir, "status_log"), kept), root)
+    snapshot = write_snapshot(O.apply_run(read_table(spark, data_dir, "status_log"), kept), root)
     ledger = read_ledger(spark, root)
-    O.run_tally(kept).write.mode("overwrite").parquet(f"{root}/reports/run_tally")
-    L.ledger_totals(ledger).write.mode("overwrite").parquet(f"{root}/reports/ledger_totals")
+    O.run_tally(kept).write.mode("errorifexists").parquet(report_path(snapshot, "run_tally"))
+    L.ledger_totals(ledger).write.mode("errorifexists").parquet(report_path(snapshot, "ledger_totals"))
     return ledger
 
 

@@ -17,7 +17,7 @@ from inboxsweep.operators import profiles as P
 from inboxsweep.schemas import DEFAULT_BASE_URL, DEFAULT_MAX_PAGES
 from inboxsweep.session import checkpoint_root, spread_for_python, work_dir
 from inboxsweep.sources.html_pages import extract_cards
-from inboxsweep.sources.ledger_store import write_snapshot
+from inboxsweep.sources.ledger_store import report_path, write_snapshot
 from inboxsweep.sources.sinks import write_profiles
 from inboxsweep.sources.tables import read_table
 
@@ -121,7 +121,6 @@ def enqueue_search_profiles(spark: SparkSession, data_dir: str, base_url: str =
     facts = _stored_facts(spark, data_dir, base_url)
     pages = _pages(spark, data_dir)
     found = P.search_profiles(facts, P.crawl_cutoff(facts, pages, max_pages))
-    write_profiles(found, f"{root}/reports/search_profiles")
     owners = pages.select("search_id", "owner_id").distinct()
     log = read_table(spark, data_dir, "status_log")
     ledger = L.latest_writes(log)
@@ -129,5 +128,6 @@ def enqueue_search_profiles(spark: SparkSession, data_dir: str, base_url: str =
     stamp = F.lit(as_of).cast("timestamp_ntz") if as_of else F.localtimestamp()
     next_seq = F.coalesce(log.agg(F.max("seq")).scalar(), F.lit(0)) + 1
     new_rows = L.pending_rows(report, next_seq, stamp)
-    write_snapshot(L.latest_writes(ledger.unionByName(new_rows)), root)
+    snapshot = write_snapshot(L.latest_writes(ledger.unionByName(new_rows)), root)
+    write_profiles(found, report_path(snapshot, "search_profiles"))
     return report

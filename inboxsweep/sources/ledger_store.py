@@ -72,12 +72,27 @@ def write_snapshot(ledger: DataFrame, root: str) -> str:
     return path
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    return bool(fs.exists(p))
+
+
 def write_ledger_version(ledger: DataFrame, root: str, version: int) -> str:
-    """Write ``ledger`` as snapshot ``version``, replacing an unfinished or replayed write of it.
+    """Write ``ledger`` as snapshot ``version`` unless that version is already committed.
 
-    Used by streams, whose batch ids make a replayed batch rewrite the same
-    version with the same content.
+    Used by streams: a replayed micro-batch computes the same snapshot from
+    the same input, so a committed version is kept as it is.  An unfinished
+    earlier attempt leaves no data files (only Spark's temporary folder), so
+    the write appends into the folder and commits it.
     """
     path = snapshot_path(root, version)
-    _clustered(ledger).write.mode("overwrite").parquet(path)
+    if not is_committed(ledger.sparkSession, path):
+        _clustered(ledger).write.mode("append").parquet(path)
     return path
+
+
+def report_path(snapshot: str, name: str) -> str:
+    """Folder for a report that belongs to the snapshot at ``snapshot`` (``<root>/reports/v<n>/<name>``)."""
+    root, version = snapshot.rstrip("/").rsplit("/", 1)
+    return f"{root}/reports/{version}/{name}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from inboxsweep.session import work_dir
-from inboxsweep.sources.ledger_store import _fs
+from inboxsweep.sources.ledger_store import _fs, is_committed
 
 
 def output_root(spark: SparkSession, name: str, out_root: str | None) -> str:
@@ -24,8 +24,14 @@ def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root/batch_id=<id>``, replacing a replayed write."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch's rows to ``root/batch_id=<id>`` unless that batch is already committed.
+
+    A replayed micro-batch reads the same input files and so produces the
+    same rows; keeping the committed folder makes the replay harmless.
+    """
+    path = f"{root.rstrip('/')}/batch_id={batch_id}"
+    if not is_committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
 
 
 def batch_ids(spark: SparkSession, root: str) -> list[int]:

@@ -1,12 +1,14 @@
-"""Approximate answers over the inbox, computed with mergeable sketches.
+"""Approximate and summary statistics over the inbox.
 
-Each sketch is built per map task and merged in a partial/final aggregate,
-so a very active owner or sender never needs all of its rows in one task.
+Each statistic is built per map task and merged in a partial/final
+aggregate (a HyperLogLog sketch, a histogram of thread lengths, per-sender
+counts), so a very active owner or sender never needs all of its rows in one
+task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxsweep.operators.inbox import unique_messages
@@ -18,16 +20,28 @@ def approx_distinct_senders(messages: DataFrame, rsd: float = 0.01) -> DataFrame
             .agg(F.approx_count_distinct("sender", rsd).cast("double").alias("approx_senders")))
 
 
-def approx_thread_length_quantiles(per_thread: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median, 90th and 99th percentile thread length per owner (Greenwald-Khanna summaries).
+def approx_thread_length_quantiles(per_thread: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
+                                   names: tuple[str, ...] = ("p50", "p90", "p99")) -> DataFrame:
+    """Median, 90th and 99th percentile thread length per owner, by nearest rank.
 
-    Every returned value is an observed thread length whose rank is within
-    ``1/accuracy`` of the thread count of the exact rank.
+    Thread lengths are small integers, so an owner's lengths compress into a
+    histogram of (length, threads) pairs: a partial aggregate that is far
+    smaller than the threads themselves.  A running sum over that histogram
+    gives the rank range each length occupies, and the answer for ``q`` is the
+    observed length at rank ``round(q * threads)`` (clamped to 1..threads),
+    i.e. the rank nearest to the exact rank.  This is exact, and the only
+    per-owner step works on the histogram, never on the owner's threads.
     """
-    q = F.percentile_approx("message_count", [0.5, 0.9, 0.99], accuracy)
-    return (per_thread.groupBy("owner_id").agg(q.alias("q"))
-            .select("owner_id", *[F.col("q")[i].cast("double").alias(name)
-                                  for i, name in enumerate(["p50", "p90", "p99"])]))
+    hist = per_thread.groupBy("owner_id", "message_count").agg(F.count(F.lit(1)).alias("threads"))
+    by_length = Window.partitionBy("owner_id").orderBy("message_count")
+    hist = (hist.withColumn("upto", F.sum("threads").over(by_length.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("total", F.sum("threads").over(Window.partitionBy("owner_id"))))
+
+    def at(q: float):
+        rank = F.greatest(F.lit(1), F.least(F.col("total"), F.round(F.col("total") * q)))
+        return F.min(F.when(F.col("upto") >= rank, F.col("message_count"))).cast("double")
+
+    return hist.groupBy("owner_id").agg(*[at(q).alias(n) for q, n in zip(quantiles, names)])
 
 
 def heavy_hitter_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:

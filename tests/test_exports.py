@@ -95,3 +95,34 @@ def test_candidate_csv_round_trip(spark, data_root, scratch):
         assert counts == sorted(counts, reverse=True)
         back += rows
     assert sorted(back) == sorted(tuple(r) for r in found.collect())
+
+
+def test_candidates_from_paired_exports(spark, scratch):
+    # A made-up owner with both exports; the notebook computation in pandas is the expectation.
+    from inboxsweep.plans import exports as plans_exports
+    from inboxsweep.schemas import ACCOUNTS, CSV_UPLOADS
+    messages = ("CONVERSATION ID,CONVERSATION TITLE,FROM,SENDER PROFILE URL,TO,DATE,SUBJECT,CONTENT,FOLDER\n"
+                + "".join(f"c1,,Ann Lee,,Me,2024-01-0{i} 10:00:00 UTC,,\"hi, {i}\",INBOX\n" for i in range(1, 4))
+                + "c2,,Bo Wu,,Me,2024-01-01 10:00:00 UTC,,x,INBOX\nc2,,Bo Wu,,Me,2024-01-01 10:00:00 UTC,,y,INBOX\n"
+                + "c2,,Bo Wu,,Me,2024-01-01 10:00:00 UTC,,z,INBOX\nc2,,Me,,Bo Wu,2024-01-02 10:00:00 UTC,,ok,SENT\n"
+                + "c3,,Cy Fox,,Me,2024-01-01 10:00:00 UTC,,\"multi\nline\",INBOX\n" * 3)
+    contacts = ("Notes:\n\"made up\"\n\nFirst Name,Last Name,URL,Email Address,Company,Position,Connected On\n"
+                "Ann,Lee,https://x.example/in/ann,,,,01 Jan 2024\nBo,Wu,https://x.example/in/bo,,,,01 Jan 2024\n"
+                "Cy,Fox,,,,,01 Jan 2024\n")
+    uploads = [(1, 5, "messages", "messages.csv", None, messages), (2, 5, "connections", "Connections.csv", None, contacts)]
+    data = os.path.join(scratch, "data")
+    spark.createDataFrame(uploads, CSV_UPLOADS).write.parquet(os.path.join(data, "csv_uploads.parquet"))
+    spark.createDataFrame([(5, "Me", "u", "en", None)], ACCOUNTS).write.parquet(os.path.join(data, "accounts.parquet"))
+    got = sorted(tuple(r) for r in plans_exports.removal_candidates_from_exports(spark, data).collect())
+
+    df = pd.read_csv(io.StringIO(messages))
+    user = df[df.FROM == "Me"].groupby("CONVERSATION ID").size().reset_index(name="user count")
+    other = df[df.FROM != "Me"].groupby(["CONVERSATION ID", "FROM"]).size().reset_index(name="from count")
+    summary = pd.DataFrame({"CONVERSATION ID": df["CONVERSATION ID"].unique()}).merge(
+        user, on="CONVERSATION ID", how="left").merge(other, on="CONVERSATION ID", how="left").fillna(0)
+    contacts_df = pd.read_csv(io.StringIO(contacts), skiprows=3)
+    contacts_df["full name"] = contacts_df["First Name"] + " " + contacts_df["Last Name"]
+    cands = summary[summary["user count"] == 0].merge(contacts_df, left_on="FROM", right_on="full name")
+    cands = cands[cands.URL.notna() & (cands["from count"] >= 3)]
+    want = sorted((5, r.FROM, int(r["from count"]), r.URL) for _, r in cands.iterrows())
+    assert got == want == [(5, "Ann Lee", 3, "https://x.example/in/ann")]

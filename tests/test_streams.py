@@ -81,3 +81,43 @@ def test_first_seen(spark, src, scratch):
             .agg(F.min(F.struct("page_no", "card_no", "name", "location")).alias("f"))
             .select("search_id", "url", "f.page_no", "f.card_no", "f.name", "f.location"))
     _same(got, want)
+
+
+def test_late_fatal_attempt_retracts_later_writes(spark, scratch):
+    # A made-up run: two successes arrive first, then a timeout between them arrives late.
+    import datetime as dt
+
+    from inboxsweep.schemas import REMOVAL_ATTEMPTS, STATUS_LOG
+
+    t0 = dt.datetime(2024, 1, 1)
+
+    def attempt(seq, url, **kw):
+        row = dict(seq=seq, run_id=1, owner_id=7, url=url, attempted_at=t0, dry_run=False, http_status=200,
+                   timed_out=False, error=None, unexpected_error=None, more_visible=True, connect_text=None,
+                   remove_found=True, connect_text_after=None, more_visible_after=False)
+        row.update(kw)
+        return tuple(row[f] for f in REMOVAL_ATTEMPTS.fieldNames())
+
+    data = os.path.join(scratch, "data")
+    os.makedirs(data)
+    pq.write_table(spark.createDataFrame([(1, 7, "c", "pending", None, t0)], STATUS_LOG).toArrow(),
+                   os.path.join(data, "status_log.parquet"))
+    first = spark.createDataFrame([attempt(10, "a"), attempt(30, "c")], REMOVAL_ATTEMPTS).toArrow()
+    late = spark.createDataFrame([attempt(20, "b", timed_out=True)], REMOVAL_ATTEMPTS).toArrow()
+    pq.write_table(first, os.path.join(data, "removal_attempts-0.parquet"))
+    out, tally_out = os.path.join(scratch, "out"), os.path.join(scratch, "tally")
+    runs.stream_run_outcomes(spark, data, out_root=out)
+    runs.stream_run_tally(spark, data, out_root=tally_out)
+    pq.write_table(late, os.path.join(data, "removal_attempts-1.parquet"))
+    ledger_rows = {r.url: (r.status, r.seq) for r in runs.stream_run_outcomes(spark, data, out_root=out).collect()}
+    assert ledger_rows == {"a": ("success", 10), "b": ("failed", 20), "c": ("pending", 1)}
+    (t,) = runs.stream_run_tally(spark, data, out_root=tally_out).collect()
+    assert (t.kept_attempts, t.success_count, t.failed_count, t.ended_early) == (2, 1, 0, True)
+
+
+def test_many_micro_batches(spark, src, scratch):
+    got = _run_twice(spark, runs.stream_run_outcomes, src, os.path.join(scratch, "a"), "removal_attempts",
+                     static=["status_log"], parts=24)
+    _same(got, outcomes.applied_ledger(spark, src))
+    tally = _run_twice(spark, runs.stream_run_tally, src, os.path.join(scratch, "b"), "removal_attempts", parts=24)
+    _same(tally, outcomes.run_tally(spark, src))

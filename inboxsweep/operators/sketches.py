@@ -47,14 +47,20 @@ def approx_thread_length_quantiles(per_thread: DataFrame, quantiles: tuple[float
 def heavy_hitter_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Senders of at least ``share`` of all distinct messages, across owners.
 
-    Counts are exact: a partial aggregate per sender keeps only one row per
-    sender and map task before the shuffle, and the total is a scalar
-    subquery, so no side is ever gathered into one task.  ``approx_count`` is
-    a double so that a sketch can replace the exact count without changing
-    the output.
+    Counts are exact: distinct messages are counted per sender (null senders
+    as one group) with partial aggregates, so only one row per sender and map
+    task is shuffled.  The total is the sum of that same aggregate, computed
+    as a scalar subquery that reuses its shuffle, so the messages are read
+    and de-duplicated once.  Null senders are dropped through their count
+    rather than by a filter on ``sender``, which Spark would push below the
+    shared aggregate.  ``approx_count`` is a double so that a sketch could
+    replace the exact count without changing the output.
     """
-    msgs = unique_messages(messages.select("msg_id", "sender"))
-    total = msgs.agg(F.count(F.lit(1))).scalar()
-    return (msgs.filter(F.col("sender").isNotNull())
-            .groupBy("sender").agg(F.count(F.lit(1)).cast("double").alias("approx_count"))
-            .filter(F.col("approx_count") >= F.lit(share) * total))
+    if share <= 0:
+        raise ValueError("share must be positive")
+    per_sender = (unique_messages(messages.select("msg_id", "sender"))
+                  .groupBy("sender").agg(F.count(F.lit(1)).alias("n")))
+    total = per_sender.agg(F.sum("n")).scalar()
+    counted = per_sender.select("sender", F.when(F.col("sender").isNotNull(), F.col("n")).otherwise(F.lit(0))
+                                .cast("double").alias("approx_count"))
+    return counted.filter(F.col("approx_count") >= F.lit(share) * total)

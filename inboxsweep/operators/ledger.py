@@ -99,32 +99,62 @@ def valid_upload_url(url: Column | str = "url") -> Column:
     return F.coalesce(u.isNotNull() & (trim_unicode(u) != "") & ~u.isin(*URL_NULL_TOKENS), F.lit(False))
 
 
-def batch_ranks(uploads: DataFrame) -> DataFrame:
-    """One row per uploaded batch with its load ``rank`` in (submitted_at, batch_id) order."""
-    batches = (uploads.groupBy("batch_id")
-               .agg(F.min("owner_id").alias("owner_id"), F.min("submitted_at").alias("submitted_at")))
-    return positions(batches, ["submitted_at", "batch_id"], (), "rank")
+def upload_firsts(uploads: DataFrame) -> DataFrame:
+    """Per (owner_id, url) with a valid value: the earliest batch containing it, by (submitted_at, batch_id)."""
+    return (uploads.filter(valid_upload_url("url"))
+            .groupBy("owner_id", "url")
+            .agg(F.min(F.struct("submitted_at", "batch_id")).alias("_first"))
+            .select("owner_id", "url", F.col("_first.submitted_at").alias("submitted_at"),
+                    F.col("_first.batch_id").alias("batch_id")))
 
 
-def enqueue_new_urls(uploads: DataFrame, ledger: DataFrame, base_seq: Column) -> DataFrame:
-    """(owner_id, url) pairs that loading every batch adds as pending.
+def upload_batches(uploads: DataFrame) -> DataFrame:
+    """Per uploaded batch: owner, submission time, rows and rejected rows."""
+    return (uploads.groupBy("batch_id")
+            .agg(F.min("owner_id").alias("owner_id"), F.min("submitted_at").alias("submitted_at"),
+                 F.count(F.lit(1)).alias("total_rows"), F.count_if(~valid_upload_url("url")).alias("rejected")))
 
-    A pair is added by the first batch of its owner that contains it, when its
-    ledger status reads as absent.  Columns: owner_id, url, batch_id, seq,
+
+def _merged_batches(batches: DataFrame) -> DataFrame:
+    # A batch seen in pieces (for example over several micro-batches) counts once.
+    return (batches.groupBy("batch_id")
+            .agg(F.min("owner_id").alias("owner_id"), F.min("submitted_at").alias("submitted_at"),
+                 F.sum("total_rows").alias("total_rows"), F.sum("rejected").alias("rejected")))
+
+
+def batch_ranks(batches: DataFrame) -> DataFrame:
+    """Batches (from :func:`upload_batches`) with their load ``rank`` in (submitted_at, batch_id) order."""
+    return positions(_merged_batches(batches), ["submitted_at", "batch_id"], (), "rank")
+
+
+def added_urls(firsts: DataFrame, batches: DataFrame, ledger: DataFrame, base_seq: Column) -> DataFrame:
+    """Pairs that loading adds as pending, from :func:`upload_firsts` and :func:`upload_batches` rows.
+
+    Inputs may hold several rows per key (reductions of separate pieces);
+    the earliest batch per pair wins.  Columns: owner_id, url, batch_id, seq,
     submitted_at (``seq`` = ``base_seq`` + the batch's rank).
     """
-    first = (uploads.filter(valid_upload_url("url"))
-             .groupBy("owner_id", "url")
+    first = (firsts.groupBy("owner_id", "url")
              .agg(F.min(F.struct("submitted_at", "batch_id")).alias("_first"))
              .select("owner_id", "url", F.col("_first.batch_id").alias("batch_id")))
     known = ledger.filter(decode_status("status").isNotNull()).select("owner_id", "url")
-    ranks = batch_ranks(uploads).select("batch_id", "rank", "submitted_at")
+    ranks = batch_ranks(batches).select("batch_id", "rank", "submitted_at")
     return (first.join(known, ["owner_id", "url"], "left_anti")
             .join(ranks, "batch_id")
             .select("owner_id", "url", "batch_id", (F.coalesce(base_seq, F.lit(0)) + F.col("rank")).alias("seq"),
                     "submitted_at"))
 
 
+def enqueue_new_urls(uploads: DataFrame, ledger: DataFrame, base_seq: Column) -> DataFrame:
+    """(owner_id, url) pairs that loading every batch adds as pending.
+
+    A pair is added by the first batch of its owner that contains it, when its
+    ledger status reads as absent.  Columns: owner_id, url, batch_id, seq,
+    submitted_at (``seq`` = ``base_seq`` + the batch's rank).
+    """
+    return added_urls(upload_firsts(uploads), upload_batches(uploads), ledger, base_seq)
+
+
 def load_queue(ledger: DataFrame, added: DataFrame) -> DataFrame:
     """The ledger after loading: added pairs become pending with message ''; other rows stay."""
     new_rows = added.select("owner_id", "url", F.lit("pending").alias("status"), F.lit("").alias("message"),
@@ -140,15 +170,16 @@ def load_report(uploads: DataFrame, added: DataFrame) -> DataFrame:
     ``new_urls + existing + rejected = total_rows``: a URL repeated in a batch
     counts once as new and then as existing.
     """
-    per_batch = (uploads.groupBy("batch_id")
-                 .agg(F.min("owner_id").alias("owner_id"), F.count(F.lit(1)).alias("total_rows"),
-                      F.count_if(~valid_upload_url("url")).alias("rejected")))
+    return load_report_from(upload_batches(uploads), added)
+
+
+def load_report_from(batches: DataFrame, added: DataFrame) -> DataFrame:
+    """:func:`load_report` from :func:`upload_batches` rows (possibly several per batch)."""
     new = added.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_urls"))
-    return (per_batch.join(new, "batch_id", "left")
-            .select("batch_id", "owner_id", "total_rows",
-                    F.coalesce("new_urls", F.lit(0)).alias("new_urls"),
-                    (F.col("total_rows") - F.col("rejected") - F.coalesce("new_urls", F.lit(0))).alias("existing"),
-                    "rejected"))
+    new_urls = F.coalesce("new_urls", F.lit(0))
+    return (_merged_batches(batches).join(new, "batch_id", "left")
+            .select("batch_id", "owner_id", "total_rows", new_urls.alias("new_urls"),
+                    (F.col("total_rows") - F.col("rejected") - new_urls).alias("existing"), "rejected"))
 
 
 def enqueue_urls(pairs: DataFrame, ledger: DataFrame) -> DataFrame:

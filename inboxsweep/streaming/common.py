@@ -23,33 +23,38 @@ def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
     query.awaitTermination()
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root/batch_id=<id>`` unless that batch is already committed.
+def write_batch(df: DataFrame, root: str, batch_id: int, key: str = "batch_id") -> None:
+    """Write one micro-batch's rows to ``root/<key>=<id>`` unless that batch is already committed.
 
     A replayed micro-batch reads the same input files and so produces the
-    same rows; keeping the committed folder makes the replay harmless.
+    same rows; keeping the committed folder makes the replay harmless.  Use
+    another ``key`` when the rows themselves have a ``batch_id`` column.
     """
-    path = f"{root.rstrip('/')}/batch_id={batch_id}"
+    path = f"{root.rstrip('/')}/{key}={batch_id}"
     if not is_committed(df.sparkSession, path):
         df.write.mode("append").parquet(path)
 
 
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids present under a batch log, ascending."""
+def batch_ids(spark: SparkSession, root: str, key: str = "batch_id") -> list[int]:
+    """Batch ids committed under a batch log, ascending."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     ids = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith(f"{key}=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every batch written under ``root``, with its ``batch_id``; empty when there is none."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not batch_ids(spark, root):
+    """Every batch written under ``root``, with its batch id column; empty when there is none.
+
+    The id column is ``batch_id`` unless ``schema`` already has one, then ``batch_id_log``.
+    """
+    key = "batch_id_log" if "batch_id" in schema.fieldNames() else "batch_id"
+    full = T.StructType(schema.fields + [T.StructField(key, T.LongType())])
+    if not batch_ids(spark, root, key):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(root)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from inboxsweep.operators import ledger as L
 from inboxsweep.schemas import LEDGER
 from inboxsweep.sources.ledger_store import (
-    read_ledger, snapshot_versions, write_ledger_version, write_snapshot,
+    is_committed, read_ledger, report_path, snapshot_path, snapshot_versions, write_ledger_version, write_snapshot,
 )
 from inboxsweep.sources.tables import read_table, stream_table
 from inboxsweep.streaming.common import batch_ids, output_root, read_log, run_available, write_batch
@@ -52,10 +52,14 @@ def stream_status_upsert(spark: SparkSession, data_dir: str, out_root: str | Non
     return read_ledger(spark, root)
 
 
-_UPLOAD_LOG = T.StructType([
-    T.StructField("entry_id", T.LongType()), T.StructField("batch_id_upload", T.LongType()),
+_FIRSTS = T.StructType([
     T.StructField("owner_id", T.LongType()), T.StructField("url", T.StringType()),
-    T.StructField("submitted_at", T.TimestampNTZType()),
+    T.StructField("submitted_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType()),
+])
+_BATCHES = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("owner_id", T.LongType()),
+    T.StructField("submitted_at", T.TimestampNTZType()), T.StructField("total_rows", T.LongType()),
+    T.StructField("rejected", T.LongType()),
 ])
 
 
@@ -63,36 +67,42 @@ def stream_enqueue_urls(spark: SparkSession, data_dir: str, out_root: str | None
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Queue unseen URLs from each uploaded list as it arrives; resumable, replay-safe.
 
-    The ledger before loading (the fold of ``status_log``) is stored once as
-    ``base``.  Each micro-batch of upload rows is logged under its batch id;
-    then the loaded ledger is recomputed from ``base`` and all logged rows,
-    because an uploaded list that arrives late can precede others in load
-    order and so change their ranks, and stored as snapshot ``v<batch id + 1>``.
-    The load report of the lists seen in the micro-batch is written under
-    ``reports/batch_id=<id>``.
+    Each micro-batch logs two reductions of itself under its batch id:
+    ``firsts`` (per owner and URL, the earliest uploaded list holding it) and
+    ``lists`` (per uploaded list, its time, rows and rejected rows).  The
+    loaded ledger follows from the stored ledger before loading (snapshot
+    ``v1``, the fold of ``status_log``) and these two logs, because ranks
+    depend on every list seen so far: a list that arrives late can precede
+    others.  The ledger is stored as snapshot ``v<batch id + 2>`` every
+    ``COMPACT_EVERY`` micro-batches and at the end, and the load report of
+    every uploaded list seen is written beside the final snapshot.
     """
     root = output_root(spark, "stream-enqueue", out_root)
-    base_root = f"{root}/base"
-    if not snapshot_versions(spark, base_root):
-        write_snapshot(L.latest_writes(read_table(spark, data_dir, "status_log")), base_root)
+    if not snapshot_versions(spark, root):
+        write_snapshot(L.latest_writes(read_table(spark, data_dir, "status_log")), root)
     base_seq = read_table(spark, data_dir, "status_log").agg(F.max("seq")).scalar()
 
-    def loaded(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
-        base = read_ledger(spark, base_root)
-        added = L.enqueue_new_urls(uploads, base, base_seq)
-        return L.load_queue(base, added), added
+    def loaded() -> tuple[DataFrame, DataFrame]:
+        firsts = read_log(spark, f"{root}/firsts", _FIRSTS).drop("batch_id_log")
+        lists = read_log(spark, f"{root}/lists", _BATCHES).drop("batch_id_log")
+        added = L.added_urls(firsts, lists, _base(spark, root), base_seq)
+        return L.load_queue(_base(spark, root), added), L.load_report_from(lists, added)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("entry_id", F.col("batch_id").alias("batch_id_upload"), "owner_id", "url", "submitted_at")
-        write_batch(rows, f"{root}/log", batch_id)
-        uploads = read_log(spark, f"{root}/log", _UPLOAD_LOG).drop("batch_id").withColumnRenamed(
-            "batch_id_upload", "batch_id")
-        ledger, added = loaded(uploads)
-        write_ledger_version(ledger, root, batch_id + 1)
-        seen = batch.select("batch_id").distinct()
-        write_batch(L.load_report(uploads.join(seen, "batch_id", "left_semi"), added), f"{root}/reports", batch_id)
+        write_batch(L.upload_firsts(batch), f"{root}/firsts", batch_id, "batch_id_log")
+        write_batch(L.upload_batches(batch), f"{root}/lists", batch_id, "batch_id_log")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            write_ledger_version(loaded()[0], root, batch_id + 2)
 
     run_available(stream_table(spark, data_dir, "url_uploads", max_files_per_trigger), sink, f"{root}/_checkpoint")
-    if not snapshot_versions(spark, root):
-        write_ledger_version(read_ledger(spark, base_root), root, 1)
+    ids = batch_ids(spark, f"{root}/lists", "batch_id_log")
+    if ids:
+        final = write_ledger_version(loaded()[0], root, ids[-1] + 2)
+        report = report_path(final, "load")
+        if not is_committed(spark, report):
+            loaded()[1].write.mode("append").parquet(report)
     return read_ledger(spark, root)
+
+
+def _base(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(LEDGER).parquet(snapshot_path(root, 1))

@@ -56,8 +56,10 @@ def test_status_upsert(spark, src, scratch):
     _same(got, ledger.current_ledger(spark, src))
 
 
-def test_enqueue_urls(spark, src, scratch):
-    got = _run_twice(spark, stream_ledger.stream_enqueue_urls, src, scratch, "url_uploads", static=["status_log"])
+@pytest.mark.parametrize("parts", [6, 24])
+def test_enqueue_urls(spark, src, scratch, parts):
+    got = _run_twice(spark, stream_ledger.stream_enqueue_urls, src, scratch, "url_uploads", static=["status_log"],
+                     parts=parts)
     _same(got, ledger.load_queue(spark, src, ledger_root=os.path.join(scratch, "batch")))
 
 

@@ -127,20 +127,27 @@ def batch_ranks(batches: DataFrame) -> DataFrame:
     return positions(_merged_batches(batches), ["submitted_at", "batch_id"], (), "rank")
 
 
-def added_urls(firsts: DataFrame, batches: DataFrame, ledger: DataFrame, base_seq: Column) -> DataFrame:
-    """Pairs that loading adds as pending, from :func:`upload_firsts` and :func:`upload_batches` rows.
+def added_pairs(firsts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """(owner_id, url, batch_id): pairs whose status reads as absent, with the earliest batch holding them.
 
-    Inputs may hold several rows per key (reductions of separate pieces);
-    the earliest batch per pair wins.  Columns: owner_id, url, batch_id, seq,
-    submitted_at (``seq`` = ``base_seq`` + the batch's rank).
+    ``firsts`` may hold several rows per pair (reductions of separate pieces);
+    the earliest (submitted_at, batch_id) wins.
     """
     first = (firsts.groupBy("owner_id", "url")
              .agg(F.min(F.struct("submitted_at", "batch_id")).alias("_first"))
              .select("owner_id", "url", F.col("_first.batch_id").alias("batch_id")))
     known = ledger.filter(decode_status("status").isNotNull()).select("owner_id", "url")
+    return first.join(known, ["owner_id", "url"], "left_anti")
+
+
+def added_urls(firsts: DataFrame, batches: DataFrame, ledger: DataFrame, base_seq: Column) -> DataFrame:
+    """Pairs that loading adds as pending, from :func:`upload_firsts` and :func:`upload_batches` rows.
+
+    Columns: owner_id, url, batch_id, seq, submitted_at (``seq`` = ``base_seq``
+    + the batch's rank in load order).
+    """
     ranks = batch_ranks(batches).select("batch_id", "rank", "submitted_at")
-    return (first.join(known, ["owner_id", "url"], "left_anti")
-            .join(ranks, "batch_id")
+    return (added_pairs(firsts, ledger).join(ranks, "batch_id")
             .select("owner_id", "url", "batch_id", (F.coalesce(base_seq, F.lit(0)) + F.col("rank")).alias("seq"),
                     "submitted_at"))
 
@@ -167,6 +174,7 @@ def load_queue(ledger: DataFrame, added: DataFrame) -> DataFrame:
 def load_report(uploads: DataFrame, added: DataFrame) -> DataFrame:
     """Per batch: rows, new URLs, already known rows and rejected rows.
 
+    ``added`` needs only (batch_id) per added pair, e.g. :func:`added_pairs`.
     ``new_urls + existing + rejected = total_rows``: a URL repeated in a batch
     counts once as new and then as existing.
     """

@@ -86,8 +86,9 @@ def enqueue_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded list: rows, new URLs, known URLs and rejected rows."""
-    uploads, _, added = _added(spark, data_dir)
-    return L.load_report(uploads, added)
+    uploads = read_table(spark, data_dir, "url_uploads")
+    ledger = L.latest_writes(read_table(spark, data_dir, "status_log"))
+    return L.load_report(uploads, L.added_pairs(L.upload_firsts(uploads), ledger))
 
 
 def load_queue(spark: SparkSession, data_dir: str, ledger_root: str | None = None) -> DataFrame:

@@ -205,3 +205,19 @@ def duplicate_message_rows(messages: DataFrame) -> DataFrame:
     return (messages.groupBy("owner_id")
             .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("msg_id").alias("distinct_messages"))
             .withColumn("repeated_rows", F.col("row_count") - F.col("distinct_messages")))
+
+
+def shared_candidates(summary: DataFrame, contacts: DataFrame, min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:
+    """Per candidate profile URL: how many owners would remove it, over how many unanswered threads.
+
+    A URL flagged by many owners is typically a mass sender.  Columns: url,
+    owners (distinct owners), threads (distinct qualifying threads) and
+    messages (the sum of their per-thread counts).  Repeated contact rows do
+    not count twice; namesakes credit each of their URLs.
+    """
+    pairs = (_qualifying(summary, min_messages)
+             .join(_named_contacts(contacts).distinct(), ["owner_id", "from_name"])
+             .select("url", "owner_id", "conversation_id", "from_count"))
+    return (pairs.groupBy("url")
+            .agg(F.count_distinct("owner_id").alias("owners"), F.count(F.lit(1)).alias("threads"),
+                 F.sum("from_count").alias("messages")))

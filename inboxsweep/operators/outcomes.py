@@ -100,3 +100,12 @@ def attempts_per_url(kept: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("tally") == "failed").alias("failures"),
                  F.max(F.struct("seq", "tally")).alias("_last"))
             .select("owner_id", "url", "attempts", "failures", F.col("_last.tally").alias("last_tally")))
+
+
+def owner_removal_progress(kept: DataFrame) -> DataFrame:
+    """Per owner and day of real (not dry) runs: successes, failures and skips among kept attempts."""
+    def n(t: str):
+        return F.count_if(F.col("tally") == t).alias(f"{t}_count")
+    return (kept.filter(~F.col("dry_run"))
+            .groupBy("owner_id", F.to_date("attempted_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("attempts"), n("success"), n("failed"), n("skipped")))

@@ -46,6 +46,11 @@ def unmatched_senders(spark: SparkSession, data_dir: str, min_messages: int = DE
     return inbox.unmatched_senders(_summary(spark, data_dir), read_table(spark, data_dir, "contacts"), min_messages)
 
 
+def shared_candidates(spark: SparkSession, data_dir: str, min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:
+    """Candidate profile URLs with the number of owners and unanswered threads behind them."""
+    return inbox.shared_candidates(_summary(spark, data_dir), read_table(spark, data_dir, "contacts"), min_messages)
+
+
 def split_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message marked as the owner's or someone else's."""
     return inbox.split_by_owner(_messages(spark, data_dir), read_table(spark, data_dir, "accounts"))
@@ -150,6 +155,14 @@ WHERE {_QUALIFYING} AND NOT EXISTS (
   SELECT 1 FROM contacts c WHERE c.owner_id = s.owner_id AND c.url IS NOT NULL
      AND c.first_name || ' ' || c.last_name = s.from_name)"""
 
+SHARED_CANDIDATES_SQL = f"""WITH {_SUMMARY_CTE},
+pairs AS (SELECT DISTINCT s.owner_id, s.conversation_id, s.from_name, s.from_count, c.url
+          FROM summary s JOIN contacts c
+            ON c.owner_id = s.owner_id AND c.first_name || ' ' || c.last_name = s.from_name
+          WHERE {_QUALIFYING} AND c.url IS NOT NULL)
+SELECT url, count(DISTINCT owner_id) AS owners, count(*) AS threads, CAST(sum(from_count) AS BIGINT) AS messages
+FROM pairs GROUP BY url"""
+
 SPLIT_BY_OWNER_SQL = """
 SELECT DISTINCT m.msg_id, m.owner_id, m.conversation_id, m.sender,
        coalesce(m.sender = a.display_name, false) AS is_owner

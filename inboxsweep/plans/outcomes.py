@@ -63,6 +63,11 @@ def apply_run(spark: SparkSession, data_dir: str, ledger_root: str | None = None
     return ledger
 
 
+def owner_removal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner and day: outcomes of the attempts real runs made."""
+    return O.owner_removal_progress(_kept(spark, data_dir))
+
+
 def queue_after_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work queue for the next run after all recorded runs, numbered per owner."""
     return L.queue_positions(applied_ledger(spark, data_dir))
@@ -198,3 +203,10 @@ SELECT owner_id, url, count(*) AS attempts,
        CAST(count(*) FILTER (WHERE tally = 'failed') AS BIGINT) AS failures,
        arg_max(struct_pack(t := tally), seq).t AS last_tally
 FROM kept GROUP BY owner_id, url"""
+
+OWNER_REMOVAL_PROGRESS_SQL = f"""WITH {OUTCOME_CTE}
+SELECT owner_id, CAST(attempted_at AS DATE) AS day, count(*) AS attempts,
+       CAST(count(*) FILTER (WHERE tally = 'success') AS BIGINT) AS success_count,
+       CAST(count(*) FILTER (WHERE tally = 'failed') AS BIGINT) AS failed_count,
+       CAST(count(*) FILTER (WHERE tally = 'skipped') AS BIGINT) AS skipped_count
+FROM kept WHERE NOT dry_run GROUP BY owner_id, CAST(attempted_at AS DATE)"""

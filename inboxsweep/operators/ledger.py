@@ -203,3 +203,21 @@ def pending_rows(added: DataFrame, seq: Column, updated_at: Column) -> DataFrame
     return added.filter("added").select("owner_id", "url", F.lit("pending").alias("status"),
                                         F.lit("").alias("message"), updated_at.alias("updated_at"),
                                         seq.alias("seq"))
+
+
+def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows whose status or message differ between two ledgers (for example before and after a run).
+
+    Columns: owner_id, url, status_before, status_after, message_before,
+    message_after, seq_after; a row only in one ledger has nulls on the other
+    side.  Equal rows are left out.
+    """
+    b = before.select("owner_id", "url", F.col("status").alias("status_before"),
+                      F.col("message").alias("message_before"))
+    a = after.select("owner_id", "url", F.col("status").alias("status_after"),
+                     F.col("message").alias("message_after"), F.col("seq").alias("seq_after"))
+    same = (F.col("status_before").eqNullSafe(F.col("status_after"))
+            & F.col("message_before").eqNullSafe(F.col("message_after")))
+    return (b.join(a, ["owner_id", "url"], "full_outer").filter(~same)
+            .select("owner_id", "url", "status_before", "status_after", "message_before", "message_after",
+                    "seq_after"))

@@ -68,6 +68,11 @@ def owner_removal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.owner_removal_progress(_kept(spark, data_dir))
 
 
+def ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What folding every recorded run changed in the ledger, per owner and URL."""
+    return L.ledger_changes(L.latest_writes(read_table(spark, data_dir, "status_log")), applied_ledger(spark, data_dir))
+
+
 def queue_after_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work queue for the next run after all recorded runs, numbered per owner."""
     return L.queue_positions(applied_ledger(spark, data_dir))
@@ -210,3 +215,13 @@ SELECT owner_id, CAST(attempted_at AS DATE) AS day, count(*) AS attempts,
        CAST(count(*) FILTER (WHERE tally = 'failed') AS BIGINT) AS failed_count,
        CAST(count(*) FILTER (WHERE tally = 'skipped') AS BIGINT) AS skipped_count
 FROM kept WHERE NOT dry_run GROUP BY owner_id, CAST(attempted_at AS DATE)"""
+
+LEDGER_CHANGES_SQL = f"""WITH {APPLIED_LEDGER_CTE},
+before AS (SELECT owner_id, url, status, coalesce(message, '') AS message
+           FROM (SELECT *, row_number() OVER (PARTITION BY owner_id, url ORDER BY seq DESC) AS rn FROM status_log)
+           WHERE rn = 1)
+SELECT coalesce(b.owner_id, a.owner_id) AS owner_id, coalesce(b.url, a.url) AS url,
+       b.status AS status_before, a.status AS status_after, b.message AS message_before,
+       a.message AS message_after, a.seq AS seq_after
+FROM before b FULL OUTER JOIN applied a ON a.owner_id = b.owner_id AND a.url = b.url
+WHERE b.status IS DISTINCT FROM a.status OR b.message IS DISTINCT FROM a.message"""

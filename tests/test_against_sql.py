@@ -15,6 +15,7 @@ CASES = {
     "split_by_owner": (inbox.split_by_owner, inbox.SPLIT_BY_OWNER_SQL),
     "shared_candidates": (inbox.shared_candidates, inbox.SHARED_CANDIDATES_SQL),
     "owner_removal_progress": (outcomes.owner_removal_progress, outcomes.OWNER_REMOVAL_PROGRESS_SQL),
+    "ledger_changes": (outcomes.ledger_changes, outcomes.LEDGER_CHANGES_SQL),
     "messages_per_sender": (inbox.messages_per_sender, inbox.MESSAGES_PER_SENDER_SQL),
     "messages_per_conversation": (inbox.messages_per_conversation, inbox.MESSAGES_PER_CONVERSATION_SQL),
     "top_senders": (inbox.top_senders, inbox.TOP_SENDERS_SQL),

@@ -126,3 +126,35 @@ def test_candidates_from_paired_exports(spark, scratch):
     cands = cands[cands.URL.notna() & (cands["from count"] >= 3)]
     want = sorted((5, r.FROM, int(r["from count"]), r.URL) for _, r in cands.iterrows())
     assert got == want == [(5, "Ann Lee", 3, "https://x.example/in/ann")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_uploaded_url_lists_load_like_a_loop(spark, data_root, folder):
+    # The loader stated as a loop over files in upload order, on the pandas reading of each file.
+    from inboxsweep.plans import exports as plans_exports
+    from inboxsweep.schemas import STATUSES, URL_NULL_TOKENS, UNICODE_WHITESPACE
+    data_dir = os.path.join(data_root, folder)
+    log = pd.read_parquet(os.path.join(data_dir, "status_log.parquet"))
+    last = log.sort_values("seq").groupby(["owner_id", "url"]).tail(1)
+    ledger = {(r.owner_id, r.url): (r.status, r.message if r.message is not None else "", r.updated_at, r.seq)
+              for r in last.itertuples()}
+    base = int(log.seq.max())
+    uploads = pd.read_parquet(os.path.join(data_dir, "csv_uploads.parquet"))
+    uploads = uploads[uploads.kind == "url_list"].sort_values(["uploaded_at", "upload_id"])
+    added = {}
+    for rank, up in enumerate(uploads.itertuples(), start=1):
+        df = pd.read_csv(io.StringIO(up.body), dtype=str, keep_default_na=True)
+        if "URL" not in df.columns:
+            continue
+        for url in df["URL"]:
+            if pd.isna(url) or not url.strip(UNICODE_WHITESPACE) or url in URL_NULL_TOKENS:
+                continue
+            key = (up.owner_id, url)
+            known = key in ledger and ledger[key][0] in STATUSES
+            if not known and key not in added:
+                added[key] = ("pending", "", up.uploaded_at.to_pydatetime(), base + rank)
+    want = {**ledger, **added}
+    got = {(r.owner_id, r.url): (r.status, r.message, r.updated_at, r.seq)
+           for r in plans_exports.enqueue_uploaded_url_lists(spark, data_dir).collect()}
+    assert {k: v[:2] + (v[3],) for k, v in got.items()} == {k: v[:2] + (v[3],) for k, v in want.items()}
+    assert {k: got[k][2] for k in added} == {k: v[2] for k, v in added.items()}

@@ -14,8 +14,7 @@ JOBS = sorted((m.__name__.rsplit(".", 1)[1], name, fn) for m in MODULES for name
 
 
 def _plan(df) -> str:
-    qe = df._jdf.queryExecution()
-    return qe.executedPlan().toString() + qe.optimizedPlan().toString()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("module,name,job", JOBS, ids=[f"{m}.{n}" for m, n, _ in JOBS])
@@ -23,7 +22,7 @@ def test_plan_shape(spark, data_root, module, name, job):
     plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan, banned
-    assert plan.count("PythonMapInArrow") <= 2  # once in the physical and once in the logical plan
+    assert plan.count("MapInArrow") <= 1
 
 
 def test_scans_read_only_needed_columns(spark, data_root):

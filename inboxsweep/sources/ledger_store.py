@@ -23,7 +23,8 @@ from inboxsweep.schemas import LEDGER
 _VERSION = re.compile(r"^v(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path object, for listing and existence checks."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -31,7 +32,7 @@ def _fs(spark: SparkSession, path: str):
 
 def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed snapshot versions under ``root``, oldest first."""
-    fs, p = _fs(spark, root)
+    fs, p = hadoop_fs(spark, root)
     if not fs.exists(p):
         return []
     found = []
@@ -74,7 +75,7 @@ def write_snapshot(ledger: DataFrame, root: str) -> str:
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, p = hadoop_fs(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(p))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from inboxsweep.session import work_dir
-from inboxsweep.sources.ledger_store import _fs, is_committed
+from inboxsweep.sources.ledger_store import hadoop_fs, is_committed
 
 
 def output_root(spark: SparkSession, name: str, out_root: str | None) -> str:
@@ -37,7 +37,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, key: str = "batch_id")
 
 def batch_ids(spark: SparkSession, root: str, key: str = "batch_id") -> list[int]:
     """Batch ids committed under a batch log, ascending."""
-    fs, p = _fs(spark, root)
+    fs, p = hadoop_fs(spark, root)
     if not fs.exists(p):
         return []
     ids = []

@@ -71,9 +71,10 @@ def test_run_outcomes_and_tally(spark, src, scratch):
     _same(tally, outcomes.run_tally(spark, src))
 
 
-def test_conversation_summary(spark, src, scratch):
+@pytest.mark.parametrize("parts", [6, 24])
+def test_conversation_summary(spark, src, scratch, parts):
     got = _run_twice(spark, conversations.stream_conversation_summary, src, scratch, "inbox_messages",
-                     static=["accounts"])
+                     static=["accounts"], parts=parts)
     _same(got, inbox.conversation_summary(spark, src))
 
 

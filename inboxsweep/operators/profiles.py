@@ -145,7 +145,7 @@ def crawl_cutoff(facts: DataFrame, pages: DataFrame, max_pages: int = DEFAULT_MA
     following = (pages.select("search_id", (F.col("page_no") - 1).alias("page_no")).distinct()
                  .withColumn("has_following", F.lit(True)))
     bad = (F.col("timed_out") | ~F.col("html_present")
-           | F.coalesce(F.size("profiles") == 0, F.lit(True)))
+           | F.col("profiles").isNull() | (F.size("profiles") == 0))
     before_reason = F.when(F.col("timed_out") | ~F.col("html_present"), "timed_out").otherwise("no_profiles")
     following_missing = F.col("has_following").isNull()
     after = (F.col("page_no") >= max_pages) | ~F.col("has_next") | following_missing

@@ -158,3 +158,19 @@ def test_uploaded_url_lists_load_like_a_loop(spark, data_root, folder):
            for r in plans_exports.enqueue_uploaded_url_lists(spark, data_dir).collect()}
     assert {k: v[:2] + (v[3],) for k, v in got.items()} == {k: v[:2] + (v[3],) for k, v in want.items()}
     assert {k: got[k][2] for k in added} == {k: v[2] for k, v in added.items()}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_empty_and_header_only_files(spark, ansi):
+    # Made-up bodies: an empty URL list and a header-only message export.
+    from inboxsweep.schemas import CSV_UPLOADS
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([(1, 9, "url_list", "empty.csv", None, ""),
+                                    (2, 9, "messages", "m.csv", None, "CONVERSATION ID,FROM\n")], CSV_UPLOADS)
+        tok = C.tokenize_uploads(df)
+        assert C.read_url_list(tok).count() == 0
+        assert [(r.upload_id, list(r.columns_found)) for r in C.rejected_url_lists(tok).collect()] == [(1, [])]
+        assert C.read_messages_export(tok).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

@@ -175,3 +175,13 @@ def test_page_files_parse_like_table_rows(spark, scratch):
     assert [(r.search_id, r.last_page, r.stop_reason) for r in cutoff.collect()] == [(5, 2, "no_next")]
     found = [(r.ordinal, r.url) for r in P.search_profiles(facts, cutoff).orderBy("ordinal").collect()]
     assert found == [(1, BASE + "/in/a"), (2, BASE + "/in/b")]
+
+
+def test_crawl_walk_without_ansi(spark):
+    # With ANSI off, size(NULL) is -1; a page without <main> must still stop the crawl.
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        _, cutoff = _run(spark, [_row(1, 1, "<html>no main</html>", 6)])
+        assert [(r.last_page, r.stop_reason) for r in cutoff.collect()] == [(None, "no_profiles")]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from inboxsweep.operators import ledger as L
 from inboxsweep.operators import profiles as P
-from inboxsweep.schemas import DEFAULT_BASE_URL, DEFAULT_MAX_PAGES
+from inboxsweep.schemas import DEFAULT_BASE_URL, DEFAULT_MAX_PAGES, DRY_RUN_MAX_PAGES
 from inboxsweep.session import checkpoint_root, spread_for_python, work_dir
 from inboxsweep.sources.html_pages import extract_cards
 from inboxsweep.sources.ledger_store import report_path, write_snapshot
@@ -76,13 +76,16 @@ def page_cutoff(spark: SparkSession, data_dir: str, max_pages: int = DEFAULT_MAX
 
 
 def search_profiles(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL,
-                    max_pages: int = DEFAULT_MAX_PAGES, out_dir: str | None = None,
+                    max_pages: int | None = None, out_dir: str | None = None,
                     dry_run: bool = False) -> DataFrame:
     """Distinct people found by each search, in discovery order.
 
-    With ``out_dir`` the list is also written as CSV per search (header
-    ``Name,URL,Location``); a dry run writes nothing.
+    ``max_pages`` defaults to 100, or 2 on a dry run.  With ``out_dir`` the
+    list is also written as CSV per search (header ``Name,URL,Location``); a
+    dry run writes nothing.
     """
+    if max_pages is None:
+        max_pages = DRY_RUN_MAX_PAGES if dry_run else DEFAULT_MAX_PAGES
     facts = _stored_facts(spark, data_dir, base_url)
     cutoff = P.crawl_cutoff(facts, _pages(spark, data_dir), max_pages)
     found = P.search_profiles(facts, cutoff)

@@ -185,3 +185,14 @@ def test_crawl_walk_without_ansi(spark):
         assert [(r.last_page, r.stop_reason) for r in cutoff.collect()] == [(None, "no_profiles")]
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_dry_run_reads_two_pages_and_writes_nothing(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.01")
+    out = os.path.join(scratch, "profiles")
+    dry = plans.search_profiles(spark, data_dir, out_dir=out, dry_run=True)
+    assert not os.path.exists(out)
+    capped = plans.search_profiles(spark, data_dir, max_pages=2)
+    assert sorted(map(tuple, dry.collect())) == sorted(map(tuple, capped.collect()))
+    plans.search_profiles(spark, data_dir, out_dir=out)
+    assert any(name.startswith("search_id=") for name in os.listdir(out))

@@ -9,6 +9,9 @@ from inboxsweep.functions.status import decode_status
 from inboxsweep.operators import inbox as I
 from inboxsweep.operators import ledger as L
 from inboxsweep.operators import outcomes as O
+from inboxsweep.plans.inbox import REMOVAL_CANDIDATES_SQL
+from inboxsweep.plans.ledger import KNOWN_STATUSES_SQL, LEDGER_CTE
+from inboxsweep.plans.outcomes import APPLIED_LEDGER_CTE
 from inboxsweep.schemas import DEFAULT_MIN_MESSAGES
 from inboxsweep.session import work_dir
 from inboxsweep.sources.ledger_store import report_path, write_snapshot
@@ -66,18 +69,15 @@ def cleanup_funnel(spark: SparkSession, data_dir: str, min_messages: int = DEFAU
 # their names; the tests compare the jobs above with these statements.
 
 def _funnel_sql() -> tuple[str, str]:
-    from inboxsweep.plans.inbox import REMOVAL_CANDIDATES_SQL
-    from inboxsweep.plans.ledger import _KNOWN, LEDGER_CTE
-    from inboxsweep.plans.outcomes import APPLIED_LEDGER_CTE
     pairs = f"pairs AS (SELECT DISTINCT owner_id, url FROM ({REMOVAL_CANDIDATES_SQL}))"
     enqueue = f"""WITH {LEDGER_CTE}, {pairs}
-SELECT p.owner_id, p.url, CASE WHEN l.status IN {_KNOWN} THEN l.status END AS known_status,
-       (l.status IS NULL OR l.status NOT IN {_KNOWN}) AS added
+SELECT p.owner_id, p.url, CASE WHEN l.status IN {KNOWN_STATUSES_SQL} THEN l.status END AS known_status,
+       (l.status IS NULL OR l.status NOT IN {KNOWN_STATUSES_SQL}) AS added
 FROM pairs p LEFT JOIN ledger l ON l.owner_id = p.owner_id AND l.url = p.url"""
     funnel = f"""WITH {LEDGER_CTE}, {APPLIED_LEDGER_CTE}, {pairs},
 per_owner AS (
   SELECT p.owner_id, count(*) AS candidate_urls,
-         count(*) FILTER (WHERE l.status IN {_KNOWN}) AS tracked,
+         count(*) FILTER (WHERE l.status IN {KNOWN_STATUSES_SQL}) AS tracked,
          count(*) FILTER (WHERE a.status = 'success') AS removed
   FROM pairs p LEFT JOIN ledger l ON l.owner_id = p.owner_id AND l.url = p.url
                LEFT JOIN applied a ON a.owner_id = p.owner_id AND a.url = p.url

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inboxsweep.operators import inbox, profiling, sketches
-from inboxsweep.schemas import DEFAULT_MIN_MESSAGES
+from inboxsweep.schemas import CONTACTS, DEFAULT_MIN_MESSAGES, INBOX_MESSAGES
 from inboxsweep.sources.sinks import write_candidates
 from inboxsweep.sources.tables import read_table
 
@@ -212,7 +212,6 @@ FROM m CROSS JOIN n WHERE sender IS NOT NULL GROUP BY sender, n.n HAVING count(*
 
 
 def _column_profile_sql() -> str:
-    from inboxsweep.schemas import CONTACTS, INBOX_MESSAGES
     parts = []
     for name, schema in (("inbox_messages", INBOX_MESSAGES), ("contacts", CONTACTS)):
         for f in schema.fields:

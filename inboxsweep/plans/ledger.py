@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxsweep.operators import ledger as L
-from inboxsweep.schemas import DRY_RUN_BATCH
+from inboxsweep.schemas import DRY_RUN_BATCH, UNICODE_WHITESPACE
 from inboxsweep.session import work_dir
 from inboxsweep.sources.ledger_store import read_ledger, report_path, write_snapshot
 from inboxsweep.sources.tables import read_table
@@ -107,7 +107,7 @@ def load_queue(spark: SparkSession, data_dir: str, ledger_root: str | None = Non
 # What the jobs above return, stated as DuckDB SQL over the stored tables registered as views under
 # their names; the tests compare the jobs above with these statements.
 
-_KNOWN = "('connected', 'not_connected', 'unknown', 'pending', 'success', 'failed')"
+KNOWN_STATUSES_SQL = "('connected', 'not_connected', 'unknown', 'pending', 'success', 'failed')"
 _URL_TOKENS = "('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')"
 
 LEDGER_CTE = """
@@ -119,7 +119,7 @@ ledger AS (SELECT owner_id, url, status, coalesce(message, '') AS message, updat
 LEDGER_SNAPSHOT_SQL = f"WITH {LEDGER_CTE} SELECT * FROM ledger"
 
 DECODE_STATUSES_SQL = f"""WITH {LEDGER_CTE}
-SELECT owner_id, url, status, CASE WHEN status IN {_KNOWN} THEN status END AS known_status FROM ledger"""
+SELECT owner_id, url, status, CASE WHEN status IN {KNOWN_STATUSES_SQL} THEN status END AS known_status FROM ledger"""
 
 PENDING_URLS_SQL = f"""WITH {LEDGER_CTE}
 SELECT owner_id, url, status, seq FROM ledger WHERE status IS NULL OR status IN ('pending', 'failed')"""
@@ -137,15 +137,14 @@ SELECT owner_id,
 FROM ledger GROUP BY owner_id"""
 
 STATUS_DISTRIBUTION_SQL = f"""WITH {LEDGER_CTE}
-SELECT owner_id, status, status IN {_KNOWN} AS known, count(*) AS url_count FROM ledger GROUP BY owner_id, status"""
+SELECT owner_id, status, status IN {KNOWN_STATUSES_SQL} AS known, count(*) AS url_count FROM ledger GROUP BY owner_id, status"""
 
 LOOKUP_STATUS_SQL = f"""WITH {LEDGER_CTE}
-SELECT u.entry_id, u.owner_id, u.url, CASE WHEN l.status IN {_KNOWN} THEN l.status END AS status
+SELECT u.entry_id, u.owner_id, u.url, CASE WHEN l.status IN {KNOWN_STATUSES_SQL} THEN l.status END AS status
 FROM url_uploads u LEFT JOIN ledger l ON l.owner_id = u.owner_id AND l.url = u.url"""
 
 
 def _load_ctes() -> str:
-    from inboxsweep.schemas import UNICODE_WHITESPACE
     return f"""{LEDGER_CTE},
 valid AS (SELECT * FROM url_uploads WHERE url IS NOT NULL AND trim(url, '{UNICODE_WHITESPACE}') <> ''
           AND url NOT IN {_URL_TOKENS}),
@@ -158,7 +157,7 @@ added AS (SELECT f.owner_id, f.url, b.batch_id, b.submitted_at,
                  CAST((SELECT max(seq) FROM status_log) + f.rnk AS BIGINT) AS seq
           FROM firsts f JOIN batches b ON b.rnk = f.rnk
           WHERE NOT EXISTS (SELECT 1 FROM ledger l WHERE l.owner_id = f.owner_id AND l.url = f.url
-                            AND l.status IN {_KNOWN}))
+                            AND l.status IN {KNOWN_STATUSES_SQL}))
 """
 
 
@@ -171,18 +170,10 @@ SELECT owner_id, url, 'pending' AS status, '' AS message, submitted_at AS update
 
 LOAD_REPORT_SQL = f"""WITH {_load_ctes()},
 per_batch AS (SELECT batch_id, min(owner_id) AS owner_id, count(*) AS total_rows,
-                     count(*) FILTER (WHERE NOT (url IS NOT NULL AND trim(url, '{{ws}}') <> ''
+                     count(*) FILTER (WHERE NOT (url IS NOT NULL AND trim(url, '{UNICODE_WHITESPACE}') <> ''
                                                  AND url NOT IN {_URL_TOKENS})) AS rejected
               FROM url_uploads GROUP BY batch_id),
 new AS (SELECT batch_id, count(*) AS new_urls FROM added GROUP BY batch_id)
 SELECT p.batch_id, p.owner_id, p.total_rows, coalesce(n.new_urls, 0) AS new_urls,
        p.total_rows - p.rejected - coalesce(n.new_urls, 0) AS existing, p.rejected
 FROM per_batch p LEFT JOIN new n USING (batch_id)"""
-
-
-def _with_whitespace(sql: str) -> str:
-    from inboxsweep.schemas import UNICODE_WHITESPACE
-    return sql.replace("{ws}", UNICODE_WHITESPACE)
-
-
-LOAD_REPORT_SQL = _with_whitespace(LOAD_REPORT_SQL)

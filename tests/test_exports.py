@@ -174,3 +174,15 @@ def test_empty_and_header_only_files(spark, ansi):
         assert C.read_messages_export(tok).count() == 0
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_convert_exports_once(spark, data_root, scratch):
+    from inboxsweep.plans import exports as plans_exports
+    data_dir = os.path.join(data_root, "sf0.01")
+    out = plans_exports.convert_exports(spark, data_dir, os.path.join(scratch, "tables"))
+    for name, job in [("messages", plans_exports.read_messages_export), ("contacts", plans_exports.read_contacts_export),
+                      ("url_list", plans_exports.read_url_list)]:
+        stored = sorted(map(repr, map(tuple, spark.read.parquet(out[name]).collect())))
+        assert stored == sorted(map(repr, map(tuple, job(spark, data_dir).collect())))
+    with pytest.raises(Exception):
+        plans_exports.convert_exports(spark, data_dir, os.path.join(scratch, "tables"))

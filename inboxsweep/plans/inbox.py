@@ -108,7 +108,7 @@ def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_thread_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median, p90 and p99 thread length per owner."""
+    """Median, p90 and p99 thread length per owner, by nearest rank (exact, from a length histogram)."""
     return sketches.approx_thread_length_quantiles(inbox.messages_per_conversation(_messages(spark, data_dir)))
 
 

@@ -66,22 +66,26 @@ def page_facts(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame
         card_url(c["primary"]["href"], base_url).alias("raw_url"),
         clean_profile_name(card_name(c["primary"]["text"])).alias("name"),
         card_location(F.get(c["paragraphs"], 2)).alias("location")))
-    valid = F.filter(F.transform("fields", lambda f: F.struct(
-        f["card_no"].alias("card_no"), f["name"].alias("name"),
-        normalize_profile_url(f["raw_url"], base_url).alias("url"), f["location"].alias("location"))),
-        lambda f: f["url"].isNotNull())
-    first_per_url = F.filter("_valid", lambda f, i: ~F.exists(F.slice(F.col("_valid"), 1, i),
-                                                             lambda g: g["url"] == f["url"]))
+    # Valid cards sorted by (url, card_no); the first of each run of equal URLs is the
+    # first card for that URL.  Sorting keeps this O(n log n) in the cards of a page.
+    by_url = F.array_sort(F.filter(F.transform("fields", lambda f: F.struct(
+        normalize_profile_url(f["raw_url"], base_url).alias("url"), f["card_no"].alias("card_no"),
+        f["name"].alias("name"), f["location"].alias("location"))),
+        lambda f: f["url"].isNotNull()))
+    first_per_url = F.array_sort(F.transform(
+        F.filter("_by_url", lambda f, i: (i == 0) | (F.get(F.col("_by_url"), i - 1)["url"] != f["url"])),
+        lambda f: F.struct(f["card_no"].alias("card_no"), f["name"].alias("name"), f["url"].alias("url"),
+                           f["location"].alias("location"))))
     return (parsed
             .withColumn("html_present", F.col("has_main").isNotNull())
             .withColumn("_cards", cards)
             .withColumn("fields", fields)
-            .withColumn("_valid", valid)
+            .withColumn("_by_url", by_url)
             .withColumn("profiles", first_per_url)
             .withColumn("total_containers", F.when(F.col("has_main"), F.size("cards")))
             .withColumn("final_count", F.when(F.col("has_main"), F.size("fields")))
             .withColumn("has_next", F.when(F.col("html_present"), _has_next(F.col("buttons"))))
-            .drop("_cards", "_valid"))
+            .drop("_cards", "_by_url"))
 
 
 def card_links(parsed: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from inboxsweep.operators import profiles as P
 from inboxsweep.plans import profiles as plans
@@ -196,3 +198,29 @@ def test_dry_run_reads_two_pages_and_writes_nothing(spark, data_root, scratch):
     assert sorted(map(tuple, dry.collect())) == sorted(map(tuple, capped.collect()))
     plans.search_profiles(spark, data_dir, out_dir=out)
     assert any(name.startswith("search_id=") for name in os.listdir(out))
+
+
+_TAG_SOUP = st.lists(st.sampled_from([
+    "<main>", "</main>", '<div data-view-name="people-search-result">', "</div>", "<p>", "</p>", "<br>", "<br/>",
+    '<a href="/in/x">', '<a href="/in/y?z=1">', "</a>", "<span>", "</span>", "<script>", "</script>", "&amp;",
+    "&nbsp;", "mutual connection", "Name • 1st", "\n", "  ", "<button aria-label='Next'>", "</button>",
+    "<button disabled>next</button>", "<!-- c -->", "<", ">", "</p></p>", "<li>", "<ul>",
+]), max_size=60).map("".join)
+
+
+@settings(max_examples=200, deadline=None)
+@given(html=_TAG_SOUP)
+def test_parser_never_fails(html):
+    facts = parse_page(html)
+    assert set(facts) == {"has_main", "cards", "buttons"}
+    for card in facts["cards"] or []:
+        assert [link["link_no"] for link in card["links"]] == list(range(1, len(card["links"]) + 1))
+
+
+def test_every_page_gives_one_parsed_row(spark):
+    # Made-up broken pages: empty, truncated, no main, unbalanced tags.
+    rows = [_row(i, 1, html, search_id=i) for i, html in enumerate(
+        ["", "<main><div data-view-name='people-search-result'><a href='/in/a'>A", "<html>",
+         "</main></div><p>", None], start=1)]
+    parsed = extract_cards(spark.createDataFrame(rows, SAVED_PAGES))
+    assert sorted(r.page_id for r in parsed.collect()) == [1, 2, 3, 4, 5]

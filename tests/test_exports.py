@@ -6,6 +6,8 @@ import os
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from inboxsweep.schemas import CSV_UPLOADS
 from inboxsweep.sources import csv_exports as C
@@ -186,3 +188,13 @@ def test_convert_exports_once(spark, data_root, scratch):
         assert stored == sorted(map(repr, map(tuple, job(spark, data_dir).collect())))
     with pytest.raises(Exception):
         plans_exports.convert_exports(spark, data_dir, os.path.join(scratch, "tables"))
+
+
+@settings(max_examples=150, deadline=None)
+@given(records=st.lists(st.lists(st.text(alphabet=st.sampled_from(list('ab ,"\n\r;\xa0é')), max_size=6),
+                                 min_size=1, max_size=4), min_size=1, max_size=8),
+       crlf=st.booleans())
+def test_tokenize_round_trips_any_records(records, crlf):
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="\r\n" if crlf else "\n").writerows(records)
+    assert C.tokenize(buf.getvalue()) == records

@@ -137,7 +137,8 @@ SELECT owner_id,
 FROM ledger GROUP BY owner_id"""
 
 STATUS_DISTRIBUTION_SQL = f"""WITH {LEDGER_CTE}
-SELECT owner_id, status, status IN {KNOWN_STATUSES_SQL} AS known, count(*) AS url_count FROM ledger GROUP BY owner_id, status"""
+SELECT owner_id, status, status IN {KNOWN_STATUSES_SQL} AS known, count(*) AS url_count
+FROM ledger GROUP BY owner_id, status"""
 
 LOOKUP_STATUS_SQL = f"""WITH {LEDGER_CTE}
 SELECT u.entry_id, u.owner_id, u.url, CASE WHEN l.status IN {KNOWN_STATUSES_SQL} THEN l.status END AS status

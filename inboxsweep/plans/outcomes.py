@@ -105,7 +105,8 @@ OUTCOME_CTE = """
 classified AS (
   SELECT a.*,
     CASE WHEN error IS NOT NULL THEN 'unknown'
-         WHEN NOT coalesce(more_visible, false) AND coalesce(contains(connect_text, 'Connect'), false) THEN 'not_connected'
+         WHEN NOT coalesce(more_visible, false) AND coalesce(contains(connect_text, 'Connect'), false)
+              THEN 'not_connected'
          WHEN NOT coalesce(more_visible, false) THEN 'unknown'
          ELSE 'connected' END AS status,
     CASE WHEN error IS NOT NULL THEN false

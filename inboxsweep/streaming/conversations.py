@@ -35,8 +35,12 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """Newest count per (owner_id, conversation_id, sender): the last compaction plus later updates."""
     done = _compacted_versions(spark, f"{root}/current")
     upto = done[-1] if done else -1
-    base = (spark.read.schema(_COUNTS).parquet(f"{root}/current/upto={upto}").withColumn("batch_id", F.lit(upto).cast("long"))
-            if done else spark.createDataFrame([], T.StructType(_COUNTS.fields + [T.StructField("batch_id", T.LongType())])))
+    with_batch = T.StructType(_COUNTS.fields + [T.StructField("batch_id", T.LongType())])
+    if done:
+        base = (spark.read.schema(_COUNTS).parquet(f"{root}/current/upto={upto}")
+                .withColumn("batch_id", F.lit(upto).cast("long")))
+    else:
+        base = spark.createDataFrame([], with_batch)
     tail = read_log(spark, f"{root}/counts", _COUNTS).filter(F.col("batch_id") > upto)
     newest = Window.partitionBy("owner_id", "conversation_id", "sender").orderBy(F.desc("batch_id"))
     return (base.unionByName(tail).withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1)

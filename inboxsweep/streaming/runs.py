@@ -49,7 +49,8 @@ def _advance_runs(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     seen = batch.groupBy("run_id").agg(F.min(F.when(O.is_fatal(), F.col("seq"))).alias("b_end"),
                                        F.max("seq").alias("b_max"))
     merged = (seen.join(before, "run_id", "left")
-              .select("run_id", F.least("end_seq", "b_end").alias("end_seq"), F.greatest("max_seq", "b_max").alias("max_seq"),
+              .select("run_id", F.least("end_seq", "b_end").alias("end_seq"),
+                      F.greatest("max_seq", "b_max").alias("max_seq"),
                       # a new, lower end behind attempts seen in earlier batches can retract their effects
                       (F.col("b_end").isNotNull() & F.col("max_seq").isNotNull() & (F.col("b_end") < F.col("max_seq"))
                        & (F.col("end_seq").isNull() | (F.col("b_end") < F.col("end_seq")))).alias("retract")))

@@ -206,7 +206,11 @@ def new_profiles_per_page(facts: DataFrame, cutoff: DataFrame) -> DataFrame:
 
 
 def search_summary(pages: DataFrame, cutoff: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per search: pages saved and read, profiles found and why the crawl stopped."""
+    """Per search: pages saved and read, profiles found and why the crawl stopped.
+
+    ``profiles`` holds one row per distinct person of a search (for example
+    :func:`first_sightings` of the kept pages); only its ``search_id`` is used.
+    """
     saved = pages.groupBy("search_id").agg(F.min("owner_id").alias("owner_id"),
                                            F.count(F.lit(1)).alias("pages_saved"))
     found = profiles.groupBy("search_id").agg(F.count(F.lit(1)).alias("profiles"))

@@ -107,7 +107,7 @@ def search_summary(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_B
     facts = _stored_facts(spark, data_dir, base_url)
     pages = _pages(spark, data_dir)
     cutoff = P.crawl_cutoff(facts, pages, max_pages)
-    return P.search_summary(pages, cutoff, P.search_profiles(facts, cutoff))
+    return P.search_summary(pages, cutoff, P.first_sightings(P.kept_profiles(facts, cutoff)))
 
 
 def enqueue_search_profiles(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL,

@@ -32,13 +32,24 @@ RECOMMENDED_CONF = {
 }
 
 
+# Extra settings for tens of terabytes on a large cluster: many shuffle partitions that AQE
+# coalesces, reduce partitions sized to fit executor memory, large scan splits.
+LARGE_DATA_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(app_name: str = "inboxsweep", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings applied."""
+                  conf: dict[str, str] | None = None, large_data: bool = False) -> SparkSession:
+    """Return a session with the recommended settings applied (and ``LARGE_DATA_CONF`` if asked)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    preset = {**RECOMMENDED_CONF, **(LARGE_DATA_CONF if large_data else {})}
+    for key, value in {**preset, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -1,4 +1,4 @@
-"""The cleanup tool's own example cases, run through the Spark jobs.
+"""Small example cases for the ledger and the search extraction, run through the Spark jobs.
 
 URLs, names and messages are made up for these tests.
 """

@@ -22,10 +22,9 @@ from inboxsweep.functions.text import (
     card_location, card_name, card_url, clean_profile_name, normalize_profile_url, utf16_length,
 )
 from inboxsweep.schemas import DEFAULT_BASE_URL, DEFAULT_MAX_PAGES
+from inboxsweep.sources.html_pages import ANCESTOR_DEPTH
 
 MUTUAL_MARKER = "mutual connection"
-# How many ancestors between a link and its card are checked for the marker.
-ANCESTOR_DEPTH = 8
 
 
 def link_excluded(link: Column) -> Column:

@@ -7,9 +7,9 @@ leave Python, as nested columns:
 
 * ``has_main``: the page has a ``<main>`` element (null when html is null);
 * ``cards``: every result card inside the first ``<main>`` in document order,
-  each with its profile links (href, text and the texts of the elements
-  between the link and the card, nearest first) and the texts of its ``<p>``
-  elements;
+  each with its profile links (href, text and the texts of the up to
+  ``ANCESTOR_DEPTH`` nearest elements between the link and the card, nearest
+  first) and the texts of its ``<p>`` elements;
 * ``buttons``: every ``<button>`` of the page with its ``aria-label``, text
   and whether it is disabled.
 
@@ -36,6 +36,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 # The attribute that marks a result card, and the path marker of a profile link.
 CARD_ATTRIBUTE = ("data-view-name", "people-search-result")
 PROFILE_LINK_MARKER = "/in/"
+# How many of a link's nearest ancestors inside its card are reported (the exclusion rule looks at 8).
+ANCESTOR_DEPTH = 8
 
 LINK = T.StructType([
     T.StructField("link_no", T.IntegerType()),
@@ -176,7 +178,7 @@ class _Texts:
 
 
 def parse_page(html: str, card_attribute: tuple[str, str] = CARD_ATTRIBUTE,
-               link_marker: str = PROFILE_LINK_MARKER) -> dict:
+               link_marker: str = PROFILE_LINK_MARKER, ancestor_depth: int = ANCESTOR_DEPTH) -> dict:
     """Facts of one page as plain Python values (see the module docstring)."""
     builder = _TreeBuilder()
     builder.feed(html)
@@ -197,7 +199,7 @@ def parse_page(html: str, card_attribute: tuple[str, str] = CARD_ATTRIBUTE,
         for e in _descendants(card):
             if e.tag == "a" and link_marker in (e.attrs.get("href") or ""):
                 between, p = [], e.parent
-                while p is not None and p is not card:
+                while p is not None and p is not card and len(between) < ancestor_depth:
                     between.append(texts.text(p))
                     p = p.parent
                 links.append({"link_no": len(links) + 1, "href": e.attrs.get("href"), "text": texts.text(e),
@@ -209,7 +211,7 @@ def parse_page(html: str, card_attribute: tuple[str, str] = CARD_ATTRIBUTE,
 
 
 def extract_cards(pages: DataFrame, html_col: str = "html", card_attribute: tuple[str, str] = CARD_ATTRIBUTE,
-                  link_marker: str = PROFILE_LINK_MARKER) -> DataFrame:
+                  link_marker: str = PROFILE_LINK_MARKER, ancestor_depth: int = ANCESTOR_DEPTH) -> DataFrame:
     """Replace ``html_col`` of ``pages`` by the parsed page facts, one row per input row.
 
     Every input row gives exactly one output row, a page with null html or
@@ -224,7 +226,8 @@ def extract_cards(pages: DataFrame, html_col: str = "html", card_attribute: tupl
     def run(batches):
         for batch in batches:
             html_values = batch.column(batch.schema.get_field_index(html_col)).to_pylist()
-            facts = [parse_page(h, card_attribute, link_marker) if h is not None else None for h in html_values]
+            facts = [parse_page(h, card_attribute, link_marker, ancestor_depth) if h is not None else None
+                     for h in html_values]
             columns = [batch.column(batch.schema.get_field_index(n)) for n in keep_names]
             for field, arrow_type in zip(PARSED_FIELDS, parsed_types):
                 columns.append(pa.array([f[field.name] if f else None for f in facts], type=arrow_type))

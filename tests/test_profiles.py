@@ -224,3 +224,10 @@ def test_every_page_gives_one_parsed_row(spark):
          "</main></div><p>", None], start=1)]
     parsed = extract_cards(spark.createDataFrame(rows, SAVED_PAGES))
     assert sorted(r.page_id for r in parsed.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_ancestors_are_reported_up_to_eight():
+    deep = "<span>" * 12 + '<a href="/in/a">A</a>' + "</span>" * 12
+    html = f'<main><div data-view-name="people-search-result">{deep}</div></main>'
+    (link,) = parse_page(html)["cards"][0]["links"]
+    assert len(link["ancestor_texts"]) == 8

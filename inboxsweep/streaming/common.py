@@ -23,7 +23,8 @@ def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
     query.awaitTermination()
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, key: str = "batch_id") -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, key: str = "batch_id",
+                partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``root/<key>=<id>`` unless that batch is already committed.
 
     A replayed micro-batch reads the same input files and so produces the
@@ -32,7 +33,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int, key: str = "batch_id")
     """
     path = f"{root.rstrip('/')}/{key}={batch_id}"
     if not is_committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
 
 
 def batch_ids(spark: SparkSession, root: str, key: str = "batch_id") -> list[int]:

@@ -11,13 +11,14 @@ small per-run tables next to a log of the raw attempts:
 A micro-batch is folded in incrementally unless it brings a fatal attempt
 below the highest ``seq`` already seen for that run: only then can earlier
 decisions change.  The ledger stream then recomputes from the log; the tally
-stream recomputes just the affected runs.  In the common case a micro-batch
+stream recomputes just the affected runs, reading only their buckets of the
+attempt log (partitioned by a hash of ``run_id``).  In the common case a micro-batch
 costs its own size plus the per-run tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,10 @@ from inboxsweep.streaming.common import batch_ids, output_root, read_log, run_av
 
 TALLY_COLUMNS = ["run_id", "owner_id", "dry_run", "kept_attempts", "success_count", "failed_count",
                  "skipped_count", "ended_early"]
+# The attempt log is partitioned by a hash bucket of run_id, so re-reading the
+# attempts of a few runs reads only their buckets.
+RUN_BUCKETS = 64
+_LOGGED_ATTEMPTS = T.StructType(REMOVAL_ATTEMPTS.fields + [T.StructField("run_bucket", T.IntegerType())])
 _RUN_STATE = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("end_seq", T.LongType()),
                            T.StructField("max_seq", T.LongType())])
 # Fold the write log into a full ledger snapshot after this many micro-batches.
@@ -58,6 +63,25 @@ def _advance_runs(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     return merged.drop("retract"), merged.filter("retract").select("run_id")
 
 
+def _run_bucket() -> Column:
+    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int")
+
+
+def _log_attempts(batch: DataFrame, root: str, batch_id: int) -> None:
+    # One writer per bucket, so a micro-batch adds at most RUN_BUCKETS files to the log.
+    bucketed = batch.withColumn("run_bucket", _run_bucket()).repartition("run_bucket")
+    write_batch(bucketed, f"{root}/log", batch_id, partition_by=["run_bucket"])
+
+
+def _logged_attempts(spark: SparkSession, root: str, runs: DataFrame | None = None) -> DataFrame:
+    """Logged attempts, all of them or only those of ``runs`` (reading only their buckets)."""
+    log = read_log(spark, f"{root}/log", _LOGGED_ATTEMPTS)
+    if runs is not None:
+        buckets = [r[0] for r in runs.select(_run_bucket()).distinct().collect()]
+        log = log.filter(F.col("run_bucket").isin(buckets)).join(runs, "run_id", "left_semi")
+    return log.drop("batch_id", "run_bucket")
+
+
 def _kept_in_batch(batch: DataFrame, state: DataFrame) -> DataFrame:
     # Outcomes of the batch's attempts that lie within their run's end as known now.
     ends = state.select("run_id", "end_seq")
@@ -94,10 +118,10 @@ def stream_run_outcomes(spark: SparkSession, data_dir: str, out_root: str | None
         version = batch_id + 2
         if version in snapshot_versions(spark, root):
             return
-        write_batch(batch, f"{root}/log", batch_id)
+        _log_attempts(batch, root, batch_id)
         state, retracted = _advance_runs(spark, root, batch, batch_id)
         if retracted.limit(1).count():
-            attempts = read_log(spark, f"{root}/log", REMOVAL_ATTEMPTS).drop("batch_id")
+            attempts = _logged_attempts(spark, root)
             write_ledger_version(O.apply_run(_base(spark, root), O.kept_outcomes(attempts)), root, version)
             return
         write_batch(O.attempt_writes(_kept_in_batch(batch, state)), f"{root}/writes", batch_id)
@@ -125,11 +149,11 @@ def stream_run_tally(spark: SparkSession, data_dir: str, out_root: str | None =
     root = output_root(spark, "stream-tally", out_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/log", batch_id)
+        _log_attempts(batch, root, batch_id)
         state, retracted = _advance_runs(spark, root, batch, batch_id)
         fresh = _kept_in_batch(batch.join(retracted, "run_id", "left_anti"), state)
         write_batch(_tally_delta(fresh), f"{root}/deltas", batch_id)
-        redo = read_log(spark, f"{root}/log", REMOVAL_ATTEMPTS).drop("batch_id").join(retracted, "run_id", "left_semi")
+        redo = _logged_attempts(spark, root, retracted)
         write_batch(_tally_delta(O.kept_outcomes(redo)), f"{root}/resets", batch_id)
 
     run_available(stream_table(spark, data_dir, "removal_attempts", max_files_per_trigger), sink,

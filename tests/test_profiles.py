@@ -231,3 +231,22 @@ def test_ancestors_are_reported_up_to_eight():
     html = f'<main><div data-view-name="people-search-result">{deep}</div></main>'
     (link,) = parse_page(html)["cards"][0]["links"]
     assert len(link["ancestor_texts"]) == 8
+
+
+def test_profile_csv_round_trip(spark, data_root, scratch):
+    import pandas as pd
+    data_dir = os.path.join(data_root, "sf0.01")
+    out = os.path.join(scratch, "profiles")
+    found = plans.search_profiles(spark, data_dir, out_dir=out)
+    back = []
+    for folder in sorted(os.listdir(out)):
+        if not folder.startswith("search_id="):
+            continue
+        search_id = int(folder.split("=")[1])
+        rows = []
+        for part in sorted(f for f in os.listdir(os.path.join(out, folder)) if f.endswith(".csv")):
+            df = pd.read_csv(os.path.join(out, folder, part), dtype=str, keep_default_na=False)
+            assert list(df.columns) == ["Name", "URL", "Location"]
+            rows += list(df.itertuples(index=False, name=None))
+        back += [(search_id, i + 1, *r) for i, r in enumerate(rows)]
+    assert sorted(back) == sorted(tuple(r) for r in found.collect())

@@ -35,9 +35,11 @@ def latest_writes(writes: DataFrame) -> DataFrame:
 
     ``row_number() == 1`` per key is planned with a window group limit that
     also runs before the shuffle, so a URL written a million times contributes
-    one row per map task.
+    one row per map task.  Writes with the same ``seq`` are replays; the other
+    columns break such ties only so that a re-run task picks the same row.
     """
-    w = Window.partitionBy("owner_id", "url").orderBy(F.desc("seq"))
+    w = Window.partitionBy("owner_id", "url").orderBy(
+        F.desc("seq"), F.asc_nulls_last("status"), F.asc_nulls_last("message"), F.asc_nulls_last("updated_at"))
     return (writes.select(*LEDGER_COLUMNS)
             .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
             .select("owner_id", "url", "status", status_defaults("message").alias("message"),

@@ -178,7 +178,8 @@ def kept_profiles(facts: DataFrame, cutoff: DataFrame) -> DataFrame:
 
 def first_sightings(profiles: DataFrame) -> DataFrame:
     """The first occurrence of each URL in a search, by page then card."""
-    w = Window.partitionBy("search_id", "url").orderBy("page_no", "card_no")
+    order = ["page_no", "card_no"] + (["page_id"] if "page_id" in profiles.columns else [])
+    w = Window.partitionBy("search_id", "url").orderBy(*order)
     return profiles.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

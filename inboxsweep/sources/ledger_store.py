@@ -44,6 +44,7 @@ def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def snapshot_path(root: str, version: int) -> str:
+    """Folder of snapshot ``version`` under ``root`` (``v`` and eight digits, so names sort by version)."""
     return f"{root.rstrip('/')}/v{version:08d}"
 
 

@@ -15,6 +15,7 @@ from inboxsweep.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of stored table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

@@ -12,6 +12,7 @@ from inboxsweep.sources.ledger_store import hadoop_fs, is_committed
 
 
 def output_root(spark: SparkSession, name: str, out_root: str | None) -> str:
+    """``out_root``, or a new folder under the session's checkpoint folder when none is given."""
     return out_root or work_dir(spark, name)
 
 

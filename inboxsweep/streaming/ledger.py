@@ -74,8 +74,8 @@ def stream_enqueue_urls(spark: SparkSession, data_dir: str, out_root: str | None
     ``v1``, the fold of ``status_log``) and these two logs, because ranks
     depend on every list seen so far: a list that arrives late can precede
     others.  The ledger is stored as snapshot ``v<batch id + 2>`` every
-    ``COMPACT_EVERY`` micro-batches and at the end, and the load report of
-    every uploaded list seen is written beside the final snapshot.
+    ``COMPACT_EVERY`` micro-batches and at the end, each time with the load
+    report of every uploaded list seen so far beside it.
     """
     root = output_root(spark, "stream-enqueue", out_root)
     if not snapshot_versions(spark, root):
@@ -88,19 +88,23 @@ def stream_enqueue_urls(spark: SparkSession, data_dir: str, out_root: str | None
         added = L.added_urls(firsts, lists, _base(spark, root), base_seq)
         return L.load_queue(_base(spark, root), added), L.load_report_from(lists, added)
 
+    def store(version: int) -> None:
+        # The ledger as snapshot ``version`` and, beside it, the load report of every list seen so far.
+        ledger, report = loaded()
+        snapshot = write_ledger_version(ledger, root, version)
+        if not is_committed(spark, report_path(snapshot, "load")):
+            report.write.mode("append").parquet(report_path(snapshot, "load"))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(L.upload_firsts(batch), f"{root}/firsts", batch_id, "batch_id_log")
         write_batch(L.upload_batches(batch), f"{root}/lists", batch_id, "batch_id_log")
         if (batch_id + 1) % COMPACT_EVERY == 0:
-            write_ledger_version(loaded()[0], root, batch_id + 2)
+            store(batch_id + 2)
 
     run_available(stream_table(spark, data_dir, "url_uploads", max_files_per_trigger), sink, f"{root}/_checkpoint")
     ids = batch_ids(spark, f"{root}/lists", "batch_id_log")
     if ids:
-        final = write_ledger_version(loaded()[0], root, ids[-1] + 2)
-        report = report_path(final, "load")
-        if not is_committed(spark, report):
-            loaded()[1].write.mode("append").parquet(report)
+        store(ids[-1] + 2)
     return read_ledger(spark, root)
 
 

@@ -124,3 +124,18 @@ def test_many_micro_batches(spark, src, scratch):
     _same(got, outcomes.applied_ledger(spark, src))
     tally = _run_twice(spark, runs.stream_run_tally, src, os.path.join(scratch, "b"), "removal_attempts", parts=24)
     _same(tally, outcomes.run_tally(spark, src))
+
+
+def test_enqueue_stream_writes_load_reports(spark, src, scratch):
+    from inboxsweep.sources.ledger_store import snapshot_versions
+    out = os.path.join(scratch, "out")
+    data = os.path.join(scratch, "data")
+    os.makedirs(data)
+    shutil.copy(os.path.join(src, "status_log.parquet"), data)
+    for path, table in _split(src, data, "url_uploads", 20):
+        pq.write_table(table, path)
+    stream_ledger.stream_enqueue_urls(spark, data, out_root=out, max_files_per_trigger=1)
+    last = snapshot_versions(spark, out)[-1]
+    report = spark.read.parquet(os.path.join(out, "reports", f"v{last:08d}", "load"))
+    _same(report, ledger.load_report(spark, src))
+    assert len([v for v in snapshot_versions(spark, out) if v > 1]) >= 2

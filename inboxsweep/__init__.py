@@ -13,7 +13,11 @@ Layout:
 * ``operators``  DataFrame -> DataFrame building blocks
 * ``sources``    readers and writers (tables, CSV exports, HTML pages, ledger)
 * ``plans``      runnable jobs taking ``(spark, data_dir)``
-* ``streaming``  incremental versions of the ledger and summary jobs
+* ``streaming``  incremental versions of the ledger, run, profile and summary jobs
+* ``schemas``    table schemas and the constants the rules share
+* ``session``    recommended settings and the shared work folder
+
+``python -m inboxsweep JOB --data DIR`` runs any job from the command line.
 """
 
 __version__ = "0.1.0"

@@ -1,4 +1,7 @@
-"""Versioned ledger snapshots: a missing ledger is empty, writes never replace what is read."""
+"""Versioned ledger snapshots: a missing ledger is empty, writes never replace what is read.
+
+The ledger rows built here are made up for these tests.
+"""
 
 import datetime as dt
 import os

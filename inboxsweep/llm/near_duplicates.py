@@ -8,8 +8,8 @@
    which all its registers have a value.
 3. Bands of the signature are bucket keys.  Within a bucket every document is compared with one
    hub, the smallest id, on the full sets.
-4. A document that isn't similar to a hub may still be similar to the hub's other documents.
-   These are found by exact prefix filtering: ordered from rare to frequent, the sets of two
+4. A document that these links don't join to a hub may still be similar to the hub's other
+   documents.  Such pairs are found by exact prefix filtering: ordered from rare to frequent, the sets of two
    similar documents share a shingle among their first few.  Buckets therefore need no cap.
 5. Verified links are joined into components.
 
@@ -155,13 +155,17 @@ def _prefixes(counts, percent: int):
 
 
 def _rest(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be similar though one of them isn't similar to the hub they share.
+    """Pairs that may be similar though links so far don't join one of them to the hub they share.
 
-    ``pairs``: compared (a, hub b, linked).  Lossless: a pair is left out only if its sizes, or the
-    first shingles of its sets, rule the similarity out.
+    ``pairs``: compared (a, hub b, linked).  Lossless: a pair is left out only if links join it
+    already, or if its sizes or the first shingles of its sets rule the similarity out.
     """
     spark = pairs.sparkSession
-    unlike = pairs.where("not linked")
+    groups = stored(components(pairs.where("linked")), "groups")
+    a, b = (groups.select(F.col("id").alias(k), F.col("component").alias(f"{k}_group")) for k in ("a", "b"))
+    pairs = stored(pairs.join(a, "a", "left").join(b, "b", "left").select(
+        "a", "b", (F.coalesce("a_group", "a") == F.coalesce("b_group", "b")).alias("joined")), "joined")
+    unlike = pairs.where("not joined")
     hubs = stored(unlike.select(F.col("b").alias("id")).distinct(), "hubs")
     near = keep_ids(pairs, hubs, "b")
     ids = stored(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "open")
@@ -171,12 +175,14 @@ def _rest(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     counts[table["counter"]] = table["n"]
     marked = stored(unlike.select(F.col("a").alias("marked")).distinct(), "unlike")
     first = own.mapInArrow(_prefixes(spark.sparkContext.broadcast(counts), percent), "id long, n long, place long, item long")
-    first = stored(first.join(marked, F.col("id") == F.col("marked"), "left"), "prefixes")
-    one = first.where("marked is not null").select("item", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("at_a"))
-    two = first.select("item", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("at_b"), "marked")
+    first = first.join(marked, F.col("id") == F.col("marked"), "left").join(groups, "id", "left")
+    first = stored(first.withColumn("component", F.coalesce("component", "id")), "prefixes")
+    one, two = (first.select("item", F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("place").alias(f"at_{k}"),
+                             F.col("component").alias(f"{k}_group"), F.col("marked").alias(f"{k}_marked")) for k in ("a", "b"))
+    one = one.where("a_marked is not null")
     share = F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / F.lit(100 + percent))  # shingles they must share
     found = one.join(two, "item").where(
-        (F.col("a") != F.col("b")) & (F.col("marked").isNull() | (F.col("a") < F.col("b")))
+        (F.col("a_group") != F.col("b_group")) & (F.col("b_marked").isNull() | (F.col("a") < F.col("b")))
         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         & (F.col("at_a") <= F.col("n_a") - share + 1) & (F.col("at_b") <= F.col("n_b") - share + 1))
     return found.select("a", "b").distinct()

@@ -11,7 +11,7 @@ import sys
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxsweep.session import work_dir
@@ -51,6 +51,20 @@ def drop_ids(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
     return rows.join(small_side(ids), rows[id_col] == ids["id"], "left_anti")
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """``(start, end, span)`` of each match: what lies between matches tells where they are."""
+    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    none = F.array().cast("array<struct<start:int,end:int,span:string>>")
+
+    def place(out: Column, x: Column) -> Column:
+        start = out["end"] + F.length(x["gap"])
+        end = start + F.length(x["span"])
+        return F.struct(end.alias("end"), F.concat(out["all"], F.array(F.struct(start.alias("start"), end.alias("end"), x["span"].alias("span")))).alias("all"))
+
+    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, span: F.struct(gap.alias("gap"), span.alias("span")))
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("end"), none.alias("all")), place, lambda out: out["all"])
+
+
 class WordHashes(dict):
     """64-bit hashes of words, each computed once while it is remembered."""
 

@@ -125,7 +125,7 @@ class Tree(HTMLParser):
 
     def parse_marked_section(self, i, report=1):  # an unknown section is skipped to the next ">"
         end = self.rawdata.find(">", i)
-        return end + 1 if end >= 0 else -1
+        return end + 1 if end >= 0 else len(self.rawdata)
 
     def described(self) -> list[tuple[str, ...]]:
         """Tag and names of each element, and those of its parent."""

@@ -134,6 +134,11 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip an unknown ``<![`` section up to the next ``>``, or to the page's end, as browsers do."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
 
 def _descendants(node: _Node):
     """Element descendants of ``node`` in document order (not ``node`` itself)."""

@@ -15,8 +15,9 @@ Range partitioning also splits a very large owner over several files.
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from inboxsweep.schemas import LEDGER
 
@@ -30,15 +31,31 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed snapshot versions under ``root``, oldest first."""
+def write_whole(writer: DataFrameWriter, spark: SparkSession, path: str) -> None:
+    """Write Parquet to a new folder beside ``path`` and rename it, so ``path`` has all files or doesn't exist.
+
+    What a stopped write of an earlier run left at ``path`` is set aside under
+    a name that readers skip; nothing is deleted.
+    """
+    parent, token = path.rstrip("/").rsplit("/", 1)[0], uuid.uuid4().hex
+    fresh = f"{parent}/_writing-{token}"
+    writer.parquet(fresh)
+    fs, target = hadoop_fs(spark, path)
+    if fs.exists(target) and not fs.rename(target, hadoop_fs(spark, f"{parent}/_stopped-{token}")[1]):
+        raise OSError(f"cannot set aside the unfinished {path}")
+    if not fs.rename(hadoop_fs(spark, fresh)[1], target):
+        raise OSError(f"cannot move {fresh} to {path}")
+
+
+def snapshot_versions(spark: SparkSession, root: str, unfinished: bool = False) -> list[int]:
+    """Committed snapshot versions under ``root``, oldest first; with ``unfinished`` also those of stopped writes."""
     fs, p = hadoop_fs(spark, root)
     if not fs.exists(p):
         return []
     found = []
     for status in fs.listStatus(p):
         m = _VERSION.match(status.getPath().getName())
-        if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if m and status.isDirectory() and (unfinished or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -64,11 +81,12 @@ def _clustered(ledger: DataFrame) -> DataFrame:
 def write_snapshot(ledger: DataFrame, root: str) -> str:
     """Write ``ledger`` as the next snapshot version under ``root`` and return its path.
 
-    The version folder must not exist yet (``errorifexists``), so a concurrent
-    writer fails instead of mixing files.
+    The version is above every folder there, that of a stopped write included,
+    and must not exist yet (``errorifexists``), so a concurrent writer fails
+    instead of mixing files.
     """
     spark = ledger.sparkSession
-    versions = snapshot_versions(spark, root)
+    versions = snapshot_versions(spark, root, unfinished=True)
     path = snapshot_path(root, (versions[-1] + 1) if versions else 1)
     _clustered(ledger).write.mode("errorifexists").parquet(path)
     return path
@@ -84,13 +102,12 @@ def write_ledger_version(ledger: DataFrame, root: str, version: int) -> str:
     """Write ``ledger`` as snapshot ``version`` unless that version is already committed.
 
     Used by streams: a replayed micro-batch computes the same snapshot from
-    the same input, so a committed version is kept as it is.  An unfinished
-    earlier attempt leaves no data files (only Spark's temporary folder), so
-    the write appends into the folder and commits it.
+    the same input, so a committed version is kept as it is, and what a
+    stopped write left of it is replaced.
     """
     path = snapshot_path(root, version)
     if not is_committed(ledger.sparkSession, path):
-        _clustered(ledger).write.mode("append").parquet(path)
+        write_whole(_clustered(ledger).write, ledger.sparkSession, path)
     return path
 
 

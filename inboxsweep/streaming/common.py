@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from inboxsweep.session import work_dir
-from inboxsweep.sources.ledger_store import hadoop_fs, is_committed
+from inboxsweep.sources.ledger_store import hadoop_fs, is_committed, write_whole
 
 
 def output_root(spark: SparkSession, name: str, out_root: str | None) -> str:
@@ -34,10 +34,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, key: str = "batch_id",
     """
     path = f"{root.rstrip('/')}/{key}={batch_id}"
     if not is_committed(df.sparkSession, path):
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        write_whole(writer, df.sparkSession, path)
 
 
 def batch_ids(spark: SparkSession, root: str, key: str = "batch_id") -> list[int]:
@@ -60,6 +58,8 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """
     key = "batch_id_log" if "batch_id" in schema.fieldNames() else "batch_id"
     full = T.StructType(schema.fields + [T.StructField(key, T.LongType())])
-    if not batch_ids(spark, root, key):
+    ids = batch_ids(spark, root, key)
+    if not ids:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
+    # Only committed batches: a stopped write's folder may hold some of its files.
+    return spark.read.schema(full).option("basePath", root).parquet(*(f"{root.rstrip('/')}/{key}={k}" for k in ids))

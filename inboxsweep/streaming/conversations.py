@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inboxsweep.operators.inbox import summary_from_counts
-from inboxsweep.sources.ledger_store import hadoop_fs, is_committed
+from inboxsweep.sources.ledger_store import hadoop_fs, is_committed, write_whole
 from inboxsweep.sources.tables import read_table, stream_table
 from inboxsweep.streaming.common import output_root, read_log, run_available, write_batch
 
@@ -71,7 +71,7 @@ def stream_conversation_summary(spark: SparkSession, data_dir: str, out_root: st
         if (batch_id + 1) % COMPACT_EVERY == 0:
             path = f"{root}/current/upto={batch_id}"
             if not is_committed(spark, path):
-                current_counts(spark, root).write.mode("append").parquet(path)
+                write_whole(current_counts(spark, root).write, spark, path)
 
     run_available(counts, sink, f"{root}/_checkpoint", output_mode="update")
     return summary_from_counts(current_counts(spark, root), read_table(spark, data_dir, "accounts"))

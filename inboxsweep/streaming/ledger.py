@@ -8,9 +8,7 @@ from pyspark.sql import types as T
 
 from inboxsweep.operators import ledger as L
 from inboxsweep.schemas import LEDGER
-from inboxsweep.sources.ledger_store import (
-    is_committed, read_ledger, report_path, snapshot_path, snapshot_versions, write_ledger_version, write_snapshot,
-)
+from inboxsweep.sources.ledger_store import read_ledger, report_path, snapshot_versions, write_ledger_version, write_snapshot
 from inboxsweep.sources.tables import read_table, stream_table
 from inboxsweep.streaming.common import batch_ids, output_root, read_log, run_available, write_batch
 
@@ -70,43 +68,35 @@ def stream_enqueue_urls(spark: SparkSession, data_dir: str, out_root: str | None
     Each micro-batch logs two reductions of itself under its batch id:
     ``firsts`` (per owner and URL, the earliest uploaded list holding it) and
     ``lists`` (per uploaded list, its time, rows and rejected rows).  The
-    loaded ledger follows from the stored ledger before loading (snapshot
-    ``v1``, the fold of ``status_log``) and these two logs, because ranks
-    depend on every list seen so far: a list that arrives late can precede
-    others.  The ledger is stored as snapshot ``v<batch id + 2>`` every
-    ``COMPACT_EVERY`` micro-batches and at the end, each time with the load
-    report of every uploaded list seen so far beside it.
+    loaded ledger follows from the ledger before loading and these two logs,
+    because ranks depend on every list seen so far: a list that arrives late
+    can precede others.  Each call folds ``status_log`` as it is then into
+    that ledger and takes its highest seq, so later status writes count too.
+    The result is stored as a new snapshot every ``COMPACT_EVERY``
+    micro-batches and at the end, each time with the load report of every
+    uploaded list seen so far beside it.
     """
     root = output_root(spark, "stream-enqueue", out_root)
-    if not snapshot_versions(spark, root):
-        write_snapshot(L.latest_writes(read_table(spark, data_dir, "status_log")), root)
-    base_seq = read_table(spark, data_dir, "status_log").agg(F.max("seq")).scalar()
+    write_snapshot(L.latest_writes(read_table(spark, data_dir, "status_log")), f"{root}/before")
+    before = read_ledger(spark, f"{root}/before")
 
     def loaded() -> tuple[DataFrame, DataFrame]:
         firsts = read_log(spark, f"{root}/firsts", _FIRSTS).drop("batch_id_log")
         lists = read_log(spark, f"{root}/lists", _BATCHES).drop("batch_id_log")
-        added = L.added_urls(firsts, lists, _base(spark, root), base_seq)
-        return L.load_queue(_base(spark, root), added), L.load_report_from(lists, added)
+        added = L.added_urls(firsts, lists, before, before.agg(F.max("seq")).scalar())
+        return L.load_queue(before, added), L.load_report_from(lists, added)
 
-    def store(version: int) -> None:
-        # The ledger as snapshot ``version`` and, beside it, the load report of every list seen so far.
+    def store() -> None:
+        # The ledger as a new snapshot and, beside it, the load report of every list seen so far.
         ledger, report = loaded()
-        snapshot = write_ledger_version(ledger, root, version)
-        if not is_committed(spark, report_path(snapshot, "load")):
-            report.write.mode("append").parquet(report_path(snapshot, "load"))
+        report.write.parquet(report_path(write_snapshot(ledger, root), "load"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(L.upload_firsts(batch), f"{root}/firsts", batch_id, "batch_id_log")
         write_batch(L.upload_batches(batch), f"{root}/lists", batch_id, "batch_id_log")
         if (batch_id + 1) % COMPACT_EVERY == 0:
-            store(batch_id + 2)
+            store()
 
     run_available(stream_table(spark, data_dir, "url_uploads", max_files_per_trigger), sink, f"{root}/_checkpoint")
-    ids = batch_ids(spark, f"{root}/lists", "batch_id_log")
-    if ids:
-        store(ids[-1] + 2)
+    store()
     return read_ledger(spark, root)
-
-
-def _base(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(LEDGER).parquet(snapshot_path(root, 1))

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inboxsweep.operators.profiles import page_facts
 from inboxsweep.schemas import DEFAULT_BASE_URL
 from inboxsweep.sources.html_pages import extract_cards
 from inboxsweep.sources.tables import stream_table
-from inboxsweep.streaming.common import batch_ids, output_root, run_available, write_batch
+from inboxsweep.streaming.common import output_root, read_log, run_available, write_batch
 
-COLUMNS = ["search_id", "url", "page_no", "card_no", "name", "location"]
+_EMITTED = T.StructType([
+    T.StructField("search_id", T.LongType()), T.StructField("url", T.StringType()),
+    T.StructField("first", T.StructType([
+        T.StructField("page_no", T.IntegerType()), T.StructField("card_no", T.IntegerType()),
+        T.StructField("name", T.StringType()), T.StructField("location", T.StringType())])),
+])
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -20,23 +26,25 @@ def stream_first_seen(spark: SparkSession, data_dir: str, out_root: str | None =
 
     Pages are parsed as they arrive; a streaming aggregate keeps, per
     (search_id, url), the lowest (page_no, card_no) with its name and
-    location in the state store and emits a key only when it is new or
-    improved (update mode).  Keys are never forgotten (no watermark).  Emitted
+    location in the state store.  Update mode returns every key that a batch
+    touches, so the sighting carries its batch's time and only those of the
+    current batch are emitted: keys that are new or were seen earlier.  Keys are never forgotten (no watermark).  Emitted
     rows are logged by batch id; the result takes the lowest row per key.
     """
     root = output_root(spark, "stream-first-seen", out_root)
     pages = stream_table(spark, data_dir, "saved_pages", max_files_per_trigger).drop("keywords", "fetched_at")
     profiles = (page_facts(extract_cards(pages), base_url)
-                .select("search_id", "page_no", F.inline_outer("profiles")).filter(F.col("url").isNotNull()))
+                .select("search_id", "page_no", F.inline_outer("profiles")).filter(F.col("url").isNotNull())
+                .withColumn("seen_at", F.current_timestamp()))
     best = (profiles.groupBy("search_id", "url")
-            .agg(F.min(F.struct("page_no", "card_no", "name", "location")).alias("first")))
+            .agg(F.min(F.struct("page_no", "card_no", "name", "location", "seen_at")).alias("first"))
+            .filter(F.col("first.seen_at") == F.current_timestamp())
+            .select("search_id", "url", F.col("first").dropFields("seen_at").alias("first")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/emitted", batch_id)
 
     run_available(best, sink, f"{root}/_checkpoint", output_mode="update")
-    if not batch_ids(spark, f"{root}/emitted"):
-        return spark.createDataFrame([], "search_id bigint, url string, page_no int, card_no int, "
-                                         "name string, location string")
-    return (spark.read.parquet(f"{root}/emitted").groupBy("search_id", "url").agg(F.min("first").alias("first"))
+    emitted = read_log(spark, f"{root}/emitted", _EMITTED)
+    return (emitted.groupBy("search_id", "url").agg(F.min("first").alias("first"))
             .select("search_id", "url", "first.page_no", "first.card_no", "first.name", "first.location"))

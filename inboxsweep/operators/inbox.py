@@ -176,11 +176,6 @@ def top_per_owner(df: DataFrame, order: list, k: int, rank_col: str = "rank") ->
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def preview(df: DataFrame, order: list, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order`` (planned as a top-k, not a full sort)."""
-    return df.orderBy(*order).limit(n)
-
-
 def top_senders(per_sender: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most active senders per owner; ties by sender name in binary order."""
     return (top_per_owner(per_sender, [F.desc("message_count"), F.asc("sender")], k)
@@ -218,6 +213,7 @@ def shared_candidates(summary: DataFrame, contacts: DataFrame, min_messages: int
     pairs = (_qualifying(summary, min_messages)
              .join(_named_contacts(contacts).distinct(), ["owner_id", "from_name"])
              .select("url", "owner_id", "conversation_id", "from_count"))
-    return (pairs.groupBy("url")
+    threads = pairs.groupBy("url", "owner_id", "conversation_id").agg(F.sum("from_count").alias("from_count"))
+    return (threads.groupBy("url")
             .agg(F.count_distinct("owner_id").alias("owners"), F.count(F.lit(1)).alias("threads"),
                  F.sum("from_count").alias("messages")))

@@ -1,7 +1,7 @@
 """Approximate and summary statistics over the inbox.
 
 Each statistic is built per map task and merged in a partial/final
-aggregate (a HyperLogLog sketch, a histogram of thread lengths, per-sender
+aggregate (a theta sketch, a histogram of thread lengths, per-sender
 counts), so a very active owner or sender never needs all of its rows in one
 task.
 """
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from inboxsweep.operators.inbox import unique_messages
 
 
-def approx_distinct_senders(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null senders per owner (relative sd ``rsd``)."""
-    return (messages.groupBy("owner_id")
-            .agg(F.approx_count_distinct("sender", rsd).cast("double").alias("approx_senders")))
+def approx_distinct_senders(messages: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Distinct non-null senders per owner: exact up to 2 ** ``lg_entries``, beyond that a theta sketch's estimate."""
+    sketch = F.theta_sketch_agg("sender", lg_entries)
+    return messages.groupBy("owner_id").agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_senders"))
 
 
 def approx_thread_length_quantiles(per_thread: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),

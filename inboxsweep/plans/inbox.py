@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inboxsweep.operators import inbox, profiling, sketches
 from inboxsweep.schemas import CONTACTS, DEFAULT_MIN_MESSAGES, INBOX_MESSAGES
+from inboxsweep.session import work_dir
 from inboxsweep.sources.sinks import write_candidates
 from inboxsweep.sources.tables import read_table
 
@@ -32,12 +33,14 @@ def removal_candidates(spark: SparkSession, data_dir: str, min_messages: int = D
                        out_dir: str | None = None) -> DataFrame:
     """Contacts with ``min_messages``+ messages in one thread the owner never wrote in.
 
-    With ``out_dir`` the list is also written as CSV per owner (header
-    ``from name,from count,URL``, most messages first).
+    The list is also written as CSV per owner (header ``from name,from count,URL``,
+    most messages first) to ``out_dir``, by default a new work folder.
     """
     found = inbox.removal_candidates(_summary(spark, data_dir), read_table(spark, data_dir, "contacts"), min_messages)
-    if out_dir:
-        write_candidates(found, out_dir)
+    path = work_dir(spark, "candidates")
+    found.write.parquet(path)  # computed once for the CSV files and the answer
+    found = spark.read.schema(found.schema).parquet(path)
+    write_candidates(found, out_dir or work_dir(spark, "candidate-lists"))
     return found
 
 
@@ -161,7 +164,7 @@ pairs AS (SELECT DISTINCT s.owner_id, s.conversation_id, s.from_name, s.from_cou
             ON c.owner_id = s.owner_id AND c.first_name || ' ' || c.last_name = s.from_name
           WHERE {_QUALIFYING} AND c.url IS NOT NULL)
 SELECT url, count(DISTINCT owner_id) AS owners, count(*) AS threads, CAST(sum(from_count) AS BIGINT) AS messages
-FROM pairs GROUP BY url"""
+FROM (SELECT url, owner_id, conversation_id, sum(from_count) AS from_count FROM pairs GROUP BY ALL) GROUP BY url"""
 
 SPLIT_BY_OWNER_SQL = """
 SELECT DISTINCT m.msg_id, m.owner_id, m.conversation_id, m.sender,

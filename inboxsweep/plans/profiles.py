@@ -80,17 +80,17 @@ def search_profiles(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_
                     dry_run: bool = False) -> DataFrame:
     """Distinct people found by each search, in discovery order.
 
-    ``max_pages`` defaults to 100, or 2 on a dry run.  With ``out_dir`` the
-    list is also written as CSV per search (header ``Name,URL,Location``); a
-    dry run writes nothing.
+    ``max_pages`` defaults to 100, or 2 on a dry run.  The list is
+    also written as CSV per search (header ``Name,URL,Location``) to
+    ``out_dir``, by default a new work folder; a dry run writes nothing.
     """
     if max_pages is None:
         max_pages = DRY_RUN_MAX_PAGES if dry_run else DEFAULT_MAX_PAGES
     facts = _stored_facts(spark, data_dir, base_url)
     cutoff = P.crawl_cutoff(facts, _pages(spark, data_dir), max_pages)
     found = P.search_profiles(facts, cutoff)
-    if out_dir and not dry_run:
-        write_profiles(found, out_dir)
+    if not dry_run:
+        write_profiles(found, out_dir or work_dir(spark, "profile-lists"))
     return found
 
 

@@ -1,64 +1,104 @@
-"""Small example cases for the ledger and the search extraction, run through the Spark jobs.
+"""Small cases through the ledger, the page extraction and the export jobs.
 
-URLs, names and messages are made up for these tests.
+All people, profiles, messages and pages here are made up for these tests.
 """
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from inboxsweep.operators import inbox as I
 from inboxsweep.operators import ledger as L
 from inboxsweep.operators import profiles as P
-from inboxsweep.schemas import SAVED_PAGES, STATUS_LOG, URL_UPLOADS
+from inboxsweep.operators.sketches import approx_distinct_senders
+from inboxsweep.plans import exports
+from inboxsweep.schemas import ACCOUNTS, CSV_UPLOADS, LEDGER, SAVED_PAGES, STATUS_LOG
 from inboxsweep.sources.html_pages import extract_cards
-from inboxsweep.sources.ledger_store import read_ledger, write_snapshot
+from inboxsweep.sources.ledger_store import read_ledger, snapshot_path, write_ledger_version, write_snapshot
+from inboxsweep.streaming.common import read_log, write_batch
 
-T0 = dt.datetime(2024, 1, 1)
+T0 = dt.datetime(2025, 5, 17, 8, 30)
 BASE = "https://www.example.com"
+HEADER = "CONVERSATION ID,CONVERSATION TITLE,FROM,SENDER PROFILE URL,TO,DATE,SUBJECT,CONTENT,FOLDER\n"
 
 
-def _writes(spark, rows):
-    return spark.createDataFrame([(i + 1, 1, url, status, msg, T0) for i, (url, status, msg) in enumerate(rows)],
-                                 STATUS_LOG)
+def _ledger(spark, *rows):
+    return L.latest_writes(spark.createDataFrame([(seq, 3, url, status, None, T0) for seq, url, status in rows], STATUS_LOG))
 
 
-def test_status_round_trip(spark, scratch):
+@pytest.mark.parametrize("broken", ["<![x[ a", "<![ x", "<![>", "<![", "<![slot[top]> b"])
+def test_a_malformed_section_loses_nothing_else(spark, broken):
+    card = '<div data-view-name="people-search-result"><a href="/in/pia-holm">Pia Holm</a><p>a</p><p>b</p><p>Aarhus</p></div>'
+    pages = [(1, 4, 1, "k", 1, None, False, f"<main>{card}{broken}</main>"), (2, 4, 1, "k", 2, None, False, f"<main>{card}</main>")]
+    facts = P.page_facts(extract_cards(spark.createDataFrame(pages, SAVED_PAGES)), BASE)
+    found = {r.page_id: [p.url for p in r.profiles] for r in facts.collect()}
+    assert found == {1: [f"{BASE}/in/pia-holm"], 2: [f"{BASE}/in/pia-holm"]}
+
+
+def test_a_stopped_write_blocks_and_doubles_nothing(spark, scratch):
     root = os.path.join(scratch, "ledger")
-    write_snapshot(L.latest_writes(_writes(spark, [("test-profile", "pending", "Test message")])), root)
-    (row,) = read_ledger(spark, root).collect()
-    assert (row.url, row.status, row.message, row.updated_at) == ("test-profile", "pending", "Test message", T0)
-
-
-def test_work_queue(spark):
-    log = _writes(spark, [("pending1", "pending", None), ("pending2", "pending", None), ("success1", "success", None),
-                          ("failed1", "failed", None)])
-    assert sorted(r.url for r in L.pending_urls(L.latest_writes(log)).collect()) == ["failed1", "pending1", "pending2"]
-
-
-def test_full_scan_and_overwrite(spark):
-    log = _writes(spark, [("test1", "success", None), ("test2", "failed", None), ("test3", "pending", None),
-                          ("test1", "failed", "Success message")])
-    rows = {r.url: (r.status, r.message) for r in L.latest_writes(log).collect()}
-    assert rows == {"test1": ("failed", "Success message"), "test2": ("failed", ""), "test3": ("pending", "")}
-
-
-def test_missing_url_has_no_status(spark):
-    ledger = L.latest_writes(_writes(spark, [("known", "pending", None)]))
-    uploads = spark.createDataFrame([(1, 1, 1, 1, "nonexistent", T0)], URL_UPLOADS)
-    assert [r.status for r in L.lookup_status(uploads, ledger).collect()] == [None]
-
-
-def test_three_canned_profiles(spark):
-    cards = [("/in/john-doe", "John Doe<br>Software Engineer", "New York, NY"),
-             (BASE + "/in/jane-smith", "Jane Smith", "London, UK"),
-             ("/in/alice-brown", "Alice Brown • 1st", "Paris, France")]
-    html = "<main>" + "".join(
-        f'<div data-view-name="people-search-result"><a href="{h}">{t}</a><p>x</p><p>y</p><p>{loc}</p></div>'
-        for h, t, loc in cards) + '<button aria-label="Next">Next</button></main>'
-    pages = spark.createDataFrame([(1, 1, 1, "k", 1, None, False, html)], SAVED_PAGES)
-    facts = P.page_facts(extract_cards(pages), BASE)
-    got = [(r.name, r.url, r.location) for r in P.page_profiles(facts).orderBy("card_no").collect()]
-    assert got == [("John Doe", BASE + "/in/john-doe", "New York, NY"), ("Jane Smith", BASE + "/in/jane-smith", "London, UK"),
-                   ("Alice Brown", BASE + "/in/alice-brown", "Paris, France")]
-    assert facts.select(F.col("has_next")).first()[0] is True
+    ledger = _ledger(spark, (1, "/in/mara-q", "pending"), (5, "/in/mara-q", "success"), (4, "/in/ovid-7", "failed"))
+    for version in (1, 4):
+        ledger.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(snapshot_path(root, version))
+    assert read_ledger(spark, root).count() == 0
+    assert write_snapshot(ledger, root) == snapshot_path(root, 5)
+    write_ledger_version(ledger, root, 4)
+    assert spark.read.schema(LEDGER).parquet(snapshot_path(root, 4)).count() == 2
+
+
+def test_a_stopped_batch_is_written_anew(spark, scratch):
+    rows = spark.range(6)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/log/batch_id=0")
+    assert read_log(spark, f"{scratch}/log", rows.schema).count() == 0
+    for _ in range(2):
+        write_batch(rows, f"{scratch}/log", 0)
+        assert sorted(map(tuple, read_log(spark, f"{scratch}/log", rows.schema).collect())) == [(k, 0) for k in range(6)]
+
+
+def _export(scratch, spark, uploads):
+    spark.createDataFrame(uploads, CSV_UPLOADS).write.parquet(f"{scratch}/csv_uploads.parquet")
+    spark.createDataFrame([(9, "Tove Lind", "u", "da", None)], ACCOUNTS).write.parquet(f"{scratch}/accounts.parquet")
+
+
+def test_overlapping_exports_count_a_message_once(spark, scratch):
+    row = "t7,,Ovid Tarn,,Tove Lind,2025-05-0{} 09:00:00 UTC,,hello,INBOX\n"
+    one, two = HEADER + row.format(1) + row.format(2), HEADER + row.format(1) + row.format(2) + row.format(2)
+    people = "a\nb\n\nFirst Name,Last Name,URL,Email Address,Company,Position,Connected On\nOvid,Tarn,https://x.example/in/ovid,,,,\n"
+    _export(scratch, spark, [(1, 9, "messages", "m", T0, one), (2, 9, "messages", "m", T0, one),
+                             (3, 9, "connections", "c", T0, people), (4, 9, "connections", "c", T0, people)])
+    assert exports.removal_candidates_from_exports(spark, scratch).count() == 0
+    (found,) = exports.removal_candidates_from_exports(spark, scratch, min_messages=2).collect()
+    assert found.from_count == 2
+    more = os.path.join(scratch, "more")  # a message repeated within one file is another message
+    _export(more, spark, [(1, 9, "messages", "m", T0, one), (2, 9, "messages", "m", T0, two), (3, 9, "connections", "c", T0, people)])
+    assert [r.from_count for r in exports.removal_candidates_from_exports(spark, more).collect()] == [3]
+
+
+def test_a_rejected_list_takes_a_rank(spark, scratch):
+    _export(scratch, spark, [(1, 9, "url_list", "a", T0, "url\n/in/x\n"), (2, 9, "url_list", "b", T0 + dt.timedelta(1), "URL\n/in/pia-holm\n")])
+    spark.createDataFrame([(40, 9, "/in/old", "success", None, T0)], STATUS_LOG).write.parquet(f"{scratch}/status_log.parquet")
+    rows = {r.url: r.seq for r in exports.enqueue_uploaded_url_lists(spark, scratch).collect()}
+    assert rows == {"/in/old": 40, "/in/pia-holm": 42}
+
+
+def test_two_names_of_one_profile_share_a_thread(spark):
+    summary = spark.createDataFrame([(9, "t", "Ovid Tarn", 3, 0), (9, "t", "O. Tarn", 4, 0)],
+                                    "owner_id long, conversation_id string, from_name string, from_count long, user_count long")
+    contacts = spark.createDataFrame([(9, "Ovid", "Tarn", "/in/ovid"), (9, "O.", "Tarn", "/in/ovid")], "owner_id long, first_name string, last_name string, url string")
+    assert [tuple(r) for r in I.shared_candidates(summary, contacts).select("url", "owners", "threads", "messages").collect()] == [("/in/ovid", 1, 1, 7)]
+
+
+def test_distinct_senders_of_many_owners(spark):
+    rows = spark.range(3000).select(F.col("id").alias("owner_id"), F.explode(F.sequence(F.lit(1), 10 + F.col("id") % 90)).alias("k"))
+    rows = rows.select("owner_id", F.concat_ws("-", "owner_id", "k").alias("sender"))
+    assert approx_distinct_senders(rows).where("approx_senders != 10 + owner_id % 90").count() == 0
+    many = spark.range(40_000).select(F.lit(1).alias("owner_id"), F.col("id").cast("string").alias("sender"))
+    assert abs(approx_distinct_senders(many).first().approx_senders / 40_000 - 1) < 0.05
+
+
+def test_preview_shows_first_records(spark, scratch):
+    _export(scratch, spark, [(1, 9, "url_list", "a", T0, "url,url\n\n/in/x,NA\n/in/y\n"), (2, 9, "url_list", "b", T0, "URL\n")])
+    got = sorted(tuple(r) for r in exports.preview(spark, scratch, n=1).collect())
+    assert got == [(1, 1, 1, "url", "/in/x"), (1, 1, 2, "url", None)]

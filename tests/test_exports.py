@@ -116,18 +116,7 @@ def test_candidates_from_paired_exports(spark, scratch):
     spark.createDataFrame(uploads, CSV_UPLOADS).write.parquet(os.path.join(data, "csv_uploads.parquet"))
     spark.createDataFrame([(5, "Me", "u", "en", None)], ACCOUNTS).write.parquet(os.path.join(data, "accounts.parquet"))
     got = sorted(tuple(r) for r in plans_exports.removal_candidates_from_exports(spark, data).collect())
-
-    df = pd.read_csv(io.StringIO(messages))
-    user = df[df.FROM == "Me"].groupby("CONVERSATION ID").size().reset_index(name="user count")
-    other = df[df.FROM != "Me"].groupby(["CONVERSATION ID", "FROM"]).size().reset_index(name="from count")
-    summary = pd.DataFrame({"CONVERSATION ID": df["CONVERSATION ID"].unique()}).merge(
-        user, on="CONVERSATION ID", how="left").merge(other, on="CONVERSATION ID", how="left").fillna(0)
-    contacts_df = pd.read_csv(io.StringIO(contacts), skiprows=3)
-    contacts_df["full name"] = contacts_df["First Name"] + " " + contacts_df["Last Name"]
-    cands = summary[summary["user count"] == 0].merge(contacts_df, left_on="FROM", right_on="full name")
-    cands = cands[cands.URL.notna() & (cands["from count"] >= 3)]
-    want = sorted((5, r.FROM, int(r["from count"]), r.URL) for _, r in cands.iterrows())
-    assert got == want == [(5, "Ann Lee", 3, "https://x.example/in/ann")]
+    assert got == [(5, "Ann Lee", 3, "https://x.example/in/ann")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

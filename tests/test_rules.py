@@ -24,17 +24,17 @@ def _col(spark, values, fn):
 
 
 def test_profile_url_rules(spark):
-    values = ["/in/john-doe", "/in/jane-smith?param=value", "/not-a-profile", None, "", "in/x",
+    values = ["/in/ovid-7", "/in/mara-q?from=list&n=2", "/company/in", None, "", "in/x",
               "www.example.com/in/x", "http://other.example/in/x/#top", "/x?next=/in/y", "//host/in/x"]
     assert _col(spark, values, normalize_profile_url) == [
-        BASE + "/in/john-doe", BASE + "/in/jane-smith", None, None, None, None, None,
+        BASE + "/in/ovid-7", BASE + "/in/mara-q", None, None, None, None, None,
         "http://other.example/in/x/#top", BASE + "/x", BASE + "//host/in/x"]
 
 
 def test_name_rules(spark):
-    values = ["John Doe", "John Doe • 1st", "John Doe\nEngineer", "\nAnn", None, "",
+    values = ["Mara Quill", "Ovid Tarn • 3rd+", "Pia Holm\nBaker", "\nAnn", None, "",
               " Ann Lee • 2nd", "Bo　"]
-    assert _col(spark, values, clean_profile_name) == ["John Doe", "John Doe", "John Doe", "", "", "", "Ann Lee", "Bo"]
+    assert _col(spark, values, clean_profile_name) == ["Mara Quill", "Ovid Tarn", "Pia Holm", "", "", "", "Ann Lee", "Bo"]
     df = spark.createDataFrame([("Ann", "Lee"), ("Bo", None), (None, "Wu"), ("Cy ", " Fox")], "f string, l string")
     assert [r[0] for r in df.select(full_name("f", "l")).collect()] == ["Ann Lee", None, None, "Cy   Fox"]
 

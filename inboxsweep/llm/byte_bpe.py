@@ -17,6 +17,7 @@ import os
 import re
 import sys
 from itertools import chain
+from types import ModuleType
 
 import pyarrow as pa
 import regex
@@ -37,10 +38,10 @@ RUNS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 LOOKAHEAD = 3
 
 #: Pieces, and pairs of tokens, that a Python worker remembers before it starts afresh: about 100 MB.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 
 #: Token ids that are handed on together.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 
 
 def read_ranks(text: bytes) -> dict[bytes, int]:
@@ -72,7 +73,8 @@ class BytePairs:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
-        self._merged: dict[bytes, tuple[int, ...]] = {}
+        #: Tokens that merging their own bytes gives; only these can be part of a longer encoding.
+        self.whole = {token: rank for token, rank in ranks.items() if len(self.merged(token)) == 1}
         self._seams: dict[tuple[int, int], bool] = {}
         self._pieces: dict[str, tuple[int, ...]] = {}
         self._runs = _Runs(self)
@@ -88,28 +90,25 @@ class BytePairs:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return tuple(self.ranks[p] for p in parts)
 
-    def whole(self, token: bytes) -> bool:
-        """Whether merging the bytes of ``token`` gives the token itself."""
-        if token not in self._merged:
-            self._merged[token] = self.merged(token)
-        return len(self._merged[token]) == 1
-
     def seam(self, left: int, right: int) -> bool:
-        """Whether ``right`` can follow ``left`` in an encoding."""
-        known = self._seams.get((left, right))
-        if known is None:
-            if len(self._seams) >= REMEMBERED:
-                self._seams.clear()
-            known = self._seams[left, right] = self.merged(self.tokens[left] + self.tokens[right]) == (left, right)
+        """Find out, and remember, whether ``right`` can follow ``left`` in an encoding."""
+        if len(self._seams) >= REMEMBERED:
+            self._seams.clear()
+        known = self._seams[left, right] = self.merged(self.tokens[left] + self.tokens[right]) == (left, right)
         return known
 
     def extend(self, data: bytes, last: list[int]) -> list[int]:
         """Complete ``last``, the last token of each prefix of ``data``, from where it ends."""
+        whole, known = self.whole.get, self._seams.get
         for end in range(len(last) + 1, len(data) + 1):
             for start in range(max(0, end - self.longest), end):
-                token = data[start:end]
-                rank = self.ranks.get(token)
-                if rank is not None and self.whole(token) and (not start or self.seam(last[start - 1], rank)):
+                rank = whole(data[start:end])
+                if rank is None:
+                    continue
+                follows = not start or known((last[start - 1], rank))
+                if follows is None:
+                    follows = self.seam(last[start - 1], rank)
+                if follows:
                     last.append(rank)
                     break
             else:
@@ -187,15 +186,17 @@ class Encoded:
         self._starts, self._ids = starts, ids
 
 
-_loaded: dict[str, BytePairs] = {}
-
-
 def _pairs(name: str) -> BytePairs:
-    """The vocabulary that Spark has sent to this worker, read once."""
-    if name not in _loaded:
-        with open(SparkFiles.get(name), "rb") as f:
-            _loaded[name] = BytePairs(read_ranks(f.read()))
-    return _loaded[name]
+    """The vocabulary that Spark has sent to this worker, read once.
+
+    Each task gets a new copy of this module, so what is to outlast the task is kept in one of its own.
+    """
+    kept = sys.modules.setdefault("_vocabularies_of_this_worker", ModuleType("_vocabularies_of_this_worker")).__dict__
+    path = SparkFiles.get(name)
+    if path not in kept:
+        with open(path, "rb") as f:
+            kept[path] = BytePairs(read_ranks(f.read()))
+    return kept[path]
 
 
 def _send(spark: SparkSession, ranks_path: str) -> str:

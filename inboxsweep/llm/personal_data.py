@@ -23,7 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxsweep.llm.common import matches, stored
+from inboxsweep.llm.common import drop_ids, keep_ids, matches, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -182,7 +182,7 @@ def classify(found: DataFrame) -> DataFrame:
     return marked.withColumn("likely", 1 / (1 + F.exp(-score))).drop(*names)
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.9) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.99) -> DataFrame:
     """``(id, kind, start, end, base)`` of all personal data: base spans, and others of probability ``least`` that touch none."""
     found = stored(spans(docs, id_col, text_col), "spans")
     judged = classify(found).where(F.col("base") | (F.col("likely") >= least))
@@ -201,7 +201,8 @@ def _listed(found: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each piece of personal data replaced by its kind in brackets, such as ``[EMAIL]``.
 
-    Of spans that overlap, the first is named and all are removed.  Other texts stay as they are.
+    Of spans that overlap, the first is named and all are removed.  Other texts stay as they are, and
+    so do those of rows without an id.  Each id may have one text only.
     """
     found = _listed(personal_data(docs, id_col, text_col)).select(F.col("id").alias("redacted_id"), F.array_sort(
         F.transform("all", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("redacted_spans"))
@@ -214,8 +215,11 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
     new = F.aggregate("redacted_spans", start, cut, lambda out: F.concat(F.array_join(out["parts"], ""), F.substring(text, out["end"] + 1, F.length(text))))
-    joined = docs.join(found, docs[id_col] == found["redacted_id"], "left")
-    return joined.select(*(F.when(F.col("redacted_id").isNotNull(), new).otherwise(text).alias(c) if c == text_col else docs[c] for c in docs.columns))
+    found = stored(found, "redactions")
+    ids = stored(found.select(F.col("redacted_id").alias("id")).where("id is not null"), "redacted")
+    some = keep_ids(docs, ids, id_col)  # the other texts needn't move
+    changed = some.join(found, some[id_col] == found["redacted_id"]).select(*(new.alias(c) if c == text_col else some[c] for c in docs.columns))
+    return drop_ids(docs, ids, id_col).unionByName(changed)
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:

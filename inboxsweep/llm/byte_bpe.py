@@ -40,6 +40,9 @@ LOOKAHEAD = 3
 #: Pieces, and pairs of tokens, that a Python worker remembers before it starts afresh: about 100 MB.
 REMEMBERED = 250_000
 
+#: Bytes up to which a piece's prefixes are looked at only as its end needs them.
+SHORT = 200
+
 #: Token ids that are handed on together.
 BLOCK = 1_000_000
 
@@ -81,13 +84,17 @@ class BytePairs:
 
     def merged(self, data: bytes) -> tuple[int, ...]:
         """Ids of a short byte string, by merging its lowest-ranked pair again and again."""
+        rank, never = self.ranks.get, 1 << 40
         parts = [data[k : k + 1] for k in range(len(data))]
-        while len(parts) > 1:
-            joined = [self.ranks.get(a + b, len(self.tokens) + 1) for a, b in zip(parts, parts[1:], strict=False)]
-            at = min(range(len(joined)), key=joined.__getitem__)
-            if joined[at] > len(self.tokens):
-                break
+        costs = [rank(data[k : k + 2], never) for k in range(len(data) - 1)]
+        while costs and (least := min(costs)) < never:
+            at = costs.index(least)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del costs[at]
+            if at:
+                costs[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(costs):
+                costs[at] = rank(parts[at] + parts[at + 1], never)
         return tuple(self.ranks[p] for p in parts)
 
     def seam(self, left: int, right: int) -> bool:
@@ -115,6 +122,24 @@ class BytePairs:
                 raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
         return last
 
+    def last(self, data: bytes, end: int, found: dict[int, int]) -> int:
+        """The last token of the first ``end`` bytes; ``found`` keeps those of the shorter prefixes that this takes."""
+        whole, known = self.whole.get, self._seams.get
+        for start in range(max(0, end - self.longest), end):
+            rank = whole(data[start:end])
+            if rank is None:
+                continue
+            if start:
+                before = found.get(start)
+                if before is None:
+                    before = self.last(data, start, found)
+                follows = known((before, rank))
+                if not follows and (follows is not None or not self.seam(before, rank)):
+                    continue
+            found[end] = rank
+            return rank
+        raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
+
     def read_back(self, last: list[int]) -> tuple[int, ...]:
         """The ids that the last tokens of all prefixes stand for."""
         ids, end = [], len(last)
@@ -129,7 +154,18 @@ class BytePairs:
         if ids is None:
             data = text.encode()
             whole = self.ranks.get(data)
-            ids = (whole,) if whole is not None else self.read_back(self.extend(data, []))
+            if whole is not None:
+                ids = (whole,)
+            elif len(data) > SHORT:
+                ids = self.read_back(self.extend(data, []))
+            else:
+                found: dict[int, int] = {}
+                self.last(data, len(data), found)
+                back, end = [], len(data)
+                while end:
+                    back.append(found[end])
+                    end -= len(self.tokens[found[end]])
+                ids = tuple(reversed(back))
             if len(data) <= 64:
                 if len(self._pieces) >= REMEMBERED:
                     self._pieces.clear()

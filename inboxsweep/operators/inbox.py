@@ -134,6 +134,39 @@ def removal_candidates(summary: DataFrame, contacts: DataFrame,
             .select("owner_id", "from_name", "from_count", "url"))
 
 
+def candidate_review(messages: DataFrame, summary: DataFrame, contacts: DataFrame,
+                     min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:
+    """Per candidate profile, the unanswered messages behind it and whether that profile really sent them.
+
+    ``own_messages`` counts those sent from the profile itself: 0 warns of a
+    namesake.  ``answered_threads`` counts threads in which the profile wrote
+    and the owner did too.  Message texts are read last, for the latest
+    message of each candidate only.
+    """
+    msgs = messages.select("msg_id", "owner_id", "conversation_id", "sender", "sender_profile_url", "sent_at").distinct()
+    leads = (_qualifying(summary, min_messages).join(_named_contacts(contacts).distinct(), ["owner_id", "from_name"])
+             .select("owner_id", "conversation_id", F.col("from_name").alias("sender"), "url"))
+    sheet = (msgs.join(leads, ["owner_id", "conversation_id", "sender"])
+             .groupBy("owner_id", "url", "conversation_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("sender_profile_url") == F.col("url")).alias("own"),
+                  F.max(F.struct("sent_at", "msg_id", "sender")).alias("last"))
+             .groupBy("owner_id", "url")
+             .agg(F.count(F.lit(1)).alias("threads"), F.sum("n").alias("messages"), F.sum("own").alias("own_messages"),
+                  F.max("last").alias("last"))
+             .select("*", F.col("last.msg_id").alias("msg_id")))
+    replied = summary.filter((F.col("user_count") > 0) & F.col("conversation_id").isNotNull())
+    answered = (msgs.select("owner_id", F.col("sender_profile_url").alias("url"), "conversation_id")
+                .join(leads.select("owner_id", "url").distinct(), ["owner_id", "url"], "left_semi").distinct()
+                .join(replied.select("owner_id", "conversation_id"), ["owner_id", "conversation_id"], "left_semi")
+                .groupBy("owner_id", "url").agg(F.count(F.lit(1)).alias("answered")))
+    texts = (messages.select("msg_id", "content").join(sheet.select("msg_id"), "msg_id", "left_semi")
+             .dropDuplicates(["msg_id"]))
+    return (sheet.join(answered, ["owner_id", "url"], "left").join(texts, "msg_id", "left")
+            .select("owner_id", "url", F.col("last.sender").alias("from_name"), "threads", "messages", "own_messages",
+                    F.coalesce("answered", F.lit(0)).cast("long").alias("answered_threads"),
+                    F.col("last.sent_at").alias("last_sent_at"), F.col("content").alias("last_message")))
+
+
 def unmatched_senders(summary: DataFrame, contacts: DataFrame,
                       min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:
     """Qualifying unreplied senders that match no contact with a URL (what the candidate join drops)."""

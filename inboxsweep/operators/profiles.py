@@ -205,6 +205,37 @@ def new_profiles_per_page(facts: DataFrame, cutoff: DataFrame) -> DataFrame:
             .select("search_id", "page_no", "new_count", F.col("running_total").cast("long")))
 
 
+def search_changes(found: DataFrame, cutoff: DataFrame) -> DataFrame:
+    """Who entered, left or stayed between a crawl of a search and the latest earlier one that found people.
+
+    ``found`` and ``cutoff`` are :func:`search_profiles` and :func:`crawl_cutoff`
+    with ``(search_id, crawl_no)`` as their ``search_id``.  A person missing from
+    a crawl that stopped before the last page is ``not_read`` rather than ``left``.
+    Each sighting counts for its own crawl and for the next one, so one
+    grouping compares them without joining the sightings with themselves.
+    """
+    people = found.select("search_id.*", "url", F.struct("ordinal", "name", "location").alias("seen"))
+    crawls = Window.partitionBy("search_id").orderBy("crawl_no")
+    neighbours = people.select("search_id", "crawl_no").distinct().select(
+        "search_id", "crawl_no", F.lag("crawl_no").over(crawls).alias("previous"), F.lead("crawl_no").over(crawls).alias("following"))
+    nobody = F.lit(None).cast(people.schema["seen"].dataType)
+    sides = F.array(
+        F.struct(F.col("crawl_no").alias("crawl"), F.col("previous").alias("earlier"), F.col("seen").alias("new"), nobody.alias("old")),
+        F.struct(F.col("following").alias("crawl"), F.col("crawl_no").alias("earlier"), nobody.alias("new"), F.col("seen").alias("old")))
+    pairs = (people.join(neighbours, ["search_id", "crawl_no"])
+             .select("search_id", "url", F.explode(sides).alias("s")).select("search_id", "url", "s.*")
+             .filter(F.col("crawl").isNotNull() & F.col("earlier").isNotNull())
+             .groupBy("search_id", F.col("crawl").alias("crawl_no"), F.col("earlier").alias("previous_crawl_no"), "url")
+             .agg(F.max("new").alias("new"), F.max("old").alias("old")))
+    stops = cutoff.select("search_id.*", "stop_reason")
+    change = (F.when(F.col("old").isNull(), "entered").when(F.col("new").isNotNull(), "stayed")
+              .when(F.col("stop_reason") == "no_next", "left").otherwise("not_read"))
+    latest = F.coalesce("new", "old")
+    return pairs.join(stops, ["search_id", "crawl_no"]).select(
+        "search_id", "crawl_no", "previous_crawl_no", "url", latest["name"].alias("name"), latest["location"].alias("location"),
+        F.col("old.ordinal").alias("old_ordinal"), F.col("new.ordinal").alias("new_ordinal"), change.alias("change"))
+
+
 def search_summary(pages: DataFrame, cutoff: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per search: pages saved and read, profiles found and why the crawl stopped.
 

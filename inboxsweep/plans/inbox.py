@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inboxsweep.operators import inbox, profiling, sketches
 from inboxsweep.schemas import CONTACTS, DEFAULT_MIN_MESSAGES, INBOX_MESSAGES
 from inboxsweep.session import work_dir
-from inboxsweep.sources.sinks import write_candidates
+from inboxsweep.sources.sinks import write_candidates, write_review
 from inboxsweep.sources.tables import read_table
 
 
@@ -37,13 +37,30 @@ def removal_candidates(spark: SparkSession, data_dir: str, min_messages: int = D
     most messages first) to ``out_dir``, by default a new work folder.
     """
     found = inbox.removal_candidates(_summary(spark, data_dir), read_table(spark, data_dir, "contacts"), min_messages)
-    path = work_dir(spark, "candidates")
-    found.write.parquet(path)  # computed once for the CSV files and the answer
-    found = spark.read.schema(found.schema).parquet(path)
+    found = _stored(found, "candidates")  # computed once for the CSV files and the answer
     write_candidates(found, out_dir or work_dir(spark, "candidate-lists"))
     return found
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def candidate_review(spark: SparkSession, data_dir: str, min_messages: int = DEFAULT_MIN_MESSAGES,
+                     out_dir: str | None = None) -> DataFrame:
+    """The sheet a member reviews before removing anyone: per candidate profile, the unanswered messages behind it.
+
+    Also written as CSV per owner to ``out_dir``, by default a new work folder.
+    """
+    summary = _stored(_summary(spark, data_dir), "summary")
+    sheet = inbox.candidate_review(_messages(spark, data_dir), summary, read_table(spark, data_dir, "contacts"), min_messages)
+    sheet = _stored(sheet, "review")
+    write_review(sheet, out_dir or work_dir(spark, "review-sheets"))
+    return sheet
+
+
 def unmatched_senders(spark: SparkSession, data_dir: str, min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:
     """Qualifying unreplied senders who match no contact with a URL."""
     return inbox.unmatched_senders(_summary(spark, data_dir), read_table(spark, data_dir, "contacts"), min_messages)
@@ -225,3 +242,21 @@ def _column_profile_sql() -> str:
 
 
 COLUMN_PROFILE_SQL = _column_profile_sql()
+
+CANDIDATE_REVIEW_SQL = f"""WITH summary AS ({CONVERSATION_SUMMARY_SQL}),
+named AS (SELECT DISTINCT owner_id, first_name || ' ' || last_name AS from_name, url FROM contacts WHERE url IS NOT NULL),
+msgs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY msg_id) AS copy FROM inbox_messages) WHERE copy = 1),
+behind AS (SELECT m.*, n.url, row_number() OVER (PARTITION BY m.owner_id, n.url ORDER BY m.sent_at DESC, m.msg_id DESC) AS age
+           FROM summary s JOIN named n ON n.owner_id = s.owner_id AND n.from_name = s.from_name
+           JOIN msgs m ON m.owner_id = s.owner_id AND m.conversation_id = s.conversation_id AND m.sender = s.from_name
+           WHERE s.user_count = 0 AND s.from_count >= 3),
+answered AS (SELECT m.owner_id, m.sender_profile_url AS url, count(DISTINCT m.conversation_id) AS n
+             FROM msgs m JOIN (SELECT DISTINCT owner_id, conversation_id FROM summary WHERE user_count > 0) s
+               ON s.owner_id = m.owner_id AND s.conversation_id = m.conversation_id
+             GROUP BY m.owner_id, m.sender_profile_url)
+SELECT b.owner_id, b.url, max(b.sender) FILTER (WHERE age = 1) AS from_name,
+       count(DISTINCT b.conversation_id) AS threads, count(*) AS messages,
+       count(*) FILTER (WHERE b.sender_profile_url = b.url) AS own_messages,
+       coalesce(max(a.n), 0) AS answered_threads, max(b.sent_at) AS last_sent_at,
+       max(b.content) FILTER (WHERE age = 1) AS last_message
+FROM behind b LEFT JOIN answered a ON a.owner_id = b.owner_id AND a.url = b.url GROUP BY b.owner_id, b.url"""

@@ -110,6 +110,20 @@ def search_summary(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_B
     return P.search_summary(pages, cutoff, P.first_sightings(P.kept_profiles(facts, cutoff)))
 
 
+def search_changes(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL,
+                   max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Who entered, left or moved within a search from one crawl of it to the next (``recrawled_pages``)."""
+    checkpoint_root(spark)
+    pages = read_table(spark, data_dir, "recrawled_pages").drop("owner_id", "fetched_at")
+    parsed = extract_cards(spread_for_python(pages)).withColumn("search_id", F.struct("search_id", "crawl_no"))
+    facts = P.page_facts(parsed, base_url).drop("cards", "buttons", "crawl_no").checkpoint(eager=True)
+    # A page saved twice in a crawl counts once.
+    once = facts.groupBy("search_id", "page_no").agg(F.min("page_id").alias("page_id")).select("page_id")
+    facts = facts.join(once, "page_id", "left_semi")
+    cutoff = P.crawl_cutoff(facts, facts, max_pages)
+    return P.search_changes(P.search_profiles(facts, cutoff), cutoff)
+
+
 def enqueue_search_profiles(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL,
                             max_pages: int = DEFAULT_MAX_PAGES, ledger_root: str | None = None,
                             as_of: str | None = None) -> DataFrame:

@@ -133,6 +133,18 @@ CSV_UPLOADS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Saved pages of searches that were crawled several times.
+RECRAWLED_PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("search_id", T.LongType()),
+    T.StructField("crawl_no", T.IntegerType()),
+    T.StructField("owner_id", T.LongType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("fetched_at", _ts),
+    T.StructField("timed_out", T.BooleanType()),
+    T.StructField("html", T.StringType()),
+])
+
 TABLES = {
     "accounts": ACCOUNTS,
     "inbox_messages": INBOX_MESSAGES,
@@ -142,4 +154,6 @@ TABLES = {
     "removal_attempts": REMOVAL_ATTEMPTS,
     "saved_pages": SAVED_PAGES,
     "csv_uploads": CSV_UPLOADS,
+    "member_exports": CSV_UPLOADS,
+    "recrawled_pages": RECRAWLED_PAGES,
 }

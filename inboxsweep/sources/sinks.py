@@ -26,6 +26,12 @@ def write_candidates(candidates: DataFrame, path: str) -> None:
      .write.mode("errorifexists").options(**_CSV).partitionBy("owner_id").csv(path))
 
 
+def write_review(review: DataFrame, path: str) -> None:
+    """The review sheet per owner (``owner_id=<id>/`` folders) with its column names as header, most messages first."""
+    (review.orderBy("owner_id", F.desc("messages"), "url")
+     .write.mode("errorifexists").options(**_CSV).partitionBy("owner_id").csv(path))
+
+
 def write_profiles(profiles: DataFrame, path: str) -> None:
     """Profiles per search (``search_id=<id>/`` folders) with header ``Name,URL,Location`` in ordinal order."""
     (profiles.orderBy("search_id", "ordinal")

@@ -54,8 +54,12 @@ def split_by_owner(messages: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def thread_sender_counts(messages: DataFrame) -> DataFrame:
-    """Distinct messages per (owner_id, conversation_id, sender), null keys kept as groups."""
-    msgs = unique_messages(messages.select("msg_id", "owner_id", "conversation_id", "sender"))
+    """Distinct messages per (owner_id, conversation_id, sender), null keys kept as groups.
+
+    Messages without a thread count for no sender, so each owner has one row for all of them.
+    """
+    msgs = (unique_messages(messages.select("msg_id", "owner_id", "conversation_id", "sender"))
+            .withColumn("sender", F.when(F.col("conversation_id").isNotNull(), F.col("sender"))))
     return msgs.groupBy("owner_id", "conversation_id", "sender").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -16,7 +16,7 @@ from inboxsweep.schemas import DEFAULT_MIN_MESSAGES
 from inboxsweep.session import work_dir
 from inboxsweep.sources.ledger_store import report_path, write_snapshot
 from inboxsweep.sources.sinks import write_candidates
-from inboxsweep.sources.tables import read_table
+from inboxsweep.sources.tables import read_table, stored
 
 
 def _candidates(spark: SparkSession, data_dir: str, min_messages: int) -> DataFrame:
@@ -36,10 +36,10 @@ def enqueue_candidates(spark: SparkSession, data_dir: str, min_messages: int = D
     (owner_id, url) with its known status and whether it was added.
     """
     root = ledger_root or work_dir(spark, "ledger")
-    candidates = _candidates(spark, data_dir, min_messages)
+    candidates = stored(_candidates(spark, data_dir, min_messages), "candidates")
     log = read_table(spark, data_dir, "status_log")
     ledger = L.latest_writes(log)
-    report = L.enqueue_urls(candidates, ledger)
+    report = stored(L.enqueue_urls(candidates, ledger), "report")
     stamp = F.lit(as_of).cast("timestamp_ntz") if as_of else F.localtimestamp()
     next_seq = F.coalesce(log.agg(F.max("seq")).scalar(), F.lit(0)) + 1
     snapshot = write_snapshot(L.latest_writes(ledger.unionByName(L.pending_rows(report, next_seq, stamp))), root)
@@ -49,10 +49,12 @@ def enqueue_candidates(spark: SparkSession, data_dir: str, min_messages: int = D
 
 def cleanup_funnel(spark: SparkSession, data_dir: str, min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:
     """Per owner: candidate URLs, how many the ledger already tracked, how many the runs removed."""
-    pairs = _candidates(spark, data_dir, min_messages).select("owner_id", "url").distinct()
-    log = read_table(spark, data_dir, "status_log")
-    before = L.latest_writes(log).select("owner_id", "url", decode_status("status").alias("known"))
-    after = (O.apply_run(log, O.kept_outcomes(read_table(spark, data_dir, "removal_attempts")))
+    pairs = stored(_candidates(spark, data_dir, min_messages).select("owner_id", "url").distinct(), "candidates")
+    # Only the candidates' own writes are folded, not the whole ledger.
+    ledger = L.latest_writes(read_table(spark, data_dir, "status_log").join(pairs, ["owner_id", "url"], "left_semi"))
+    writes = O.attempt_writes(O.kept_outcomes(read_table(spark, data_dir, "removal_attempts")))
+    before = ledger.select("owner_id", "url", decode_status("status").alias("known"))
+    after = (L.latest_writes(ledger.unionByName(writes.join(pairs, ["owner_id", "url"], "left_semi")))
              .select("owner_id", "url", F.col("status").alias("final_status")))
     per_owner = (pairs.join(before, ["owner_id", "url"], "left").join(after, ["owner_id", "url"], "left")
                  .groupBy("owner_id")

@@ -8,7 +8,7 @@ from inboxsweep.operators import inbox, profiling, sketches
 from inboxsweep.schemas import CONTACTS, DEFAULT_MIN_MESSAGES, INBOX_MESSAGES
 from inboxsweep.session import work_dir
 from inboxsweep.sources.sinks import write_candidates, write_review
-from inboxsweep.sources.tables import read_table
+from inboxsweep.sources.tables import read_table, stored
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,26 +37,20 @@ def removal_candidates(spark: SparkSession, data_dir: str, min_messages: int = D
     most messages first) to ``out_dir``, by default a new work folder.
     """
     found = inbox.removal_candidates(_summary(spark, data_dir), read_table(spark, data_dir, "contacts"), min_messages)
-    found = _stored(found, "candidates")  # computed once for the CSV files and the answer
+    found = stored(found, "candidates")  # computed once for the CSV files and the answer
     write_candidates(found, out_dir or work_dir(spark, "candidate-lists"))
     return found
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def candidate_review(spark: SparkSession, data_dir: str, min_messages: int = DEFAULT_MIN_MESSAGES,
                      out_dir: str | None = None) -> DataFrame:
     """The sheet a member reviews before removing anyone: per candidate profile, the unanswered messages behind it.
 
     Also written as CSV per owner to ``out_dir``, by default a new work folder.
     """
-    summary = _stored(_summary(spark, data_dir), "summary")
+    summary = stored(_summary(spark, data_dir), "summary")
     sheet = inbox.candidate_review(_messages(spark, data_dir), summary, read_table(spark, data_dir, "contacts"), min_messages)
-    sheet = _stored(sheet, "review")
+    sheet = stored(sheet, "review")
     write_review(sheet, out_dir or work_dir(spark, "review-sheets"))
     return sheet
 

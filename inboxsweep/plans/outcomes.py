@@ -70,7 +70,10 @@ def owner_removal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What folding every recorded run changed in the ledger, per owner and URL."""
-    return L.ledger_changes(L.latest_writes(read_table(spark, data_dir, "status_log")), applied_ledger(spark, data_dir))
+    writes = O.attempt_writes(_kept(spark, data_dir))
+    touched = writes.select("owner_id", "url").distinct()  # no other row can change
+    before = L.latest_writes(read_table(spark, data_dir, "status_log").join(touched, ["owner_id", "url"], "left_semi"))
+    return L.ledger_changes(before, L.latest_writes(before.unionByName(writes)))
 
 
 def queue_after_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from inboxsweep.schemas import TABLES
+from inboxsweep.session import work_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,6 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new work folder and read back, so that several uses compute it once."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one stored table as a file stream.
 

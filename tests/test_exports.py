@@ -74,8 +74,9 @@ def test_export_files_read_whole(spark, scratch):
         C.read_export_files(spark, os.path.join(scratch, "Connections.csv"), "connections")))
     assert [(r.first_name, r.company, r.email_address) for r in contacts.collect()] == [("Ann", "Acme,\nInc", None)]
     lists = C.tokenize_uploads(C.read_export_files(spark, os.path.join(scratch, "urls.csv"), "url_list"))
-    with pytest.raises(ValueError, match="Found columns"):
+    with pytest.raises(ValueError, match="1 files lack it") as error:
         C.require_url_column(lists)
+    assert [list(r.columns_found) for r in spark.read.parquet(str(error.value).rsplit(" ", 1)[1]).collect()] == [["url"]]
 
 
 def test_candidate_csv_round_trip(spark, data_root, scratch):
@@ -100,7 +101,7 @@ def test_candidate_csv_round_trip(spark, data_root, scratch):
 
 
 def test_candidates_from_paired_exports(spark, scratch):
-    # A made-up owner with both exports; the notebook computation in pandas is the expectation.
+    # A made-up owner with both exports.
     from inboxsweep.plans import exports as plans_exports
     from inboxsweep.schemas import ACCOUNTS, CSV_UPLOADS
     messages = ("CONVERSATION ID,CONVERSATION TITLE,FROM,SENDER PROFILE URL,TO,DATE,SUBJECT,CONTENT,FOLDER\n"

@@ -37,12 +37,15 @@ RUNS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: How far beyond its end a match of the pattern looks.
 LOOKAHEAD = 3
 
-#: Pieces, and pairs of tokens, that a Python worker remembers before it starts afresh: about 100 MB.
+#: Runs of text, prefixes, and pairs of tokens, that a Python worker remembers before it starts afresh: about 100 MB.
 REMEMBERED = 250_000
 
-#: Bytes up to which a piece's prefixes are looked at only as its end needs them.
+#: Bytes up to which a piece's prefixes are looked at only as its end needs them, and shared with other pieces.
 SHORT = 200
 
+#: Bytes of an ending by which the tokens that may come last are narrowed.
+ENDING = 4
+
 #: Token ids that are handed on together.
 BLOCK = 1_000_000
 
@@ -76,19 +79,33 @@ class BytePairs:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
-        #: Tokens that merging their own bytes gives; only these can be part of a longer encoding.
-        self.whole = {token: rank for token, rank in ranks.items() if len(self.merged(token)) == 1}
+        #: Tokens that merging their own bytes gives: only these can be part of a longer encoding.
+        self.whole: dict[bytes, int] = {}
+        #: The two tokens whose merge makes each of them.
+        self._halves: dict[int, tuple[int, int]] = {}
+        for token, rank in ranks.items():
+            parts = self.merged(token, 2)
+            if len(parts) <= 2:
+                self.whole[token] = rank
+            if len(parts) == 2:
+                self._halves[rank] = parts
+        #: The length of the longest of them that ends in given bytes.
+        self._reach: dict[bytes, int] = {}
+        for token in sorted(self.whole, key=len):
+            self._reach[token[-ENDING:]] = len(token)
+        #: Whether merges come in the order of their ranks: each token ranks after its halves.
+        self._in_order = all(max(halves) < rank for rank, halves in self._halves.items())
         self._seams: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, tuple[int, ...]] = {}
+        self._last: dict[bytes, int] = {}
         self._runs = _Runs(self)
 
-    def merged(self, data: bytes) -> tuple[int, ...]:
-        """Ids of a short byte string, by merging its lowest-ranked pair again and again."""
+    def merged(self, data: bytes, least: int = 1) -> tuple[int, ...]:
+        """Ids of a short byte string, by merging its lowest-ranked pair while one can merge and over ``least`` parts are left."""
         rank, never = self.ranks.get, 1 << 40
         parts = [data[k : k + 1] for k in range(len(data))]
         costs = [rank(data[k : k + 2], never) for k in range(len(data) - 1)]
-        while costs and (least := min(costs)) < never:
-            at = costs.index(least)
+        while len(costs) >= least and (lowest := min(costs)) < never:
+            at = costs.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
             del costs[at]
             if at:
@@ -97,11 +114,30 @@ class BytePairs:
                 costs[at] = rank(parts[at] + parts[at + 1], never)
         return tuple(self.ranks[p] for p in parts)
 
+    def follows(self, left: int, right: int) -> bool:
+        """Whether ``right`` can follow ``left`` in an encoding.
+
+        Goes back through the merges that made the two, the latest first.  Whatever then meets at the
+        seam must not have merged before the merge just undone; of equal merges the left one comes first.
+        """
+        if not self._in_order:
+            return self.merged(self.tokens[left] + self.tokens[right]) == (left, right)
+        rank, token, halves, until = self.ranks.get, self.tokens, self._halves.get, 1 << 40
+        while rank(token[left] + token[right], until) >= until:
+            before, after = halves(left), halves(right)
+            if before and (left > right or not after):
+                until, left = left, before[1]
+            elif after:
+                until, right = right + 1, after[0]
+            else:
+                return True
+        return False
+
     def seam(self, left: int, right: int) -> bool:
-        """Find out, and remember, whether ``right`` can follow ``left`` in an encoding."""
+        """Find out, and remember, whether ``right`` can follow ``left``."""
         if len(self._seams) >= REMEMBERED:
             self._seams.clear()
-        known = self._seams[left, right] = self.merged(self.tokens[left] + self.tokens[right]) == (left, right)
+        known = self._seams[left, right] = self.follows(left, right)
         return known
 
     def extend(self, data: bytes, last: list[int]) -> list[int]:
@@ -122,55 +158,45 @@ class BytePairs:
                 raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
         return last
 
-    def last(self, data: bytes, end: int, found: dict[int, int]) -> int:
-        """The last token of the first ``end`` bytes; ``found`` keeps those of the shorter prefixes that this takes."""
-        whole, known = self.whole.get, self._seams.get
-        for start in range(max(0, end - self.longest), end):
-            rank = whole(data[start:end])
+    def last(self, data: bytes) -> int:
+        """The last token of ``data``, remembered with those of the shorter prefixes that this takes."""
+        whole, known, found = self.whole.get, self._seams.get, self._last
+        for start in range(max(0, len(data) - self._reach.get(data[-ENDING:], ENDING)), len(data)):
+            rank = whole(data[start:])
             if rank is None:
                 continue
             if start:
-                before = found.get(start)
+                before = found.get(data[:start])
                 if before is None:
-                    before = self.last(data, start, found)
+                    before = self.last(data[:start])
                 follows = known((before, rank))
                 if not follows and (follows is not None or not self.seam(before, rank)):
                     continue
-            found[end] = rank
+            found[data] = rank
             return rank
-        raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
-
-    def read_back(self, last: list[int]) -> tuple[int, ...]:
-        """The ids that the last tokens of all prefixes stand for."""
-        ids, end = [], len(last)
-        while end:
-            ids.append(last[end - 1])
-            end -= len(self.tokens[last[end - 1]])
-        return tuple(reversed(ids))
+        raise ValueError(f"the vocabulary has no token for byte {data[-1]}")
 
     def piece(self, text: str) -> tuple[int, ...]:
-        """Ids of one match of the split pattern."""
-        ids = self._pieces.get(text)
-        if ids is None:
-            data = text.encode()
-            whole = self.ranks.get(data)
-            if whole is not None:
-                ids = (whole,)
-            elif len(data) > SHORT:
-                ids = self.read_back(self.extend(data, []))
-            else:
-                found: dict[int, int] = {}
-                self.last(data, len(data), found)
-                back, end = [], len(data)
-                while end:
-                    back.append(found[end])
-                    end -= len(self.tokens[found[end]])
-                ids = tuple(reversed(back))
-            if len(data) <= 64:
-                if len(self._pieces) >= REMEMBERED:
-                    self._pieces.clear()
-                self._pieces[text] = ids
-        return ids
+        """Ids of one match of the split pattern: the last tokens of its prefixes, read from the end."""
+        data = text.encode()
+        rank = self.ranks.get(data)
+        if rank is not None:
+            return (rank,)
+        ids, end = [], len(data)
+        if end > SHORT:
+            last = self.extend(data, [])
+            while end:
+                ids.append(last[end - 1])
+                end -= len(self.tokens[ids[-1]])
+        else:
+            if len(self._last) >= REMEMBERED:
+                self._last.clear()
+            if data not in self._last:
+                self.last(data)
+            while data:
+                ids.append(self._last[data])
+                data = data[: -len(self.tokens[ids[-1]])]
+        return tuple(reversed(ids))
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text."""

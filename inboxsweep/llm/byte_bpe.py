@@ -37,8 +37,8 @@ RUNS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: How far beyond its end a match of the pattern looks.
 LOOKAHEAD = 3
 
-#: Runs of text, prefixes, and pairs of tokens, that a Python worker remembers before it starts afresh: about 100 MB.
-REMEMBERED = 250_000
+#: Runs of text, prefixes, and pairs of tokens, that a Python worker remembers before it starts afresh: about 250 MB.
+REMEMBERED = 500_000
 
 #: Bytes up to which a piece's prefixes are looked at only as its end needs them, and shared with other pieces.
 SHORT = 200

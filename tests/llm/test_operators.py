@@ -75,6 +75,22 @@ def test_token_ids_equal_the_reference_encoder_and_follow_edits():
         assert kept.ids == plain.encode_ordinary(text[:a] + "x 'r" + text[b:] + "e!")
 
 
+def test_token_ids_of_small_vocabularies():
+    rng = random.Random(8)
+    for _ in range(40):
+        tokens = [bytes([k]) for k in range(256)]
+        while len(tokens) < 290:  # each new token joins two earlier ones, so ranks follow the merges
+            new = rng.choice([b"a", b"b", b"c", *tokens[256:]]) + rng.choice([b"a", b"b", b"c", *tokens[256:]])
+            if new not in tokens and len(new) < 12:
+                tokens.append(new)
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        plain = tiktoken.Encoding("small", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        pairs = byte_bpe.BytePairs(ranks)
+        for _ in range(100):
+            text = "".join(rng.choice("aabc") for _ in range(rng.choice([5, 20, 60, 250])))
+            assert pairs.encode(text) == plain.encode_ordinary(text)
+
+
 def test_contained_items(spark):
     rng = random.Random(1)
     items = [_prose(rng, n) for n in (5, 12, 30, 57)] + ["too short", None]

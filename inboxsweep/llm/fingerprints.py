@@ -32,41 +32,54 @@ SAMPLES = 64
 #: Hexadecimal digits of a sample: two different samples agree once in 65,536.
 DIGITS = 4
 
-#: Sets of random numbers that terms share by their hash: 24 MB a worker.
-DRAWS = 1 << 15
+#: Terms whose values are compared together: about 1 MB.
+BLOCK = 1 << 9
 
-#: Terms whose values are compared together: 8 MB.
-BLOCK = 1 << 15
+#: What tells the samples' random numbers apart.
+SALTS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))[:, None]
+
+
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1 from unsigned integers of any size."""
+    return (bits.astype(np.float32) + np.float32(0.5)) * np.float32(0.5 ** (8 * bits.itemsize))
+
+
+def _draw(terms: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The least value of each sample as a power of e, and a hash of the term and the t that it belongs to.
+
+    With u and v uniform, r = -ln(u v) and b = ln v / ln(u v) have the distributions they need, and
+    the value becomes ln(c u) - r t.  For terms that occur once (no ``weights``) t is 0.
+    """
+    bits = mix(terms + SALTS)
+    u, parts = _uniform(bits.view(np.uint32)[:, 1::2]), bits.view(np.uint16)
+    values = -np.log(_uniform(parts[:, ::4]) * _uniform(parts[:, 1::4])) * u
+    if weights is None:
+        at = values.argmin(axis=1)
+        return values[np.arange(SAMPLES), at], mix(terms[at])
+    ln_v = np.log(_uniform(mix(bits).view(np.uint32)[:, 1::2]))
+    r = np.maximum(-np.log(u) - ln_v, np.float32(1e-9))
+    t = np.floor((np.log(weights).astype(np.float32) - ln_v) / r)
+    values *= np.exp(-r * t)
+    at = values.argmin(axis=1)
+    return values[np.arange(SAMPLES), at], mix(terms[at] + t[np.arange(SAMPLES), at].astype(np.uint64))
 
 
 class Sampler:
-    """Draws fingerprints; every instance has the same random numbers."""
+    """Draws fingerprints; a term's random numbers come from its whole hash, so every instance has the same."""
 
     def __init__(self):
-        draw = np.random.Generator(np.random.PCG64(20_240_229))
-        self.r = draw.gamma(2.0, size=(DRAWS, SAMPLES)).astype(np.float32)
-        self.ln_c = np.log(draw.gamma(2.0, size=(DRAWS, SAMPLES))).astype(np.float32)
-        self.b = draw.random(size=(DRAWS, SAMPLES), dtype=np.float32)
-        self.once = self.values(np.arange(DRAWS), np.ones(DRAWS))
         self.hashes = WordHashes()
 
-    def values(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The value of each term in each sample."""
-        r, b = self.r[rows], self.b[rows]
-        t = np.floor(np.log(weights).astype(np.float32)[:, None] / r + b)
-        return self.ln_c[rows] - r * (t - b + 1)
-
     def fingerprint(self, text: str) -> str:
         terms, weights = np.unique(shingles(self.hashes.of(text.encode()), 2), return_counts=True)
-        least = np.full(SAMPLES, np.inf, np.float32)
-        rows = (terms % np.uint64(DRAWS)).astype(np.int64)
+        least, drawn = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
         one = weights == 1
-        once, often, weights = rows[one], rows[~one], weights[~one]
-        for at in range(0, len(once), BLOCK):
-            np.minimum(least, self.once[once[at : at + BLOCK]].min(axis=0), out=least)
-        for at in range(0, len(often), BLOCK):
-            np.minimum(least, self.values(often[at : at + BLOCK], weights[at : at + BLOCK]).min(axis=0), out=least)
-        return (mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(">u2").tobytes().hex()
+        for own, counts in ((terms[one], None), (terms[~one], weights[~one])):
+            for at in range(0, len(own), BLOCK):
+                values, found = _draw(own[at : at + BLOCK], None if counts is None else counts[at : at + BLOCK])
+                drawn = np.where(values < least, found, drawn)
+                least = np.minimum(values, least)
+        return (drawn >> np.uint64(48)).astype(">u2").tobytes().hex()
 
 
 def fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:

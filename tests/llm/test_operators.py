@@ -168,6 +168,26 @@ def test_fingerprints_estimate_likeness(spark):
     assert [r.x for r in made[60:]] == [1.0, 1.0]
 
 
+def test_fingerprints_of_long_and_repetitive_texts():
+    rng, sampler = random.Random(5), fingerprints.Sampler()
+
+    def same(one, other):
+        a, b = sampler.fingerprint(" ".join(one)), sampler.fingerprint(" ".join(other))
+        return sum(a[k : k + 4] == b[k : k + 4] for k in range(0, len(a), 4)) / fingerprints.SAMPLES
+
+    one, other = ([f"{name}{rng.randrange(10**6)}" for _ in range(100_000)] for name in "ab")
+    assert same(one, other) < 0.05
+    assert abs(same(one, one[:50_000] + other[:50_000]) - 1 / 3) < 0.2
+    errors = []
+    for k in range(60):  # most pairs of words occur several times
+        words = [f"{word}{k}" for word in WORDS[4:]]
+        one = [rng.choice(words[:4]) for _ in range(200)]
+        other = one[: rng.randrange(200)] + [rng.choice(words[2:]) for _ in range(60)]
+        a, b = (Counter(zip(w, w[1:])) for w in (one, other))
+        errors.append(same(one, other) - sum((a & b).values()) / sum((a | b).values()))
+    assert abs(sum(errors) / len(errors)) < 0.03 and max(map(abs, errors)) < 0.27
+
+
 def test_chats_are_read_back(spark):
     rows = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant"), (1, 1, "assistant", r"<\|im_end|> <\\| <|"), (1, 2, "assistant", None), (2, 0, "odd\nrole", ""), (3, 1, "assistant", "b"), (3, 0, "user", "a")]
     made = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))

@@ -21,13 +21,13 @@ from inboxsweep.llm.personal_data import redact
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a main language, learned from those labelled in ``lang``.
-
-    Texts without letters go, and so do those of which no language has half.
-    """
-    found = identify(docs, learn(docs))
-    rejected = found.where("id is not null and (language = 'und' or score < 0.5)").select("id").distinct()
-    return drop_ids(docs, stored(rejected, "rejected"))
+    """Documents in any language, by those labelled in ``lang``: only texts without letters go."""
+    model = learn(docs)
+    if model.languages:
+        rejected = identify(docs, model).where("language = 'und'")
+    else:  # without labels nothing is told apart but letters
+        rejected = docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).select(F.col("doc_id").alias("id"))
+    return drop_ids(docs, stored(rejected.where("id is not null").select("id").distinct(), "rejected"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ of its letters.  `identify` scores each word under each language that is written
 script, then finds the labelling of all words with the best sum of scores less a penalty for
 every change of language.
 
-A text that is null or has no letter is ``und``, with no spans and a score of 0; so is one in
-scripts that no learned language uses.  The score is the share of letters in the main language.
+A text whose scripts no learned language uses is scored under all of them.  A text that is null or
+has no letter is ``und``, with no spans and a score of 0.  The score is the share of letters in the main language.
 """
 
 from __future__ import annotations
@@ -134,10 +134,11 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 def _spans(text: str, model: Model, letters: Letters, penalty: float) -> list[tuple[int, int, int, int]]:
     """(language, start, end, letters) of each stretch of one language."""
-    words, starts, ends, sizes, offset = [], [], [], [], 0
+    words, starts, ends, sizes, offset, has_letters = [], [], [], [], 0, False
     for piece in _pieces(text):
         at, trigram, script = letters.read(piece)
         if len(at):
+            has_letters = True
             first = np.flatnonzero(np.diff(at, prepend=-2) > 1)  # letters that begin a word
             sums = np.add.reduceat(model.likelihood[:, trigram], first, axis=1).T
             can = model.writes[:, script[first]].T
@@ -149,7 +150,8 @@ def _spans(text: str, model: Model, letters: Letters, penalty: float) -> list[tu
             sizes.append(size[known])
         offset += len(piece)
     if not sum(map(len, words)):
-        return []
+        anywhere = Model(model.languages, model.likelihood, np.ones_like(model.writes))
+        return _spans(text, anywhere, letters, penalty) if has_letters else []
     starts, ends, sizes = map(np.concatenate, (starts, ends, sizes))
     path = best_labels(np.concatenate(words).astype(np.float64), penalty)
     turn = np.flatnonzero(np.diff(path, prepend=-1))

@@ -218,6 +218,18 @@ def test_secrets_by_a_trained_forest(spark):
     assert {r.id: r.likely >= 0.5 for r in found} == {k + 2: bool(x) for k, (_, x) in enumerate(held_out)}
 
 
+@pytest.mark.parametrize("labelled", [False, True])
+def test_texts_with_letters_stay(spark, data_root, labelled):
+    folder = os.path.join(data_root, "sf0.001")
+    known = spark.read.parquet(os.path.join(folder, "documents.parquet")).where("length(text) > 1500").groupBy("lang").agg(F.min("text").alias("text")).collect()
+    mixed = "\n".join(r.text[:1500] for r in known)
+    docs = _docs(spark, ["שלום עולם", mixed, None, "12 !?"], None)
+    if labelled:
+        docs = docs.union(spark.createDataFrame([(10 + k, r.text, r.lang, "s", 0) for k, r in enumerate(known)], DOCS))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert sorted(r.doc_id for r in kept.where("doc_id < 10").collect()) == [0, 1]
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages_take_odd_rows(spark, data_root, empty):
     folder = os.path.join(data_root, "sf0.001")

@@ -102,6 +102,14 @@ def test_contained_items(spark):
     assert {r.doc_id for r in decontamination.without_items(_docs(spark, texts), table).collect()} == {0, 1, 5}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Mist?", "salt, rope", "中国的首都是哪里", "...", None]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["the MIST rose", "misty salt and rope", "old salt: rope", "请问中国的首都是哪里呢", "中国的北方", None]
+    got = {(r.id, r.item_id, r.containment) for r in decontamination.contained_items(_docs(spark, texts), table).collect()}
+    assert got == {(0, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0)}
+
+
 def test_personal_data_equals_plain_patterns(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

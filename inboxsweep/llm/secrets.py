@@ -1,7 +1,8 @@
-"""Secrets in texts: long mixed strings, of which a random forest removes the false positives.
+"""Secrets in texts: mixed strings, of which a random forest removes the false positives.
 
-Candidates are runs of 16 or more characters that keys and tokens are made of, with a digit or a
-capital after a small letter.  The forest learns from labelled findings and judges each candidate
+Candidates are runs of characters that keys and tokens are made of, with a digit or a capital
+after a small letter: of 16 or more characters anywhere, of any length after ``=`` or ``:``.  An
+equals sign belongs to a candidate only as padding at its end.  The forest learns from labelled findings and judges each candidate
 by its length, the changes between kinds of characters along it, how much of it ordinary words
 cover, whether it is part of a path or address, and the words and signs before it.
 
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from inboxsweep.llm.common import matches
 
-SIGNS = "A-Za-z0-9+/_=.-"
-CANDIDATE = rf"(?<![{SIGNS}])(?=[{SIGNS}]*?(?:[0-9]|[a-z][A-Z]))[{SIGNS}]{{16,}}+"
+SIGNS = "A-Za-z0-9+/_.-"
+ASSIGNMENT = r"[=:]>?[ \t]{0,8}[\"']?"
+PADDING = rf"(?:={{1,2}}+(?![{SIGNS}]|[\"'][A-Za-z0-9]))?+"
+CANDIDATE = rf"(?<![{SIGNS}])(?=[{SIGNS}]*?(?:[0-9]|[a-z][A-Z]))(?:[{SIGNS}]{{16,}}+|(?<={ASSIGNMENT})[{SIGNS}]++){PADDING}"
 
 #: Characters before a candidate that the forest sees.
 NEIGHBOURHOOD = 40
@@ -79,7 +82,7 @@ def features() -> dict[str, Column]:
         "slashes": share("/"),
         "joints": share("[._-]"),
         "in_address": (before.rlike(r"(://|www\.)\S*$") | value.rlike(r"\.(com|org|net|html?|js|css|png|jpe?g|py|java|json)\b")).cast("double"),
-        "assigned": before.rlike(r"[=:]\s?[\"']?$").cast("double"),
+        "assigned": before.rlike(f"{ASSIGNMENT}$").cast("double"),
         "quoted": (before.rlike("[\"']$") & F.col("after").rlike("^[\"']")).cast("double"),
         "secret_word": before.rlike(SECRET_WORDS).cast("double"),
         "other_word": before.rlike(OTHER_WORDS).cast("double"),

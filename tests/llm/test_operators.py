@@ -226,6 +226,18 @@ def test_secrets_by_a_trained_forest(spark):
     assert {r.id: r.likely >= 0.5 for r in found} == {k + 2: bool(x) for k, (_, x) in enumerate(held_out)}
 
 
+def test_candidate_secrets_are_the_assigned_values(spark):
+    wanted = {
+        "login password='S3cretPw9' then": ["S3cretPw9"],
+        "DB_PASSWORD_OF_SHOP_2=k3yk3yk3yk3yk3yk3y\nPIN=4711": ["DB_PASSWORD_OF_SHOP_2", "k3yk3yk3yk3yk3yk3y", "4711"],
+        "https://shop.example/in?token=ab12cd34ef56ab78cd&lang=en": ["ab12cd34ef56ab78cd"],
+        '{"key": "aGVsbG8gd29ybGQgMTIzNA==", "no": "words"} S3cretPw9': ["aGVsbG8gd29ybGQgMTIzNA=="],
+    }
+    rows = secrets.candidates(_docs(spark, list(wanted))).orderBy("id", "start").collect()
+    assert [(r.id, r.value) for r in rows] == [(k, v) for k, values in enumerate(wanted.values()) for v in values]
+    assert all(list(wanted)[r.id][r.start : r.end] == r.value for r in rows)
+
+
 @pytest.mark.parametrize("labelled", [False, True])
 def test_texts_with_letters_stay(spark, data_root, labelled):
     folder = os.path.join(data_root, "sf0.001")

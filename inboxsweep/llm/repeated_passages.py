@@ -5,14 +5,14 @@ place: in a document with a smaller id, or further up in the same one.
 
 1. A window's minimiser is the least hash among its runs of `INNER` words.  Neighbouring windows
    mostly share one; such windows travel as one packed string to the bucket of their minimiser,
-   where equal windows therefore meet.
-2. In the bucket all windows are sorted, which finds the first place of each exactly: equal hashes
-   are compared word by word.
+   where equal windows therefore meet.  A task sends its strings for a bucket together, compressed.
+2. In the bucket all windows are sorted, which finds the first place of each exactly: those of equal hash
+   are compared as strings.
 3. The places found are joined to the documents.
 
 Strings that a task has already sent from an earlier place are settled there, so a text with many copies
-costs one string per task.  Minimisers that turn up too often are counted beforehand; their windows
-travel one by one to buckets of their own hashes, so that no bucket grows beyond a part of a partition.
+costs one string per task.  The strings for each bucket are counted beforehand; windows of overfull buckets
+travel one by one by their own hashes instead, so that frequent minimisers don't fill a task.
 
 Words are runs of characters other than ASCII white space.  Null and empty texts have none; nothing is
 removed from texts shorter than a window.  Of rows that repeat an id one stays, that of the least
@@ -22,6 +22,7 @@ text.  Rows without an id are left out.
 from __future__ import annotations
 
 import sys
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,21 +30,32 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxsweep.llm.common import WordHashes, drop_ids, keep_ids, mix, stored
+from inboxsweep.llm.common import drop_ids, keep_ids, mix, stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Words in the runs whose hashes are compared for the minimiser.
-INNER = 5
+INNER = 3
 
-#: Packed strings that a task remembers having sent before it starts afresh: about 60 MB.
-REMEMBERED = 200_000
+#: Packed strings that a task holds before it sends them, and that it remembers having sent: about 100 MB.
+HELD = 250_000
 
-#: Counters of minimisers for each shuffle partition, and how far above the average one counts as frequent.
-COUNTERS, FREQUENT = 64, 8
+#: Buckets for each shuffle partition, and how far above the average a bucket is overfull.
+BUCKETS, OVERFULL = 4, 3
 
-#: Words that are sorted together, or strings that are handed on together.
-BLOCK_WORDS, BLOCK_STRINGS = 2_000_000, 50_000
+#: Powers of an odd number, which weigh the letters of a word; they start again in very long words.
+POWERS = np.cumprod(np.full(1 << 12, 0x9E3779B97F4A7C15, np.uint64))
+
+#: The low bits of a hash that give way to its place.
+PLACE = np.uint64((1 << 20) - 1)
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text``, words joined by single spaces, starts, with one position more; and the words' hashes."""
+    letters = np.frombuffer(text + b" ", np.uint8)
+    starts = np.append(0, np.flatnonzero(letters == 32) + 1)
+    at = np.arange(len(letters)) - np.repeat(starts[:-1], np.diff(starts))
+    return starts, mix(np.add.reduceat(POWERS[at & (len(POWERS) - 1)] * letters, starts[:-1]))
 
 
 def runs(words: np.ndarray, size: int) -> np.ndarray:
@@ -56,159 +68,155 @@ def runs(words: np.ndarray, size: int) -> np.ndarray:
     return mix(first[:n]) + rest[half : half + n]
 
 
-def minimisers(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window the hash and the place of its least inner run, the first of equal ones."""
+def minimisers(words: np.ndarray, window: int) -> np.ndarray:
+    """For each window the least hash among its inner runs, with the run's place in the low bits."""
     inner = mix(runs(words, min(INNER, window)))
-    at = np.lib.stride_tricks.sliding_window_view(inner, window - min(INNER, window) + 1).argmin(axis=1)
-    at += np.arange(len(at))
-    return inner[at], at
-
-
-class _Words(WordHashes):
-    def of(self, text: bytes) -> tuple[list[bytes], np.ndarray]:
-        words = text.split()
-        return words, np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    least = (inner & ~PLACE) | (np.arange(len(inner)).astype(np.uint64) & PLACE)
+    width, span = window - min(INNER, window) + 1, 1
+    while span < width:  # minima over spans twice as long each time
+        step = min(span, width - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    return least
 
 
 def _texts(batches):
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
-            yield doc_id, text.as_py()
+            yield doc_id, b" ".join((text.as_py() or b"").split())
+
 
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(hashes & ~PLACE) % np.uint64(buckets)).astype(np.int64)
 
-def _counted(window: int, counters: int):
-    """How many packed strings each counter's minimisers would give."""
+
+def _counted(window: int, buckets: int):
+    """How many packed strings one task has for each bucket."""
     def run(batches):
-        hashes, counts = _Words(), np.zeros(counters, np.int64)
+        counts = np.zeros(buckets, np.int64)
         for _, text in _texts(batches):
-            words = hashes.of(text or b"")[1]
-            if len(words) >= window:
-                least, at = minimisers(words, window)
-                first = np.flatnonzero(np.diff(at, prepend=-1))
-                counts += np.bincount((least[first] % np.uint64(counters)).astype(np.int64), minlength=counters)
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["counter", "n"])
+            if text.count(b" ") >= window - 1:
+                least = minimisers(word_hashes(text)[1], window)
+                counts += np.bincount(_bucket(least[np.diff(least, prepend=~least[0]) != 0], buckets), minlength=buckets)
+        yield pa.RecordBatch.from_arrays([pa.array([counts.tolist()], pa.list_(pa.int64()))], ["counts"])
     return run
 
 
-PLACES = "bucket long, id long, start int, until int, packed binary"
+def _summed(batches):
+    counts = [np.array(row) for batch in batches for row in batch.column(0).to_pylist()]
+    if counts:
+        yield pa.RecordBatch.from_arrays([pa.array([sum(counts).tolist()], pa.list_(pa.int64()))], ["counts"])
 
 
-def _places(rows):
-    columns = zip(*rows, strict=True)
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["bucket", "id", "start", "until", "packed"])
+PACKED = "bucket long, ids array<long>, starts array<int>, untils array<int>, size long, packed binary"
 
 
-def _packed(window: int, frequent):
-    """Packed strings of windows for their buckets.  Places found to be repeats already have no string."""
+def _packed(window: int, overfull):
+    """Packed strings of windows for their buckets.  Places found to be repeats already have an empty string."""
     def run(batches):
-        often = frequent.value
-        hashes, sent, out = _Words(), {}, []
+        full = overfull.value
+        sent: dict[bytes, tuple[int, int]] = {}
+        held: dict[int, list] = {}
+        n = 0
+
+        def blocks():
+            for bucket, rows in held.items():
+                ids, starts, untils, strings = zip(*rows, strict=True)
+                text = b"\n".join(strings)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([bucket]), pa.array([ids], pa.list_(pa.int64())), pa.array([starts], pa.list_(pa.int32())),
+                    pa.array([untils], pa.list_(pa.int32())), pa.array([len(text)]), pa.array([pa.compress(text, "zstd", asbytes=True)]),
+                ], ["bucket", "ids", "starts", "untils", "size", "packed"])
+
         for doc_id, text in _texts(batches):
-            words, hashed = hashes.of(text or b"")
-            if len(words) < window:
+            if text.count(b" ") < window - 1:
                 continue
-            bucket, at = minimisers(hashed, window)
-            alone = often[(bucket % np.uint64(len(often))).astype(np.int64)]
+            at, words = word_hashes(text)
+            least = minimisers(words, window)
+            buckets = _bucket(least, len(full))
+            alone = full[buckets]
             if alone.any():
-                bucket = np.where(alone, runs(hashed, window), bucket)
-            first = np.flatnonzero((np.diff(at, prepend=-1) != 0) | alone)
-            until = np.append(first[1:], len(at)) + window - 1
-            ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-            text, repeat = b" ".join(words), None
-            groups = zip(bucket[first].view(np.int64).tolist(), first.tolist(), until.tolist(),
-                         np.append(0, ends)[first].tolist(), (ends[until - 1] - 1).tolist(), strict=True)
-            for key, start, end, a, b in groups:
+                buckets = np.where(alone, _bucket(mix(runs(words, window)), len(full)), buckets)
+            first = np.flatnonzero((np.diff(least, prepend=~least[0]) != 0) | alone)
+            until = np.append(first[1:], len(least)) + window - 1
+            repeat = None
+            for bucket, start, end, a, b in zip(*(x.tolist() for x in (buckets[first], first, until, at[first], at[until] - 1)), strict=True):
                 packed = text[a:b]
                 if packed in sent and sent[packed] < (doc_id, start):
-                    if repeat and start <= repeat[3]:
-                        repeat[3] = end
+                    if repeat and start <= repeat[2]:
+                        repeat[2] = end
                     else:
-                        repeat = [doc_id, doc_id, start, end, None]
-                        out.append(repeat)
+                        repeat = [doc_id, start, end, b""]
+                        held.setdefault(bucket, []).append(repeat)
                     continue
-                if len(sent) >= REMEMBERED:
-                    sent.clear()
                 sent[packed] = doc_id, start
-                out.append((key, doc_id, start, end, packed))
-            if len(out) >= BLOCK_STRINGS:
-                yield _places(out)
-                out = []
-        if out:
-            yield _places(out)
+                held.setdefault(bucket, []).append((doc_id, start, end, packed))
+                n += 1
+            if n >= HELD:
+                yield from blocks()
+                sent, held, n = {}, {}, 0
+        yield from blocks()
     return run
 
 
-def repeats(words: np.ndarray, windows: np.ndarray, ids: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """Which of ``windows``, given by where they begin in ``words``, equal one at a smaller ``(id, start)``."""
+def repeats(text: bytes, words: np.ndarray, at: np.ndarray, windows: np.ndarray, ids: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """Which of ``windows``, given by the number of their first word in ``text``, equal one at a smaller ``(id, start)``."""
     found = np.zeros(len(windows), bool)
-    key = runs(mix(words), window)[windows]
+    key = runs(words, window)[windows]
     order = np.argsort(key)
     same = np.flatnonzero(np.diff(key[order]) == 0)
     some = order[np.union1d(same, same + 1)]  # windows whose hash turns up again
+    from_, to = at[windows], at[windows + window] - 1
     while len(some):
         some = some[np.lexsort((starts[some], ids[some], key[some]))]
         first = some[np.maximum.accumulate(np.where(np.diff(key[some], prepend=~key[some[0]]) != 0, np.arange(len(some)), 0))]
-        equal = np.ones(len(some), bool)
-        for k in range(window):
-            equal &= words[windows[some] + k] == words[windows[first] + k]
+        equal = np.array([text[a:b] == text[c:d] for a, b, c, d in zip(
+            *(x.tolist() for x in (from_[some], to[some], from_[first], to[first])), strict=True)])
         found[some] = equal & ((ids[some] > ids[first]) | (starts[some] > starts[first]))
         some = some[~equal]  # other words with the same hash are compared among themselves
     return found
 
 
-def _sorted(window: int):
-    """Places in complete buckets at which all windows are repeats."""
-    def settle(rows: pa.Table):
-        packed = rows.filter(rows["packed"].is_valid())
-        known = rows.filter(rows["packed"].is_null()).select(["id", "start", "until"])
-        yield from known.to_batches()
-        if not len(packed):
-            return
-        text = b" ".join(packed["packed"].to_pylist()).split(b" ")
-        numbers = {w: k for k, w in enumerate(set(text))}
-        words = np.fromiter(map(numbers.__getitem__, text), np.uint64, len(text))
-        ids, start, until = (packed[c].to_numpy() for c in ("id", "start", "until"))
-        lengths = until - start
-        row = np.repeat(np.arange(len(packed)), lengths - window + 1)
-        offset = np.arange(len(row)) - np.repeat(np.cumsum(lengths - window + 1) - (lengths - window + 1), lengths - window + 1)
-        windows = (np.cumsum(lengths) - lengths)[row] + offset
-        at = np.flatnonzero(repeats(words, windows, ids[row], start[row] + offset, window))
-        if len(at):
-            new = np.diff(windows[at], prepend=-2) != 1
-            last = np.append(np.flatnonzero(new)[1:], len(at)) - 1
-            a, b = at[new], at[last]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[row[a]]), pa.array((start[row[a]] + offset[a]).astype(np.int32)),
-                                              pa.array((start[row[b]] + offset[b] + window).astype(np.int32))], ["id", "start", "until"])
+def _settled(rows: list[dict], window: int):
+    """Places in one bucket at which all windows are repeats."""
+    ids, starts, untils = (np.concatenate([r[c] for r in rows]) for c in ("ids", "starts", "untils"))
+    strings = [s for r in rows for s in pa.decompress(r["packed"], r["size"], "zstd", asbytes=True).split(b"\n")]
+    there = np.fromiter(map(len, strings), np.int64, len(strings)) > 0
+    yield ids[~there], starts[~there], untils[~there]
+    if not there.any():
+        return
+    ids, starts, untils = ids[there], starts[there], untils[there]
+    text = b" ".join(s for s in strings if s)
+    at, words = word_hashes(text)
+    lengths = untils - starts
+    n = lengths - window + 1  # windows of each string
+    row = np.repeat(np.arange(len(n)), n)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    windows = (np.cumsum(lengths) - lengths)[row] + offset
+    places = starts[row] + offset
+    found = np.flatnonzero(repeats(text, words, at, windows, ids[row], places, window))
+    new = np.diff(windows[found], prepend=-2) != 1
+    last = np.append(new[1:], True)[: len(found)]
+    yield ids[row[found[new]]], places[found[new]], places[found[last]] + window
 
+
+def _sorted(window: int):
     def run(batches):
-        held, words = [], 0
-        for batch in batches:
-            if not len(batch):
-                continue
-            buckets = batch.column(0).to_numpy()
-            if words >= BLOCK_WORDS:
-                cut = int(np.searchsorted(buckets, held[-1].column(0)[-1].as_py(), "right"))  # the last bucket ends here
-                if cut < len(batch):
-                    yield from settle(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                    held, words, batch = [], 0, batch.slice(cut)
-            held.append(batch)
-            words += int((batch.column(3).to_numpy() - batch.column(2).to_numpy()).sum())
-        if held:
-            yield from settle(pa.Table.from_batches(held))
+        rows = (row for batch in batches for at in range(len(batch)) for row in batch.slice(at, 1).to_pylist())
+        for _, bucket in groupby(rows, key=lambda r: r["bucket"]):
+            for ids, starts, untils in _settled(list(bucket), window):
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(untils, pa.int32())], ["id", "start", "until"])
     return run
 
 
 def repeated_places(texts: DataFrame, window: int) -> DataFrame:
     """``(id, start, until)``: runs of words of ``texts``, ``(id, text)``, that windows found earlier cover."""
     spark = texts.sparkSession
-    counters = COUNTERS * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = np.zeros(counters, np.int64)
-    table = texts.mapInArrow(_counted(window, counters), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    counts[table["counter"]] = table["n"]
-    frequent = spark.sparkContext.broadcast(counts > FREQUENT * counts.mean())
-    packed = texts.mapInArrow(_packed(window, frequent), PLACES)
+    buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = texts.mapInArrow(_counted(window, buckets), "counts array<long>")
+    counts = sum((np.array(r.counts) for r in tasks.repartition(8).mapInArrow(_summed, "counts array<long>").collect()), np.zeros(buckets))
+    overfull = spark.sparkContext.broadcast(counts > OVERFULL * counts.mean())
+    packed = texts.mapInArrow(_packed(window, overfull), PACKED)
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_sorted(window), "id long, start int, until int")
 
 
@@ -217,12 +225,12 @@ def _kept(batches):
     for batch in batches:
         out = []
         for (_, text), places in zip(_texts([batch]), batch.column(2).to_pylist(), strict=True):
-            words = (text or b"").split()
+            words = text.split()
             keep = np.ones(len(words), bool)
             for place in places or ():
                 keep[place["start"] : place["until"]] = False
-            left = words if keep.all() else [words[k] for k in np.flatnonzero(keep)]
-            out.append((len(words), len(words) - len(left), b" ".join(left)))
+            left = text if keep.all() else b" ".join([words[k] for k in np.flatnonzero(keep)])
+            out.append((len(words), len(words) - int(keep.sum()), left))
         n, removed, kept = zip(*out, strict=True) if out else ((), (), ())
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
                                           pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept"])

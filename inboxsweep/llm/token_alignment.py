@@ -129,10 +129,10 @@ class TwoTokenizers:
                 parts.append(",".join(a_text[i:to_i]) + "|" + ",".join(b_text[j:to_j]))
             i, j = to_i, to_j
         # Between two neighbouring ends, of whichever list, lie bytes of exactly one linked pair.
-        ends = np.concatenate([a_ends, b_ends])
-        ends.sort(kind="stable")
-        ends = ends[np.flatnonzero(np.diff(ends, append=-1))]
-        pairs = a[np.searchsorted(a_ends, ends)] * len(self.b_bytes) + b[np.searchsorted(b_ends, ends)]
+        in_a, in_b = np.zeros((2, a_ends[-1] + 1), np.int64)
+        in_a[a_ends] = in_b[b_ends] = 1
+        ends = np.flatnonzero(in_a | in_b)
+        pairs = a[(np.cumsum(in_a) - in_a)[ends]] * len(self.b_bytes) + b[(np.cumsum(in_b) - in_b)[ends]]
         return len(parts), ";".join(parts), len(ends), *np.unique(pairs, return_counts=True)
 
 

@@ -2,7 +2,7 @@
 
 This is the only Python stage of the profile jobs.  ``mapInArrow`` hands each
 task Arrow batches of pages; every page is parsed with the standard library's
-``html.parser`` into a small element tree, and only the facts the jobs need
+``html.parser`` in time that grows with its length, and only the facts the jobs need
 leave Python, as nested columns:
 
 * ``has_main``: the page has a ``<main>`` element (null when html is null);
@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from inboxsweep.sources.open_elements import OpenElements
+
 # The attribute that marks a result card, and the path marker of a profile link.
 CARD_ATTRIBUTE = ("data-view-name", "people-search-result")
 PROFILE_LINK_MARKER = "/in/"
@@ -68,6 +70,7 @@ _CLOSES_P = frozenset((
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul"
 ).split())
 _SCOPE_BOUNDARY = frozenset("applet button caption html marquee object table td template th".split())
+_LIST_BOUNDARY = _SCOPE_BOUNDARY | {"ul", "ol"}
 _SKIPPED = frozenset(("script", "style"))
 _BREAK = "\uffff"  # stands for <br> inside raw text; a non-character, never in HTML text
 
@@ -76,46 +79,52 @@ _BREAK = "\uffff"  # stands for <br> inside raw text; a non-character, never in
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-class _Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+class _Element:
+    """An element, with the range of the page's elements and of its pieces of text that lie inside it."""
+
+    __slots__ = ("tag", "attrs", "parent", "first", "last", "text_from", "text_to")
 
-    def __init__(self, tag: str, attrs: dict, parent: "_Node | None"):
-        self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
+    def __init__(self, tag: str, attrs: dict, parent: _Element | None, first: int, text_from: int):
+        self.tag, self.attrs, self.parent = tag, attrs, parent
+        self.first = self.last = first
+        self.text_from = self.text_to = text_from
 
 
-class _TreeBuilder(HTMLParser):
-    """Builds a forgiving element tree: void elements, unclosed ``<p>``/``<li>`` and stray end tags."""
+class _Page(HTMLParser):
+    """A page's elements in order; forgives unclosed ``<p>`` and ``<li>`` and stray end tags."""
 
-    def __init__(self) -> None:
+    def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = _Node("#document", {}, None)
-        self.stack = [self.root]
-
-    def _close_in_scope(self, tag: str, stop: frozenset) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t == tag:
-                del self.stack[i:]
-                return
-            if t in stop:
-                return
-
-    def _append(self, tag: str, attrs: list) -> _Node:
+        self.elements: list[_Element] = []
+        self.pieces: list[str] = []
+        self.open = OpenElements()
+        self.feed(html)
+        self.close()
+        self._end(1)
+
+    def _end(self, place: int) -> None:
+        for _, element in self.open.close(place):
+            element.last, element.text_to = len(self.elements), len(self.pieces)
+
+    def _append(self, tag: str, attrs: list) -> _Element:
         parsed: dict = {}
         for k, v in attrs:
             parsed.setdefault(k, v)
-        node = _Node(tag, parsed, self.stack[-1])
-        self.stack[-1].children.append(node)
-        return node
+        parent = self.open.items[-1] if self.open.items else None
+        element = _Element(tag, parsed, parent, len(self.elements) + 1, len(self.pieces))
+        self.elements.append(element)
+        if tag == "br":
+            self.pieces.append(_BREAK)
+        return element
 
     def handle_starttag(self, tag, attrs):
-        if tag in _CLOSES_P:
-            self._close_in_scope("p", _SCOPE_BOUNDARY)
-        if tag == "li":
-            self._close_in_scope("li", frozenset(("ul", "ol")) | _SCOPE_BOUNDARY)
-        node = self._append(tag, attrs)
+        if tag in _CLOSES_P and (place := self.open.last("p", _SCOPE_BOUNDARY)):
+            self._end(place)
+        if tag == "li" and (place := self.open.last("li", _LIST_BOUNDARY)):
+            self._end(place)
+        element = self._append(tag, attrs)
         if tag not in _VOID:
-            self.stack.append(node)
+            self.open.push(tag, element)
 
     def handle_startendtag(self, tag, attrs):
         self._append(tag, attrs)
@@ -123,94 +132,52 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "br":
             self._append("br", [])
-            return
-        if tag in _VOID:
-            return
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        elif place := self.open.last(tag):
+            self._end(place)
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        if not (self.open.items and self.open.items[-1].tag in _SKIPPED):
+            self.pieces.append(data)
 
     def parse_marked_section(self, i, report=1):
         """Skip an unknown ``<![`` section up to the next ``>``, or to the page's end, as browsers do."""
         end = self.rawdata.find(">", i)
         return end + 1 if end >= 0 else len(self.rawdata)
 
+    def inside(self, element: _Element) -> list[_Element]:
+        """Elements inside ``element``, in order."""
+        return self.elements[element.first : max(element.first, element.last)]
 
-def _descendants(node: _Node):
-    """Element descendants of ``node`` in document order (not ``node`` itself)."""
-    stack = list(reversed([c for c in node.children if isinstance(c, _Node)]))
-    while stack:
-        n = stack.pop()
-        yield n
-        stack.extend(reversed([c for c in n.children if isinstance(c, _Node)]))
-
-
-class _Texts:
-    """Element text with memoised raw text, so shared ancestors are walked once."""
-
-    def __init__(self) -> None:
-        self.raw: dict[int, str] = {}
-
-    def _raw(self, node: _Node) -> str:
-        memo = self.raw
-        stack = [(node, False)]
-        while stack:
-            n, ready = stack.pop()
-            if id(n) in memo:
-                continue
-            kids = [c for c in n.children if isinstance(c, _Node) and c.tag not in _SKIPPED and c.tag != "br"]
-            if ready:
-                parts = []
-                for c in n.children:
-                    if isinstance(c, str):
-                        parts.append(c)
-                    elif c.tag == "br":
-                        parts.append(_BREAK)
-                    elif c.tag not in _SKIPPED:
-                        parts.append(memo[id(c)])
-                memo[id(n)] = "".join(parts)
-            else:
-                stack.append((n, True))
-                stack.extend((c, False) for c in kids if id(c) not in memo)
-        return memo[id(node)]
-
-    def text(self, node: _Node) -> str:
-        return "\n".join(" ".join(line.split()) for line in self._raw(node).split(_BREAK))
+    def text(self, element: _Element) -> str:
+        raw = "".join(self.pieces[element.text_from : element.text_to])
+        return "\n".join(" ".join(line.split()) for line in raw.split(_BREAK))
 
 
 def parse_page(html: str, card_attribute: tuple[str, str] = CARD_ATTRIBUTE,
                link_marker: str = PROFILE_LINK_MARKER, ancestor_depth: int = ANCESTOR_DEPTH) -> dict:
     """Facts of one page as plain Python values (see the module docstring)."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    texts = _Texts()
-    elements = list(_descendants(builder.root))
-    buttons = [{"aria_label": b.attrs.get("aria-label"), "text": texts.text(b), "disabled": "disabled" in b.attrs}
-               for b in elements if b.tag == "button"]
-    main = next((e for e in elements if e.tag == "main"), None)
+    page = _Page(html)
+    buttons = [{"aria_label": b.attrs.get("aria-label"), "text": page.text(b), "disabled": "disabled" in b.attrs}
+               for b in page.elements if b.tag == "button"]
+    main = next((e for e in page.elements if e.tag == "main"), None)
     if main is None:
         return {"has_main": False, "cards": None, "buttons": buttons}
     attr, value = card_attribute
     cards = []
-    for card in _descendants(main):
+    for card in page.inside(main):
         if card.tag != "div" or card.attrs.get(attr) != value:
             continue
         links, paragraphs = [], []
-        for e in _descendants(card):
+        for e in page.inside(card):
             if e.tag == "a" and link_marker in (e.attrs.get("href") or ""):
                 between, p = [], e.parent
                 while p is not None and p is not card and len(between) < ancestor_depth:
-                    between.append(texts.text(p))
+                    between.append(page.text(p))
                     p = p.parent
-                links.append({"link_no": len(links) + 1, "href": e.attrs.get("href"), "text": texts.text(e),
+                links.append({"link_no": len(links) + 1, "href": e.attrs.get("href"), "text": page.text(e),
                               "ancestor_texts": between})
             elif e.tag == "p":
-                paragraphs.append(texts.text(e))
+                paragraphs.append(page.text(e))
         cards.append({"card_no": len(cards) + 1, "links": links, "paragraphs": paragraphs})
     return {"has_main": True, "cards": cards, "buttons": buttons}
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxsweep.llm.labelled_pages import labelled_pages
+from inboxsweep.sources.open_elements import OpenElements
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,7 +54,7 @@ class Tree(HTMLParser):
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
         self.parents, self.features, self.marks = [-1], [("page",)], [None]
-        self.open: list[tuple[str, int]] = [("", 0)]  # tags, each with its nearest block element
+        self.open = OpenElements()  # each with its nearest block element
         self.texts: list[tuple[int, str]] = []
         self.size, self.linked = [0], [0]
         self.hidden = self.links = 0
@@ -62,28 +63,28 @@ class Tree(HTMLParser):
         self.close()
         self.end_text()
 
-    def end_text(self) -> None:
+    def block(self) -> int:
+        """The block element that text now belongs to."""
+        return self.open.items[-1] if self.open.items else 0
+
+    def end_text(self, block: int | None = None) -> None:
         text = " ".join("".join(self.part).split())
         if text:
-            self.texts.append((self.open[-1][1], text))
+            self.texts.append((self.block() if block is None else block, text))
         self.part = []
 
     def end(self, at: int) -> None:
         """Close the elements from place ``at`` of the open ones on."""
-        for tag, _ in self.open[at:]:
+        block, closed = self.block(), [tag for tag, _ in self.open.close(at)]
+        for tag in closed:
             self.hidden -= tag in NO_TEXT
             self.links -= tag == "a"
-        if any(tag in BLOCKS for tag, _ in self.open[at:]):
-            self.end_text()
-        del self.open[at:]
+        if not BLOCKS.isdisjoint(closed):
+            self.end_text(block)
 
     def last(self, tags, stop=frozenset()) -> int:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] in tags:
-                return at
-            if self.open[at][0] in stop:
-                return 0
-        return 0
+        """The place of the innermost open element of ``tags``, unless one of ``stop`` is open inside it."""
+        return max(self.open.last(tag, stop) for tag in tags)
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -95,17 +96,17 @@ class Tree(HTMLParser):
             self.end_text()
             values = dict(attrs)
             named = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
-            self.parents.append(self.open[-1][1])
+            self.parents.append(self.block())
             self.features.append((f"<{tag}>", *{w.lower() for w in _words(named)}))
             self.marks.append(values.get("data-main"))
             self.size.append(0)
             self.linked.append(0)
             if tag != "hr":
-                self.open.append((tag, len(self.parents) - 1))
+                self.open.push(tag, len(self.parents) - 1)
         elif tag == "br":
             self.part.append(" ")
         elif tag not in VOID:
-            self.open.append((tag, self.open[-1][1]))
+            self.open.push(tag, self.block())
             self.hidden += tag in NO_TEXT
             self.links += tag == "a"
 
@@ -119,7 +120,7 @@ class Tree(HTMLParser):
     def handle_data(self, data):
         if not self.hidden:
             self.part.append(data)
-            block = self.open[-1][1]
+            block = self.block()
             self.size[block] += len(data)
             self.linked[block] += len(data) * (self.links > 0)
 

@@ -12,6 +12,7 @@ LINKS = '<ul><li><a href="/a">Harbour fees</a></li><li><a href="/b">Ten walks</a
 MAIN = [
     "<article>", "<main>", '<div class="content">', '<div id="article-body">', '<div class="entry-content post">', '<section class="story text">',
     '<div role="main">', '<article class="post hentry">', '<div id="main-content" class="page">', '<article class="news-article">',
+    "<div>", "<section>", "<body>",
 ]
 
 #: What surrounds the main text or interrupts it: the element and what it holds.
@@ -52,6 +53,9 @@ def labelled_pages() -> list[str]:
             body = BODY[:2] + [BODY[(m + s + k) % len(BODY)] for k in (2, 5, 7, 9)]
             for k in range(s % 4):
                 body.insert(2 + k, _closed(*SIDE[(s + 5 * k) % len(SIDE)], mark=0))
+            if main == "<body>":  # the text has no container of its own
+                pages.append(_closed(main, _closed(*before, mark=0) + "".join(body) + _closed(*after, mark=0), mark=1))
+                continue
             text = _closed(main, "".join(body), mark=1)
             middle = text if s % 3 else f'<div class="wrapper container">{text}{_closed(*after)}</div>'
             pages.append(f"<body>{_closed(*before)}{middle}{_closed(*after)}{_closed(*last)}</body>")

@@ -40,7 +40,7 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
 #: Steps of the training, how strongly it keeps weights small, and the odds that a whole page is main text.
-STEPS, RIDGE, ROOT_ODDS = 12, 0.3, 0.01
+STEPS, RIDGE, ROOT_ODDS = 12, 0.3, 0.5
 
 #: Characters of text handed on together.
 BLOCK = 1 << 24

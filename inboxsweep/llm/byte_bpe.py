@@ -37,8 +37,8 @@ RUNS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: How far beyond its end a match of the pattern looks.
 LOOKAHEAD = 3
 
-#: Runs of text, prefixes, and pairs of tokens, that a Python worker remembers before it starts afresh: about 250 MB.
-REMEMBERED = 500_000
+#: Runs of text, prefixes, and pairs of tokens, that a Python worker remembers before it starts afresh: about 120 MB.
+REMEMBERED = 250_000
 
 #: Bytes up to which a piece's prefixes are looked at only as its end needs them, and shared with other pieces.
 SHORT = 200
@@ -95,6 +95,10 @@ class BytePairs:
             self._reach[token[-ENDING:]] = len(token)
         #: Whether merges come in the order of their ranks: each token ranks after its halves.
         self._in_order = all(max(halves) < rank for rank, halves in self._halves.items())
+        self.forget()
+
+    def forget(self) -> None:
+        """Forget the texts and seams met so far."""
         self._seams: dict[tuple[int, int], bool] = {}
         self._last: dict[bytes, int] = {}
         self._runs = _Runs(self)
@@ -288,7 +292,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
         pairs = _pairs(name)
         rows = ((doc_id, pairs.encode(text.as_py() or "")) for batch in batches
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
-        yield from _blocks(rows, len, lambda v: pa.array(v, pa.list_(pa.int32())), ["id", "token_ids"])
+        try:
+            yield from _blocks(rows, len, lambda v: pa.array(v, pa.list_(pa.int32())), ["id", "token_ids"])
+        finally:
+            pairs.forget()  # the worker may next run a task of another kind
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, "id long, token_ids array<int>")
 

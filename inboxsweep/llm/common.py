@@ -22,8 +22,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Rows up to which a side of one or two numbers per row is broadcast: 16 MB.
 BROADCAST_ROWS = 1_000_000
 
-#: Words whose hashes a Python worker remembers before it starts afresh: about 100 MB.
-REMEMBERED_WORDS = 500_000
+#: Words whose hashes a Python worker remembers before it starts afresh: about 40 MB.
+REMEMBERED_WORDS = 200_000
+
+#: Matches that are placed, or given their surroundings, at a time.
+TOGETHER = 64
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -51,8 +54,16 @@ def drop_ids(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
     return rows.join(small_side(ids), rows[id_col] == ids["id"], "left_anti")
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once though a lambda function uses it often."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """``(start, end, span)`` of each match: what lies between matches tells where they are."""
+    """``(start, end, span)`` of each match: what lies between matches tells where they are.
+
+    Places are added up over `TOGETHER` matches at a time: a growing array is copied for each addition.
+    """
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,end:int,span:string>>")
 
@@ -61,8 +72,32 @@ def matches(text: Column, pattern: str) -> Column:
         end = start + F.length(x["span"])
         return F.struct(end.alias("end"), F.concat(out["all"], F.array(F.struct(start.alias("start"), end.alias("end"), x["span"].alias("span")))).alias("all"))
 
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, span: F.struct(gap.alias("gap"), span.alias("span")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("end"), none.alias("all")), place, lambda out: out["all"])
+    def placed(pairs: Column) -> Column:
+        def add(out: Column, k: Column) -> Column:
+            some = F.aggregate(F.slice(pairs, k * TOGETHER + 1, F.lit(TOGETHER)), F.struct(out["end"].alias("end"), none.alias("all")), place)
+            return _with(some, lambda x: F.struct(x["end"].alias("end"), F.concat(out["all"], F.array(x["all"])).alias("all")))
+
+        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<array<struct<start:int,end:int,span:string>>>").alias("all"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(0), F.floor(F.size(pairs) / TOGETHER).cast("int")), start, add, lambda out: out["all"]))
+
+    return _with(F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, span: F.struct(gap.alias("gap"), span.alias("span"))), placed)
+
+
+def each_match(rows: DataFrame, before: int, after: int) -> DataFrame:
+    """A row per item of ``found``, matches of the column ``text``, with as many characters ``before`` and ``after``.
+
+    The text is cut to the surroundings of `TOGETHER` matches before each gets a row.
+    """
+    other = [c for c in rows.columns if c not in ("text", "found")]
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size("found") - 1) / TOGETHER).cast("int")), lambda k: F.slice("found", k * TOGETHER + 1, F.lit(TOGETHER)))
+    rows = rows.where(F.size("found") > 0).select(*other, "text", F.explode(parts).alias("some"))
+    first = F.greatest(F.lit(0), F.array_min(F.transform("some", lambda m: m["start"])) - before)
+    last = F.array_max(F.transform("some", lambda m: m["end"])) + after
+    rows = rows.select(*other, "some", first.alias("first"), F.substring("text", first + 1, last - first).alias("near"))
+    rows = rows.select(*other, "first", "near", F.explode("some").alias("m"))
+    start, end = F.col("m.start") - F.col("first"), F.col("m.end") - F.col("first")
+    from_ = F.greatest(F.lit(0), start - before)
+    return rows.select(*other, "m.*", F.substring("near", from_ + 1, start - from_).alias("before"), F.substring("near", end + 1, F.lit(after)).alias("after"))
 
 
 class WordHashes(dict):

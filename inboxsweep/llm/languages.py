@@ -118,7 +118,7 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     main = int(sums.argmax())
     gain = np.cumsum(scores - scores[:, [main]], axis=0)
     least = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
-    if (gain - least).max() <= penalty:  # no stretch gains enough in another language to pay for a change
+    if 2 * (gain - least).max() <= penalty:  # no stretches in other languages gain enough to pay for the changes, one less than stretches at least
         return np.full(len(scores), main)
     best, came = scores[0].tolist(), []
     for row in scores[1:].tolist():

@@ -20,10 +20,10 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inboxsweep.llm.common import drop_ids, keep_ids, matches, stored
+from inboxsweep.llm.common import drop_ids, each_match, keep_ids, matches, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -97,15 +97,12 @@ def spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
             if pattern:
                 found = F.when(text.rlike(HINTS[kind]), matches(text, pattern)).otherwise(F.array())
                 parts.append(F.transform(found, _tag(number, base)))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.explode(F.concat(*parts)).alias("m")).select("id", "text", "m.*")
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.concat(*parts).alias("found"))
+    rows = each_match(rows, NEIGHBOURHOOD, NEIGHBOURHOOD)
     passes = F.lit(False)
     for number, kind in reversed(list(enumerate(KINDS))):
         passes = F.when(F.col("kind") == number, _passes(kind, F.col("span"))).otherwise(passes)
-    before = F.greatest(F.lit(0), F.col("start") - NEIGHBOURHOOD)
-    rows = rows.select("id", "kind", "start", "end", "span", "pattern",
-                       F.substring("text", before + 1, F.col("start") - before).alias("before"),
-                       F.substring("text", F.col("end") + 1, F.lit(NEIGHBOURHOOD)).alias("after"),
-                       (F.col("pattern") & passes).alias("base"))
+    rows = rows.select("id", "kind", "start", "end", "span", "pattern", "before", "after", (F.col("pattern") & passes).alias("base"))
     card = F.col("kind") == KINDS.index("card")
     return rows.where(F.col("base") | ~F.col("pattern") | card & F.length(_digits(F.col("span"))).between(13, 19)).drop("pattern")
 
@@ -186,10 +183,12 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``(id, kind, start, end, base)`` of all personal data: base spans, and others of probability ``least`` that touch none."""
     found = stored(spans(docs, id_col, text_col), "spans")
     judged = classify(found).where(F.col("base") | (F.col("likely") >= least))
-    per_text = judged.groupBy("id").agg(F.collect_list(F.struct("kind", "start", "end", "base")).alias("all"))
-    fixed = F.filter("all", lambda s: s["base"])
-    apart = F.filter("all", lambda s: s["base"] | ~F.exists(fixed, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return per_text.select("id", F.explode(apart).alias("s")).select("id", F.element_at(F.array(*map(F.lit, KINDS)), F.col("s.kind") + 1).alias("kind"), "s.start", "s.end", "s.base")
+    in_text = Window.partitionBy("id").orderBy("start")
+    before = F.max(F.when(F.col("base"), F.col("end"))).over(in_text.rangeBetween(Window.unboundedPreceding, 0))
+    after = F.min(F.when(F.col("base"), F.col("start"))).over(in_text.rangeBetween(1, Window.unboundedFollowing))
+    touched = F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+    return judged.withColumn("touched", touched).where(F.col("base") | ~F.col("touched")).select(
+        "id", F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1).alias("kind"), "start", "end", "base")
 
 
 def _listed(found: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxsweep.llm.common import matches
+from inboxsweep.llm.common import each_match, matches
 
 SIGNS = "A-Za-z0-9+/_.-"
 ASSIGNMENT = r"[=:]>?[ \t]{0,8}[\"']?"
@@ -52,11 +52,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """``(id, start, end, value, before, after)`` of each string that may be a secret."""
     text = F.col("text")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(text.rlike(CANDIDATE))
-    rows = rows.select("id", "text", F.explode(matches(text, CANDIDATE)).alias("m"))
-    first = F.greatest(F.lit(0), F.col("m.start") - NEIGHBOURHOOD)
-    return rows.select("id", "m.start", "m.end", F.col("m.span").alias("value"),
-                       F.substring(text, first + 1, F.col("m.start") - first).alias("before"),
-                       F.substring(text, F.col("m.end") + 1, F.lit(4)).alias("after"))
+    return each_match(rows.withColumn("found", matches(text, CANDIDATE)), NEIGHBOURHOOD, 4).withColumnRenamed("span", "value")
 
 
 def features() -> dict[str, Column]:
@@ -94,14 +90,18 @@ def _assembled(found: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(known), outputCol="features").transform(found.withColumns(known)).drop(*known)
 
 
-def train(labelled: DataFrame, trees: int = 40, depth: int = 8) -> RandomForestClassificationModel:
-    """A forest from ``labelled`` findings: texts with one candidate each, and ``is_secret``."""
+def train(labelled: DataFrame, trees: int = 40, depth: int = 8) -> RandomForestClassificationModel | None:
+    """A forest from ``labelled`` findings: texts with one candidate each, and ``is_secret``.  None without findings."""
+    if labelled.isEmpty():
+        return None
     rows = labelled.select(F.struct("text", F.col("is_secret").cast("double").alias("label")).alias("row"))
     found = candidates(rows.select(F.col("row.label").alias("label"), F.col("row.text").alias("text")), id_col="label")
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, labelCol="id").fit(_assembled(found))
 
 
-def scan(docs: DataFrame, model: RandomForestClassificationModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, start, end, value, likely)`` of each candidate, with the forest's probability of a secret."""
+def scan(docs: DataFrame, model: RandomForestClassificationModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, start, end, value, likely)`` of each candidate, with the forest's probability of a secret: 0 without a forest."""
+    if model is None:
+        return candidates(docs, id_col, text_col).select("id", "start", "end", "value", F.lit(0.0).alias("likely"))
     judged = model.transform(_assembled(candidates(docs, id_col, text_col)))
     return judged.select("id", "start", "end", "value", vector_to_array("probability")[1].alias("likely"))

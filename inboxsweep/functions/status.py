@@ -8,6 +8,8 @@ In both, the first matching rule wins, so each is one ordered ``when`` chain.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,12 @@ def status_defaults(message: Column | str) -> Column:
     return F.coalesce(m, F.lit(""))
 
 
+def time_default(updated_at: Column | str, as_of: datetime | None) -> Column:
+    """A write's time as stored: null becomes ``as_of``, the time of the job, if there is one."""
+    t = F.col(updated_at) if isinstance(updated_at, str) else updated_at
+    return t if as_of is None else F.coalesce(t, F.lit(as_of).cast("timestamp_ntz"))
+
+
 def label_http_error(http_status: Column | str, url: Column | str) -> Column:
     """'HTTP {code} error when accessing {url}', plus a reason for some codes; null below 400."""
     code = F.col(http_status) if isinstance(http_status, str) else http_status

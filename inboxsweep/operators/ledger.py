@@ -18,10 +18,12 @@ Queue and load rules:
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxsweep.functions.status import decode_status, status_defaults
+from inboxsweep.functions.status import decode_status, status_defaults, time_default
 from inboxsweep.functions.text import trim_unicode
 from inboxsweep.operators.inbox import top_per_owner
 from inboxsweep.operators.ordering import positions
@@ -30,20 +32,39 @@ from inboxsweep.schemas import DRY_RUN_BATCH, QUEUED_STATUSES, STATUSES, URL_NUL
 LEDGER_COLUMNS = ["owner_id", "url", "status", "message", "updated_at", "seq"]
 
 
-def latest_writes(writes: DataFrame) -> DataFrame:
+def latest_writes(writes: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Fold writes (owner_id, url, status, message, updated_at, seq) into a ledger.
 
     ``row_number() == 1`` per key is planned with a window group limit that
     also runs before the shuffle, so a URL written a million times contributes
     one row per map task.  Writes with the same ``seq`` are replays; the other
     columns break such ties only so that a re-run task picks the same row.
+    Writes without a time get that of the job, ``as_of``, if given.
     """
     w = Window.partitionBy("owner_id", "url").orderBy(
         F.desc("seq"), F.asc_nulls_last("status"), F.asc_nulls_last("message"), F.asc_nulls_last("updated_at"))
     return (writes.select(*LEDGER_COLUMNS)
             .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
             .select("owner_id", "url", "status", status_defaults("message").alias("message"),
-                    "updated_at", "seq"))
+                    time_default("updated_at", as_of).alias("updated_at"), "seq"))
+
+
+def fold_writes(ledger: DataFrame, writes: DataFrame) -> DataFrame:
+    """``ledger`` with later ``writes`` folded in; the same rows as folding all writes at once.
+
+    Both sides are joined by key, so a ledger stored in buckets of (owner_id, url) stays where it is
+    and only the new writes are shuffled.
+    """
+    new = latest_writes(writes)
+    old = ledger.select(*LEDGER_COLUMNS)
+    newer = new["seq"].isNotNull() & (old["seq"].isNull() | (new["seq"] > old["seq"]))
+    same = (old["owner_id"] == new["owner_id"]) & (old["url"] == new["url"])
+    return old.join(new, same, "full_outer").select(*(F.when(newer, new[c]).otherwise(old[c]).alias(c) for c in LEDGER_COLUMNS))
+
+
+def writes_of(log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The writes of ``log`` to the (owner_id, url) of ``pairs``; the others need no folding to look these up."""
+    return log.join(pairs.select("owner_id", "url").distinct(), ["owner_id", "url"], "left_semi")
 
 
 def decode_statuses(ledger: DataFrame) -> DataFrame:
@@ -51,9 +72,14 @@ def decode_statuses(ledger: DataFrame) -> DataFrame:
     return ledger.select("owner_id", "url", "status", decode_status("status").alias("known_status"))
 
 
+def is_queued() -> Column:
+    """Whether a ledger row is in the work queue: status null, ``pending`` or ``failed`` exactly."""
+    return F.col("status").isNull() | F.col("status").isin(*QUEUED_STATUSES)
+
+
 def queued(ledger: DataFrame) -> DataFrame:
-    """Ledger rows in the work queue: status null, ``pending`` or ``failed`` exactly."""
-    return ledger.filter(F.col("status").isNull() | F.col("status").isin(*QUEUED_STATUSES))
+    """Ledger rows in the work queue."""
+    return ledger.filter(is_queued())
 
 
 def pending_urls(ledger: DataFrame) -> DataFrame:

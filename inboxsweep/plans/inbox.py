@@ -122,8 +122,10 @@ def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_thread_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median, p90 and p99 thread length per owner, by nearest rank (exact, from a length histogram)."""
-    return sketches.approx_thread_length_quantiles(inbox.messages_per_conversation(_messages(spark, data_dir)))
+    """Median, p90 and p99 thread length per owner, by nearest rank (exact, from a length histogram); null without threads."""
+    messages = _messages(spark, data_dir)
+    quantiles = sketches.approx_thread_length_quantiles(inbox.messages_per_conversation(messages))
+    return messages.select("owner_id").distinct().join(quantiles, "owner_id", "left")
 
 
 def heavy_hitter_senders(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inboxsweep.operators import ledger as L
 from inboxsweep.schemas import DRY_RUN_BATCH, UNICODE_WHITESPACE
 from inboxsweep.session import work_dir
-from inboxsweep.sources.ledger_store import read_ledger, report_path, write_snapshot
+from inboxsweep.sources.ledger_store import read_ledger, read_queue, report_path, write_snapshot
 from inboxsweep.sources.tables import read_table
 
 
@@ -50,6 +50,11 @@ def pending_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.pending_urls(current_ledger(spark, data_dir))
 
 
+def stored_queue(spark: SparkSession, ledger_root: str) -> DataFrame:
+    """The work queue of the newest snapshot under ``ledger_root``, read without the rest of the ledger."""
+    return L.pending_urls(read_queue(spark, ledger_root))
+
+
 def next_batch(spark: SparkSession, data_dir: str, n: int = DRY_RUN_BATCH) -> DataFrame:
     """The first ``n`` queued URLs per owner (5 on a dry run)."""
     return L.next_batch(current_ledger(spark, data_dir), n)
@@ -67,7 +72,8 @@ def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known ledger status of every uploaded URL row."""
-    return L.lookup_status(read_table(spark, data_dir, "url_uploads"), current_ledger(spark, data_dir))
+    uploads = read_table(spark, data_dir, "url_uploads")
+    return L.lookup_status(uploads, L.latest_writes(L.writes_of(read_table(spark, data_dir, "status_log"), uploads)))
 
 
 def _added(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -80,14 +86,16 @@ def _added(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
 
 def enqueue_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (owner_id, url) pairs that loading every uploaded list adds as pending."""
-    _, _, added = _added(spark, data_dir)
+    log = read_table(spark, data_dir, "status_log")
+    uploads = read_table(spark, data_dir, "url_uploads")
+    added = L.enqueue_new_urls(uploads, L.latest_writes(L.writes_of(log, uploads)), log.agg(F.max("seq")).scalar())
     return added.select("owner_id", "url", "batch_id", "seq")
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded list: rows, new URLs, known URLs and rejected rows."""
     uploads = read_table(spark, data_dir, "url_uploads")
-    ledger = L.latest_writes(read_table(spark, data_dir, "status_log"))
+    ledger = L.latest_writes(L.writes_of(read_table(spark, data_dir, "status_log"), uploads))
     return L.load_report(uploads, L.added_pairs(L.upload_firsts(uploads), ledger))
 
 

@@ -19,7 +19,7 @@ from inboxsweep.session import checkpoint_root, spread_for_python, work_dir
 from inboxsweep.sources.html_pages import extract_cards
 from inboxsweep.sources.ledger_store import report_path, write_snapshot
 from inboxsweep.sources.sinks import write_profiles
-from inboxsweep.sources.tables import read_table
+from inboxsweep.sources.tables import read_table, stored
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def search_profiles(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_
         max_pages = DRY_RUN_MAX_PAGES if dry_run else DEFAULT_MAX_PAGES
     facts = _stored_facts(spark, data_dir, base_url)
     cutoff = P.crawl_cutoff(facts, _pages(spark, data_dir), max_pages)
-    found = P.search_profiles(facts, cutoff)
+    found = stored(P.search_profiles(facts, cutoff), "profiles")
     if not dry_run:
         write_profiles(found, out_dir or work_dir(spark, "profile-lists"))
     return found
@@ -137,7 +137,7 @@ def enqueue_search_profiles(spark: SparkSession, data_dir: str, base_url: str =
     root = ledger_root or work_dir(spark, "ledger")
     facts = _stored_facts(spark, data_dir, base_url)
     pages = _pages(spark, data_dir)
-    found = P.search_profiles(facts, P.crawl_cutoff(facts, pages, max_pages))
+    found = stored(P.search_profiles(facts, P.crawl_cutoff(facts, pages, max_pages)), "profiles")
     owners = pages.select("search_id", "owner_id").distinct()
     log = read_table(spark, data_dir, "status_log")
     ledger = L.latest_writes(log)

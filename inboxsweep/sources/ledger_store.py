@@ -6,8 +6,8 @@ newest folder that holds ``_SUCCESS``.  A job therefore never overwrites the
 folder it is reading, a failed write leaves the previous snapshot current,
 and an older snapshot stays readable for audits until it is pruned.
 
-Snapshots are range-partitioned and sorted by (owner_id, url) before they are
-written, so every file holds a contiguous key range: Parquet min/max
+The rows of the work queue have a folder of their own, so reading the queue
+skips the rest.  Within it snapshots are range-partitioned and sorted by (owner_id, url), so every file holds a contiguous key range: Parquet min/max
 statistics then let a lookup of one owner skip most files and row groups.
 Range partitioning also splits a very large owner over several files.
 """
@@ -18,9 +18,14 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import types as T
 
+from inboxsweep.operators.ledger import is_queued
 from inboxsweep.schemas import LEDGER
 
+# Snapshots are partitioned by whether a row is in the work queue.
+_STORED = T.StructType(LEDGER.fields + [T.StructField("queued", T.BooleanType())])
+
 _VERSION = re.compile(r"^v(\d+)$")
 
 
@@ -70,12 +75,37 @@ def read_ledger(spark: SparkSession, root: str | None) -> DataFrame:
     versions = snapshot_versions(spark, root) if root else []
     if not versions:
         return spark.createDataFrame([], LEDGER)
-    return spark.read.schema(LEDGER).parquet(snapshot_path(root, versions[-1]))
+    return read_version(spark, root, versions[-1])
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """Snapshot ``version`` under ``root``."""
+    return spark.read.schema(_STORED).parquet(snapshot_path(root, version)).select(*LEDGER.fieldNames())
 
 
-def _clustered(ledger: DataFrame) -> DataFrame:
-    return (ledger.select(*LEDGER.fieldNames()).repartitionByRange("owner_id", "url")
-            .sortWithinPartitions("owner_id", "url"))
+def read_queue(spark: SparkSession, root: str) -> DataFrame:
+    """The work queue's rows of the newest snapshot under ``root``; the other rows' files are not read."""
+    versions = snapshot_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], LEDGER)
+    return spark.read.schema(_STORED).parquet(snapshot_path(root, versions[-1])).filter("queued").select(*LEDGER.fieldNames())
+
+
+def _clustered(ledger: DataFrame) -> DataFrameWriter:
+    order = ["queued", "owner_id", "url"]
+    rows = ledger.select(*LEDGER.fieldNames()).withColumn("queued", is_queued())
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("queued")
+
+
+def save_in_buckets(ledger: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Store ``ledger`` as the new table ``table`` of the session's catalog, in ``buckets`` of (owner_id, url).
+
+    `fold_writes` then joins new writes to it without moving it.  Choose buckets of a few hundred MB.
+    """
+    keys = ["owner_id", "url"]
+    (ledger.select(*LEDGER.fieldNames()).repartition(buckets, *keys).write.mode("errorifexists")
+     .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table))
+    return ledger.sparkSession.table(table)
 
 
 def write_snapshot(ledger: DataFrame, root: str) -> str:
@@ -88,7 +118,7 @@ def write_snapshot(ledger: DataFrame, root: str) -> str:
     spark = ledger.sparkSession
     versions = snapshot_versions(spark, root, unfinished=True)
     path = snapshot_path(root, (versions[-1] + 1) if versions else 1)
-    _clustered(ledger).write.mode("errorifexists").parquet(path)
+    _clustered(ledger).mode("errorifexists").parquet(path)
     return path
 
 
@@ -107,7 +137,7 @@ def write_ledger_version(ledger: DataFrame, root: str, version: int) -> str:
     """
     path = snapshot_path(root, version)
     if not is_committed(ledger.sparkSession, path):
-        write_whole(_clustered(ledger).write, ledger.sparkSession, path)
+        write_whole(_clustered(ledger), ledger.sparkSession, path)
     return path
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from inboxsweep.operators import ledger as L
 from inboxsweep.operators import outcomes as O
 from inboxsweep.schemas import LEDGER, REMOVAL_ATTEMPTS
-from inboxsweep.sources.ledger_store import read_ledger, snapshot_versions, write_ledger_version, write_snapshot
+from inboxsweep.sources.ledger_store import read_ledger, read_version, snapshot_versions, write_ledger_version, write_snapshot
 from inboxsweep.sources.tables import read_table, stream_table
 from inboxsweep.streaming.common import batch_ids, output_root, read_log, run_available, write_batch
 
@@ -102,8 +102,9 @@ def stream_run_outcomes(spark: SparkSession, data_dir: str, out_root: str | None
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Fold removal attempts into the ledger as they arrive; resumable and replay-safe.
 
-    The ledger before the runs (the fold of ``status_log``) is stored once as
-    snapshot ``v1`` of the output.  Each micro-batch logs its raw attempts
+    The ledger before the runs (the fold of ``status_log``) is stored as
+    snapshot ``v1`` of the output when the stream first runs; each later call
+    folds the writes that ``status_log`` has gained into the result.  Each micro-batch logs its raw attempts
     and updates the per-run tables; normally it then logs only its own kept
     writes under ``writes/batch_id=<id>``, and every ``COMPACT_EVERY`` batches
     the write log is folded into a snapshot ``v<batch id + 2>``.  When a late
@@ -130,11 +131,11 @@ def stream_run_outcomes(spark: SparkSession, data_dir: str, out_root: str | None
 
     run_available(stream_table(spark, data_dir, "removal_attempts", max_files_per_trigger), sink,
                   f"{root}/_checkpoint")
-    return _current_ledger(spark, root)
+    return L.latest_writes(_current_ledger(spark, root).unionByName(read_table(spark, data_dir, "status_log").select(*L.LEDGER_COLUMNS)))
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(LEDGER).parquet(f"{root.rstrip('/')}/v00000001")
+    return read_version(spark, root, 1)
 
 
 def stream_run_tally(spark: SparkSession, data_dir: str, out_root: str | None = None,

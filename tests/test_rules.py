@@ -24,19 +24,24 @@ def _col(spark, values, fn):
 
 
 def test_profile_url_rules(spark):
-    values = ["/in/ovid-7", "/in/mara-q?from=list&n=2", "/company/in", None, "", "in/x",
-              "www.example.com/in/x", "http://other.example/in/x/#top", "/x?next=/in/y", "//host/in/x"]
-    assert _col(spark, values, normalize_profile_url) == [
-        BASE + "/in/ovid-7", BASE + "/in/mara-q", None, None, None, None, None,
-        "http://other.example/in/x/#top", BASE + "/x", BASE + "//host/in/x"]
+    cases = {
+        "//host/in/x": BASE + "//host/in/x",  # starts with a slash, so the base goes before it
+        "https://people.example/in/zoë/?a=/in/b&a=c": "https://people.example/in/zoë/",
+        "/x?next=/in/y": BASE + "/x",  # the marker may stand in the query
+        "http://other.example/in/x/#top": "http://other.example/in/x/#top",
+        "/IN/case": None,
+        "in/x": None,
+        "www.example.com/in/x": None,
+        "": None,
+    }
+    assert _col(spark, [*cases, None], normalize_profile_url) == [*cases.values(), None]
 
 
 def test_name_rules(spark):
-    values = ["Mara Quill", "Ovid Tarn • 3rd+", "Pia Holm\nBaker", "\nAnn", None, "",
-              " Ann Lee • 2nd", "Bo　"]
-    assert _col(spark, values, clean_profile_name) == ["Mara Quill", "Ovid Tarn", "Pia Holm", "", "", "", "Ann Lee", "Bo"]
-    df = spark.createDataFrame([("Ann", "Lee"), ("Bo", None), (None, "Wu"), ("Cy ", " Fox")], "f string, l string")
-    assert [r[0] for r in df.select(full_name("f", "l")).collect()] == ["Ann Lee", None, None, "Cy   Fox"]
+    cases = {"Bo\u3000": "Bo", "\nTessa": "", " Jun Abara • 2nd\nFriend": "Jun Abara", "•": "", "Noor • Sand • 1st": "Noor", "": ""}
+    assert _col(spark, [*cases, None], clean_profile_name) == [*cases.values(), ""]
+    df = spark.createDataFrame([(None, "Wu"), ("Cy ", " Fox"), ("Bo", None), ("", "")], "f string, l string")
+    assert [r[0] for r in df.select(full_name("f", "l")).collect()] == [None, "Cy   Fox", None, " "]
 
 
 def _attempts(spark, rows):

@@ -59,6 +59,9 @@ class Tree(HTMLParser):
         self.size, self.linked = [0], [0]
         self.hidden = self.links = 0
         self.part: list[str] = []
+        unfinished = page.rfind("<")
+        if page[unfinished + 1 : unfinished + 2].isalpha() and ">" not in page[unfinished:] and unfinished >= 0:
+            page = page[:unfinished]  # a tag that the page breaks off in is dropped
         self.feed(page)
         self.close()
         self.end_text()

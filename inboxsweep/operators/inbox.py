@@ -58,9 +58,13 @@ def thread_sender_counts(messages: DataFrame) -> DataFrame:
 
     Messages without a thread count for no sender, so each owner has one row for all of them.
     """
-    msgs = (unique_messages(messages.select("msg_id", "owner_id", "conversation_id", "sender"))
-            .withColumn("sender", F.when(F.col("conversation_id").isNotNull(), F.col("sender"))))
-    return msgs.groupBy("owner_id", "conversation_id", "sender").agg(F.count(F.lit(1)).alias("n"))
+    return sender_counts(unique_messages(messages.select("msg_id", "owner_id", "conversation_id", "sender")))
+
+
+def sender_counts(distinct_messages: DataFrame) -> DataFrame:
+    """:func:`thread_sender_counts` of messages that hold each message once."""
+    sender = F.when(F.col("conversation_id").isNotNull(), F.col("sender")).alias("sender")
+    return distinct_messages.groupBy("owner_id", "conversation_id", sender).agg(F.count(F.lit(1)).alias("n"))
 
 
 def conversation_summary(messages: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -254,3 +258,60 @@ def shared_candidates(summary: DataFrame, contacts: DataFrame, min_messages: int
     return (threads.groupBy("url")
             .agg(F.count_distinct("owner_id").alias("owners"), F.count(F.lit(1)).alias("threads"),
                  F.sum("from_count").alias("messages")))
+
+
+def _by_owner_or_profile(messages: DataFrame, accounts: DataFrame) -> DataFrame:
+    # Distinct messages with ``is_owner``: sent under the owner's name or from the owner's profile.
+    msgs = unique_messages(messages.select("msg_id", "owner_id", "conversation_id", "sender", "sender_profile_url",
+                                           "recipients", "sent_at"))
+    own = (F.coalesce(F.col("sender") == F.col("display_name"), F.lit(False))
+           | F.coalesce(F.col("sender_profile_url") == F.col("profile_url"), F.lit(False)))
+    return (msgs.join(accounts.select("owner_id", "display_name", "profile_url"), "owner_id", "left")
+            .withColumn("is_owner", own).withColumn("has_account", F.col("display_name").isNotNull())
+            .drop("sender", "display_name", "profile_url"))
+
+
+def contact_overview(messages: DataFrame, accounts: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per contact of an owner: messages received from the profile and sent to one of its names, and the last of each.
+
+    ``recipients`` is a list of names set apart by commas.  A message to a name that several contacts
+    share counts for each of them, and once for a contact that it names twice.
+    """
+    msgs = _by_owner_or_profile(messages, accounts)
+    listed = contacts.filter(F.col("url").isNotNull())
+    received = (msgs.filter(~F.col("is_owner"))
+                .groupBy("owner_id", F.col("sender_profile_url").alias("url"))
+                .agg(F.count(F.lit(1)).alias("received"), F.max("sent_at").alias("last_received_at")))
+    names = (listed.select("owner_id", F.trim(full_name("first_name", "last_name")).alias("name"), "url")
+             .filter(F.col("name") != "").distinct())
+    addressed = F.array_distinct(F.transform(F.split("recipients", ","), lambda name: F.trim(name)))
+    sent = (msgs.filter("is_owner").select("owner_id", "msg_id", "sent_at", F.explode(addressed).alias("name"))
+            .join(names, ["owner_id", "name"]).select("owner_id", "url", "msg_id", "sent_at").distinct()
+            .groupBy("owner_id", "url").agg(F.count(F.lit(1)).alias("sent"), F.max("sent_at").alias("last_sent_at")))
+    return (listed.select("owner_id", "url").distinct()
+            .join(received, ["owner_id", "url"], "left").join(sent, ["owner_id", "url"], "left")
+            .select("owner_id", "url", F.coalesce("received", F.lit(0)).cast("long").alias("received"),
+                    F.coalesce("sent", F.lit(0)).cast("long").alias("sent"), "last_received_at", "last_sent_at"))
+
+
+def overlooked_candidates(messages: DataFrame, accounts: DataFrame, contacts: DataFrame, candidates: DataFrame,
+                          min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:
+    """Contacts with ``min_messages`` or more messages in a thread since the owner last wrote there.
+
+    Senders are known by their profile, so the spelling of a name doesn't matter.  ``candidates``
+    (owner_id, url) are left out.  The owner's last message is one row per thread, joined to the other
+    messages, so a very long thread is never gathered in one task.
+    """
+    thread = ["owner_id", "conversation_id"]
+    msgs = (_by_owner_or_profile(messages, accounts).filter(F.col("conversation_id").isNotNull() & F.col("has_account"))
+            .withColumn("at", F.struct("sent_at", "msg_id")))
+    replies = msgs.filter("is_owner").groupBy(*thread).agg(F.max("at").alias("reply"))
+    people = (contacts.filter(F.col("url").isNotNull()).select("owner_id", "url")
+              .join(candidates, ["owner_id", "url"], "left_anti"))
+    return (msgs.filter(~F.col("is_owner")).withColumnRenamed("sender_profile_url", "url")
+            .join(people, ["owner_id", "url"], "left_semi").join(replies, thread, "left")
+            .filter(F.col("reply").isNull() | (F.col("at") > F.col("reply")))
+            .groupBy(*thread, "url")
+            .agg(F.count(F.lit(1)).alias("unanswered"), F.max("reply.sent_at").alias("last_reply_at"),
+                 F.max("sent_at").alias("last_sent_at"))
+            .filter(F.col("unanswered") >= min_messages))

@@ -13,11 +13,15 @@ into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxsweep.functions.status import classify_attempt, label_http_error, outcome_to_ledger
-from inboxsweep.operators.ledger import latest_writes
+from inboxsweep.operators.ledger import latest_writes, writes_of
+from inboxsweep.schemas import QUEUED_STATUSES
+
+SLICE = 1_000_000  # write positions that one task looks through for one URL
+
 
 def is_fatal() -> Column:
     """True for an attempt that ends its run: a timeout or an HTTP error."""
@@ -109,3 +113,46 @@ def owner_removal_progress(kept: DataFrame) -> DataFrame:
     return (kept.filter(~F.col("dry_run"))
             .groupBy("owner_id", F.to_date("attempted_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("attempts"), n("success"), n("failed"), n("skipped")))
+
+
+def status_before(writes: DataFrame, moments: DataFrame, slice_size: int = SLICE) -> DataFrame:
+    """``moments`` (owner_id, url, seq and others) with ``found``: the URL's latest write below that seq.
+
+    ``found`` is a struct of the write's seq and status, null without such a write.  Writes and moments
+    are sorted together once instead of being joined pair by pair.  Write order is cut into slices, so a
+    URL written very often is spread over many tasks; a slice starts from the last write of those before it.
+    """
+    pair = ["owner_id", "url"]
+    asked = F.struct(*[c for c in moments.columns if c not in (*pair, "seq")])
+    events = (writes.select(*pair, "seq", F.struct("seq", "status").alias("write"))
+              .unionByName(moments.select(*pair, "seq", asked.alias("asked")), allowMissingColumns=True)
+              .withColumn("slice", F.floor(F.col("seq") / slice_size)))
+    # At the same seq a moment comes before the write, which it doesn't see.
+    within = (Window.partitionBy(*pair, "slice").orderBy("seq", F.col("asked").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy(*pair).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (events.groupBy(*pair, "slice").agg(F.max("write").alias("write"))
+               .select(*pair, "slice", F.last("write", ignorenulls=True).over(earlier).alias("carried")))
+    return (events.withColumn("latest", F.last("write", ignorenulls=True).over(within))
+            .filter(F.col("asked").isNotNull()).join(carried, [*pair, "slice"])
+            .select(*pair, "seq", "asked.*", F.coalesce("latest", "carried").alias("found")))
+
+
+def visit_audit(attempts: DataFrame, log: DataFrame) -> DataFrame:
+    """Every attempt that runs made, judged by the ledger that its run found when it began.
+
+    ``verdict`` is ``repeated`` for a profile that the run had visited before, ``untracked`` without a ledger
+    row, ``queued`` if the profile was in the work queue, else ``not_queued``.
+    """
+    visit = ["run_id", "owner_id", "url"]
+    kept = kept_outcomes(attempts)
+    begins = attempts.groupBy("run_id").agg(F.min("seq").alias("seq"))
+    visits = kept.groupBy(*visit).agg(F.min("seq").alias("first_seq")).join(begins, "run_id")
+    writes = log.select("owner_id", "url", "seq", "status").unionByName(
+        attempt_writes(kept).select("owner_id", "url", "seq", "status"))
+    found = status_before(writes_of(writes, visits), visits).drop("seq")
+    status = F.col("found.status")
+    verdict = (F.when(F.col("seq") > F.col("first_seq"), "repeated").when(F.col("found").isNull(), "untracked")
+               .when(status.isin(*QUEUED_STATUSES), "queued").otherwise("not_queued"))
+    return (kept.select("seq", *visit).join(found, visit, "left")
+            .select("seq", *visit, status.alias("ledger_status"), verdict.alias("verdict")))

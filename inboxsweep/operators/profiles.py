@@ -236,6 +236,23 @@ def search_changes(found: DataFrame, cutoff: DataFrame) -> DataFrame:
         F.col("old.ordinal").alias("old_ordinal"), F.col("new.ordinal").alias("new_ordinal"), change.alias("change"))
 
 
+def search_roster(found: DataFrame, cutoff: DataFrame) -> DataFrame:
+    """Everyone a search finds: people of its latest complete crawl and all later ones, or of all crawls if none is complete.
+
+    ``found`` and ``cutoff`` are keyed as for :func:`search_changes`.  A crawl is complete when it stopped at
+    the last page; one that broke off adds people but removes nobody.  A person's latest sighting counts.
+    """
+    crawls = cutoff.select("search_id.*", "stop_reason")
+    complete = (crawls.filter(F.col("stop_reason") == "no_next")
+                .groupBy("search_id").agg(F.max("crawl_no").alias("since")))
+    people = (found.select("search_id.*", "ordinal", "name", "url", "location").join(complete, "search_id", "left")
+              .filter(F.col("since").isNull() | (F.col("crawl_no") >= F.col("since")))
+              .groupBy("search_id", "url").agg(F.max(F.struct("crawl_no", "ordinal", "name", "location")).alias("last")))
+    order = Window.partitionBy("search_id").orderBy(F.desc("last.crawl_no"), "last.ordinal")
+    return people.select("search_id", F.row_number().over(order).alias("ordinal"), "last.name", "url", "last.location",
+                         "last.crawl_no")
+
+
 def search_summary(pages: DataFrame, cutoff: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per search: pages saved and read, profiles found and why the crawl stopped.
 

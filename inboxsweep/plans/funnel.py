@@ -9,7 +9,7 @@ from inboxsweep.functions.status import decode_status
 from inboxsweep.operators import inbox as I
 from inboxsweep.operators import ledger as L
 from inboxsweep.operators import outcomes as O
-from inboxsweep.plans.inbox import REMOVAL_CANDIDATES_SQL
+from inboxsweep.plans.inbox import REMOVAL_CANDIDATES_SQL, TOLD_APART_CTE
 from inboxsweep.plans.ledger import KNOWN_STATUSES_SQL, LEDGER_CTE
 from inboxsweep.plans.outcomes import APPLIED_LEDGER_CTE
 from inboxsweep.schemas import DEFAULT_MIN_MESSAGES
@@ -67,6 +67,17 @@ def cleanup_funnel(spark: SparkSession, data_dir: str, min_messages: int = DEFAU
                                   for c in ("candidate_urls", "tracked", "removed")]))
 
 
+def contact_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contact: messages received and sent, the last of each, and the status after all recorded runs."""
+    found = I.contact_overview(read_table(spark, data_dir, "inbox_messages"), read_table(spark, data_dir, "accounts"),
+                               read_table(spark, data_dir, "contacts"))
+    pairs = read_table(spark, data_dir, "contacts").select("owner_id", "url")
+    kept = O.kept_outcomes(read_table(spark, data_dir, "removal_attempts"))
+    writes = read_table(spark, data_dir, "status_log").select(*L.LEDGER_COLUMNS).unionByName(O.attempt_writes(kept))
+    ledger = L.latest_writes(L.writes_of(writes, pairs)).select("owner_id", "url", "status")
+    return found.join(ledger, ["owner_id", "url"], "left")
+
+
 # What the jobs above return, stated as DuckDB SQL over the stored tables registered as views under
 # their names; the tests compare the jobs above with these statements.
 
@@ -91,3 +102,18 @@ FROM accounts acc LEFT JOIN per_owner USING (owner_id)"""
 
 
 ENQUEUE_CANDIDATES_SQL, CLEANUP_FUNNEL_SQL = _funnel_sql()
+
+CONTACT_OVERVIEW_SQL = f"""WITH {APPLIED_LEDGER_CTE}, {TOLD_APART_CTE},
+received AS (SELECT owner_id, sender_profile_url AS url, count(*) AS n, max(sent_at) AS last_at
+             FROM told WHERE NOT own GROUP BY owner_id, sender_profile_url),
+addressed AS (SELECT owner_id, msg_id, sent_at, trim(unnest(string_split(recipients, ',')), ' ') AS name FROM told WHERE own),
+reached AS (SELECT DISTINCT c.owner_id, c.url, a.msg_id, a.sent_at
+            FROM contacts c JOIN addressed a
+              ON a.owner_id = c.owner_id AND a.name = trim(c.first_name || ' ' || c.last_name, ' ') AND a.name <> ''),
+sent AS (SELECT owner_id, url, count(*) AS n, max(sent_at) AS last_at FROM reached GROUP BY owner_id, url)
+SELECT c.owner_id, c.url, coalesce(r.n, 0) AS received, coalesce(s.n, 0) AS sent,
+       r.last_at AS last_received_at, s.last_at AS last_sent_at, l.status
+FROM (SELECT DISTINCT owner_id, url FROM contacts WHERE url IS NOT NULL) c
+LEFT JOIN received r ON r.owner_id = c.owner_id AND r.url = c.url
+LEFT JOIN sent s ON s.owner_id = c.owner_id AND s.url = c.url
+LEFT JOIN applied l ON l.owner_id = c.owner_id AND l.url = c.url"""

@@ -55,6 +55,14 @@ def candidate_review(spark: SparkSession, data_dir: str, min_messages: int = DEF
     return sheet
 
 
+def overlooked_candidates(spark: SparkSession, data_dir: str, min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:
+    """Contacts who keep writing without an answer but aren't on the candidate list."""
+    contacts = read_table(spark, data_dir, "contacts")
+    listed = inbox.removal_candidates(_summary(spark, data_dir), contacts, min_messages)
+    return inbox.overlooked_candidates(_messages(spark, data_dir), read_table(spark, data_dir, "accounts"), contacts,
+                                       listed.select("owner_id", "url"), min_messages)
+
+
 def unmatched_senders(spark: SparkSession, data_dir: str, min_messages: int = DEFAULT_MIN_MESSAGES) -> DataFrame:
     """Qualifying unreplied senders who match no contact with a URL."""
     return inbox.unmatched_senders(_summary(spark, data_dir), read_table(spark, data_dir, "contacts"), min_messages)
@@ -256,3 +264,23 @@ SELECT b.owner_id, b.url, max(b.sender) FILTER (WHERE age = 1) AS from_name,
        coalesce(max(a.n), 0) AS answered_threads, max(b.sent_at) AS last_sent_at,
        max(b.content) FILTER (WHERE age = 1) AS last_message
 FROM behind b LEFT JOIN answered a ON a.owner_id = b.owner_id AND a.url = b.url GROUP BY b.owner_id, b.url"""
+
+# Distinct messages, told apart by the owner's name or profile.
+TOLD_APART_CTE = """
+told AS (SELECT DISTINCT m.*, coalesce(m.sender = a.display_name, false)
+                         OR coalesce(m.sender_profile_url = a.profile_url, false) AS own, a.owner_id IS NOT NULL AS has_account
+         FROM inbox_messages m LEFT JOIN accounts a ON a.owner_id = m.owner_id)
+"""
+
+OVERLOOKED_CANDIDATES_SQL = f"""WITH candidates AS ({REMOVAL_CANDIDATES_SQL}), {TOLD_APART_CTE},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY owner_id, conversation_id ORDER BY sent_at, msg_id) AS n
+             FROM told WHERE has_account AND conversation_id IS NOT NULL),
+since AS (SELECT *, max(n) FILTER (WHERE own) OVER thread AS reply_n, max(sent_at) FILTER (WHERE own) OVER thread AS reply_at
+          FROM numbered WINDOW thread AS (PARTITION BY owner_id, conversation_id))
+SELECT owner_id, conversation_id, sender_profile_url AS url, count(*) AS unanswered,
+       max(reply_at) AS last_reply_at, max(sent_at) AS last_sent_at
+FROM since s
+WHERE NOT own AND n > coalesce(reply_n, 0)
+  AND EXISTS (SELECT 1 FROM contacts c WHERE c.owner_id = s.owner_id AND c.url = s.sender_profile_url)
+  AND NOT EXISTS (SELECT 1 FROM candidates c WHERE c.owner_id = s.owner_id AND c.url = s.sender_profile_url)
+GROUP BY owner_id, conversation_id, sender_profile_url HAVING count(*) >= 3"""

@@ -101,6 +101,11 @@ def attempts_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.attempts_per_url(_kept(spark, data_dir))
 
 
+def visit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that runs made, and whether the profile was in the work queue when the run began."""
+    return O.visit_audit(_attempts(spark, data_dir), read_table(spark, data_dir, "status_log"))
+
+
 # What the jobs above return, stated as DuckDB SQL over the stored tables registered as views under
 # their names; the tests compare the jobs above with these statements.
 
@@ -229,3 +234,14 @@ SELECT coalesce(b.owner_id, a.owner_id) AS owner_id, coalesce(b.url, a.url) AS u
        a.message AS message_after, a.seq AS seq_after
 FROM before b FULL OUTER JOIN applied a ON a.owner_id = b.owner_id AND a.url = b.url
 WHERE b.status IS DISTINCT FROM a.status OR b.message IS DISTINCT FROM a.message"""
+
+VISIT_AUDIT_SQL = f"""WITH {APPLIED_LEDGER_CTE},
+begins AS (SELECT run_id, min(seq) AS begin_seq FROM removal_attempts GROUP BY run_id),
+found AS (SELECT k.seq, arg_max(struct_pack(s := w.status), w.seq) AS write
+          FROM kept k JOIN begins b USING (run_id)
+          JOIN writes w ON w.owner_id = k.owner_id AND w.url = k.url AND w.seq < b.begin_seq GROUP BY k.seq)
+SELECT k.seq, k.run_id, k.owner_id, k.url, f.write.s AS ledger_status,
+       CASE WHEN row_number() OVER (PARTITION BY k.run_id, k.owner_id, k.url ORDER BY k.seq) > 1 THEN 'repeated'
+            WHEN f.seq IS NULL THEN 'untracked'
+            WHEN f.write.s IN ('pending', 'failed') THEN 'queued' ELSE 'not_queued' END AS verdict
+FROM kept k LEFT JOIN found f ON f.seq = k.seq"""

@@ -110,9 +110,8 @@ def search_summary(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_B
     return P.search_summary(pages, cutoff, P.first_sightings(P.kept_profiles(facts, cutoff)))
 
 
-def search_changes(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL,
-                   max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
-    """Who entered, left or moved within a search from one crawl of it to the next (``recrawled_pages``)."""
+def _crawls(spark: SparkSession, data_dir: str, base_url: str, max_pages: int) -> tuple[DataFrame, DataFrame]:
+    # People and cutoff of every crawl in ``recrawled_pages``; their search_id is (search_id, crawl_no).
     checkpoint_root(spark)
     pages = read_table(spark, data_dir, "recrawled_pages").drop("owner_id", "fetched_at")
     parsed = extract_cards(spread_for_python(pages)).withColumn("search_id", F.struct("search_id", "crawl_no"))
@@ -121,7 +120,24 @@ def search_changes(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_B
     once = facts.groupBy("search_id", "page_no").agg(F.min("page_id").alias("page_id")).select("page_id")
     facts = facts.join(once, "page_id", "left_semi")
     cutoff = P.crawl_cutoff(facts, facts, max_pages)
-    return P.search_changes(P.search_profiles(facts, cutoff), cutoff)
+    return P.search_profiles(facts, cutoff), cutoff
+
+
+def search_changes(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL,
+                   max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Who entered, left or moved within a search from one crawl of it to the next (``recrawled_pages``)."""
+    return P.search_changes(*_crawls(spark, data_dir, base_url, max_pages))
+
+
+def search_roster(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL,
+                  max_pages: int = DEFAULT_MAX_PAGES, out_dir: str | None = None) -> DataFrame:
+    """The full list of people per search, from its latest complete crawl and those after it (``recrawled_pages``).
+
+    Also written as CSV per search (header ``Name,URL,Location``) to ``out_dir``, by default a new work folder.
+    """
+    roster = stored(P.search_roster(*_crawls(spark, data_dir, base_url, max_pages)), "roster")
+    write_profiles(roster, out_dir or work_dir(spark, "rosters"))
+    return roster
 
 
 def enqueue_search_profiles(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL,

@@ -47,6 +47,9 @@ CASES = {
     "http_error_summary": (outcomes.http_error_summary, outcomes.HTTP_ERROR_SUMMARY_SQL),
     "attempts_per_url": (outcomes.attempts_per_url, outcomes.ATTEMPTS_PER_URL_SQL),
     "enqueue_candidates": (funnel.enqueue_candidates, funnel.ENQUEUE_CANDIDATES_SQL),
+    "visit_audit": (outcomes.visit_audit, outcomes.VISIT_AUDIT_SQL),
+    "contact_overview": (funnel.contact_overview, funnel.CONTACT_OVERVIEW_SQL),
+    "overlooked_candidates": (inbox.overlooked_candidates, inbox.OVERLOOKED_CANDIDATES_SQL),
     "cleanup_funnel": (funnel.cleanup_funnel, funnel.CLEANUP_FUNNEL_SQL),
 }
 

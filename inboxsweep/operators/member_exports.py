@@ -7,9 +7,11 @@ per file (``upload_id``, ``owner_id``, ``uploaded_at``); a member's files are or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inboxsweep.operators.ledger import enqueue_urls, pending_rows
+from inboxsweep.schemas import QUEUED_STATUSES
 from inboxsweep.sources.csv_exports import MESSAGE_COLUMNS
 
 # Fields that make two records the same message; threads move between folders.
@@ -68,14 +70,19 @@ def contact_history(contacts: DataFrame, files: DataFrame) -> DataFrame:
                        ended_by.alias("ended_by"))
 
 
+def newest_files(files: DataFrame) -> DataFrame:
+    """Each owner's newest file: owner_id, upload_id and its time as ``checked_at``."""
+    return (files.groupBy("owner_id").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("file"))
+            .select("owner_id", "file.upload_id", F.col("file.uploaded_at").alias("checked_at")))
+
+
 def check_removals(ledger: DataFrame, contacts: DataFrame, files: DataFrame) -> DataFrame:
     """Removals in ``ledger`` that the owner's newest contact export can confirm or refute.
 
     Only removals before that export are judged.  ``status`` and ``message``
     are those after the check; ``checked_at`` is the time of the export.
     """
-    newest = (files.groupBy("owner_id").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("file"))
-              .select("owner_id", "file.upload_id", F.col("file.uploaded_at").alias("checked_at")))
+    newest = newest_files(files)
     listed = (contacts.filter(F.col("url").isNotNull()).join(newest.select("upload_id"), "upload_id", "left_semi")
               .select("upload_id", "url").distinct().withColumn("listed", F.lit(True)))
     still = F.coalesce("listed", F.lit(False))
@@ -85,3 +92,27 @@ def check_removals(ledger: DataFrame, contacts: DataFrame, files: DataFrame) ->
             .select("owner_id", "url", "upload_id", still.alias("still_contact"),
                     F.when(still, "failed").otherwise(F.col("status")).alias("status"),
                     F.when(still, STILL_LISTED).otherwise(F.col("message")).alias("message"), "checked_at"))
+
+
+def round_writes(ledger: DataFrame, checked: DataFrame, candidates: DataFrame, as_of: Column) -> DataFrame:
+    """What a cleanup round writes to ``ledger``, with the ``reason`` of each write.
+
+    People that :func:`check_removals` finds still listed are ``failed`` again (``still_contact``), and
+    candidates without a known status become ``pending`` (``new``).  A known status is never replaced by the
+    latter, so no URL is written twice, and a second round over the resulting ledger writes nothing.
+    """
+    seq = F.coalesce(ledger.agg(F.max("seq")).scalar(), F.lit(0)) + 1
+    again = checked.filter("still_contact").select(
+        "owner_id", "url", "status", "message", as_of.alias("updated_at"), seq.alias("seq"))
+    return (again.withColumn("reason", F.lit("still_contact"))
+            .unionByName(pending_rows(enqueue_urls(candidates, ledger), seq, as_of).withColumn("reason", F.lit("new"))))
+
+
+def round_queue(ledger: DataFrame, writes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Whom the next run must visit, from the ledger after a round's ``writes``, with the reason and message count."""
+    counts = candidates.groupBy("owner_id", "url").agg(F.max("from_count").alias("from_count"))
+    return (ledger.filter(F.col("status").isin(*QUEUED_STATUSES))
+            .join(writes.select("owner_id", "url", "reason"), ["owner_id", "url"], "left")
+            .join(counts, ["owner_id", "url"], "left")
+            .select("owner_id", "url", "status", "message", "updated_at", F.coalesce("reason", F.lit("kept")).alias("reason"),
+                    "from_count"))

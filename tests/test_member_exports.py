@@ -8,7 +8,12 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from inboxsweep.operators.ledger import latest_writes
+from inboxsweep.operators.member_exports import round_writes
 from inboxsweep.plans import exports, inbox, outcomes, profiles
+from inboxsweep.schemas import LEDGER, STATUSES
 from inboxsweep.sources.csv_exports import CONTACT_COLUMNS, MESSAGE_COLUMNS
 from inboxsweep.sources.ledger_store import read_ledger
 from tests.compare import assert_same, duckdb_over
@@ -87,15 +92,90 @@ def test_verified_removals(spark, data_root, scratch, folder):
     assert all(after[key[:2]] == key[4] for key in want)
 
 
-def test_search_changes(spark, data_root, scratch):
-    # Each crawl as a search of its own, compared in a loop.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cleanup_round(spark, data_root, scratch, folder):
+    data_dir, root = os.path.join(data_root, folder), os.path.join(scratch, "ledger")
+    names = {r.owner_id: r.display_name for r in spark.read.parquet(os.path.join(data_dir, "accounts.parquet")).collect()}
+    members = _files(data_dir, "connections")
+    as_of = pd.read_parquet(os.path.join(data_dir, "member_exports.parquet")).uploaded_at.max().to_pydatetime()
+
+    threads = defaultdict(set)
+    for owner, files in _files(data_dir, "messages").items():
+        for _, _, records in files:
+            for r in records:
+                if r["conversation_id"]:
+                    threads[owner, r["conversation_id"]].add(tuple(v for k, v in r.items() if k != "folder") + (r["sender"],))
+    counts = {}
+    for (owner, _), messages in threads.items():
+        senders = Counter(m[-1] for m in messages)
+        for person in members[owner][-1][2] if members.get(owner) and names.get(owner) not in senders else ():
+            if person["url"] and person["first_name"] and person["last_name"]:
+                n = senders[f"{person['first_name']} {person['last_name']}"]
+                if n >= 3:
+                    counts[owner, person["url"]] = max(n, counts.get((owner, person["url"]), 0))
+
+    ledger = {(r.owner_id, r.url): (r.status, r.message, r.updated_at, "kept") for r in outcomes.applied_ledger(spark, data_dir).collect()}
+    for (owner, url), (status, _, at, _) in list(ledger.items()):
+        if status == "success" and members.get(owner) and at < members[owner][-1][1] and url in {r["url"] for r in members[owner][-1][2]}:
+            ledger[owner, url] = ("failed", "Removal verification failed", as_of, "still_contact")
+    for key in counts:
+        if key not in ledger or ledger[key][0] not in STATUSES:
+            ledger[key] = ("pending", "", as_of, "new")
+    want = Counter((*key, *row, counts.get(key)) for key, row in ledger.items() if row[0] in ("pending", "failed"))
+    assert {"kept", "still_contact", "new"} == {row[5] for row in want}
+    assert _rows(exports.cleanup_round(spark, data_dir, ledger_root=root)) == want
+    assert {(r.owner_id, r.url): r.status for r in read_ledger(spark, root).collect()} == {k: v[0] for k, v in ledger.items()}
+
+
+def test_second_cleanup_round_writes_nothing(spark):
+    # Made-up ledger, check and candidates.
+    at = dt.datetime(2024, 1, 2)
+    ledger = spark.createDataFrame([(1, "a", "success", "", at, 5), (1, "b", "odd", "", at, 6), (1, "c", "success", "", at, 7)], LEDGER)
+    checked = spark.createDataFrame([(1, "a", True, "failed", "listed")], "owner_id long, url string, still_contact boolean, status string, message string")
+    candidates = spark.createDataFrame([(1, "b"), (1, "b"), (1, "c"), (2, "d")], "owner_id long, url string")
+    stamp = F.lit(at).cast("timestamp_ntz")
+    writes = round_writes(ledger, checked, candidates, stamp)
+    assert {(r.owner_id, r.url, r.status, r.seq, r.reason) for r in writes.collect()} == {
+        (1, "a", "failed", 8, "still_contact"), (1, "b", "pending", 8, "new"), (2, "d", "pending", 8, "new")}
+    after = latest_writes(ledger.unionByName(writes.drop("reason")))
+    # "a" is failed now, so a check of removals no longer returns it.
+    assert round_writes(after, checked.filter("false"), candidates, stamp).count() == 0
+
+
+def _single_crawls(spark, data_root, scratch):
+    # Each crawl as a search of its own.
     pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "recrawled_pages.parquet"))
     apart = pages.selectExpr("page_id", "search_id * 100 + crawl_no as search_id", "owner_id", "'' as keywords", "page_no", "fetched_at", "timed_out", "html")
     apart.write.parquet(os.path.join(scratch, "saved_pages.parquet"))
     stops = {r.search_id: r.stop_reason for r in profiles.search_summary(spark, scratch).collect()}
-    found, want, previous = defaultdict(dict), Counter(), {}
+    found = defaultdict(dict)
     for r in profiles.search_profiles(spark, scratch, dry_run=True, max_pages=100).collect():
         found[r.search_id][r.url] = r
+    return stops, found
+
+
+def test_search_roster(spark, data_root, scratch):
+    stops, found = _single_crawls(spark, data_root, scratch)
+    taken, want = defaultdict(list), Counter()
+    for crawl in sorted(stops):
+        if stops[crawl] == "no_next":
+            taken[crawl // 100] = []
+        taken[crawl // 100].append(crawl)
+    for search, crawls in taken.items():
+        seen = {}
+        for crawl in reversed(crawls):
+            for r in sorted(found[crawl].values(), key=lambda r: r.ordinal):
+                seen.setdefault(r.url, (r.name, r.url, r.location, crawl % 100))
+        want.update((search, n, *person) for n, person in enumerate(seen.values(), 1))
+    lists = os.path.join(scratch, "lists")
+    got = profiles.search_roster(spark, os.path.join(data_root, "sf0.01"), out_dir=lists)
+    assert want and _rows(got) == want
+    assert spark.read.option("header", True).csv(lists).count() == len(want)
+
+
+def test_search_changes(spark, data_root, scratch):
+    stops, found = _single_crawls(spark, data_root, scratch)
+    want, previous = Counter(), {}
     for crawl in sorted(found):
         search, number = divmod(crawl, 100)
         if search in previous:

@@ -41,6 +41,9 @@ UNSET = np.uint64(2**64 - 1)
 #: Shingles that are signed together: bounds a task's memory at about 100 MB.
 BLOCK = 500_000
 
+#: Classes with at least this fraction of all documents are broadcast: this many rows of 40 bytes at most.
+LARGE_CLASSES = 10_000
+
 #: Counters of shingle frequencies; sharing one only makes the prefix filter less selective.
 COUNTERS = 1 << 18
 
@@ -188,6 +191,20 @@ def _rest(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return found.select("a", "b").distinct()
 
 
+def _copies(full: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) from each document of a class of equal sets to the class's smallest id.
+
+    The largest classes are sent to the documents, so that no task gets all documents of one.
+    """
+    repeated = classes.where("first < last").select("set_key", "first", "n")
+    total = classes.agg(F.sum("n")).first()[0] or 0
+    is_large = F.col("n") * LARGE_CLASSES >= total
+    large = F.broadcast(repeated.where(is_large).drop("n"))
+    others = full.join(large, "set_key", "left_anti").join(repeated.where(~is_large).drop("n"), "set_key")
+    return (full.join(large, "set_key").unionByName(others).where("id != first")
+            .select(F.col("id").alias("a"), F.col("first").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component)`` per distinct id: documents linked at ``percent`` % similarity or more.
@@ -197,8 +214,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     signed = stored(texts.mapInArrow(_signed(shingle_words), "id long, n_shingles long, set_key binary, bands array<long>"), "signed")
     full = signed.where("n_shingles > 0")
-    classes = full.groupBy("set_key").agg(F.min("id").alias("first"))
-    members = stored(full.select("id", "n_shingles", "set_key").join(classes, "set_key").select("id", "n_shingles", "first"), "members")
+    classes = stored(full.groupBy("set_key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")), "classes")
+    same = stored(_copies(full.select("id", "set_key"), classes), "copies")
 
     heads = classes.select("set_key", "first")
     banded = stored(full.join(heads, (full["id"] == heads["first"]) & (full["set_key"] == heads["set_key"]), "left_semi")
@@ -212,7 +229,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     compared = stored(_similar(pairs, sets, percent), "compared")
     more = _similar(_rest(compared, sets, percent), sets, percent)
     links = compared.unionByName(more).where("linked").select("a", "b")
-    same = members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
     # A repeated id may have two texts, and so two classes: all links go through the ids.
     joined = components(links.unionByName(same))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from inboxsweep.llm import languages, main_text, personal_data, repeated_passages, secrets, spelling_variants, token_alignment
+from inboxsweep.llm import languages, main_text, near_duplicates, personal_data, repeated_passages, secrets, spelling_variants, token_alignment
 
 DOCS = "doc_id long, text string, kept string, row long"  # with names that the operators use themselves
 
@@ -151,3 +151,13 @@ def test_many_matches_in_one_text_and_no_findings(spark):
     assert len(found) == 300 and all(("@" in text[r.start : r.end]) == (r.kind == "email") for r in found)
     assert secrets.train(spark.createDataFrame([], "text string, is_secret boolean")) is None
     assert secrets.scan(_docs(spark, ["token = \"0123456789abcdef0123\""]), None).select(F.max("likely")).first()[0] == 0
+
+
+@pytest.mark.parametrize("large_classes", [1, 3, 10_000])
+def test_copies_of_large_and_small_classes(spark, monkeypatch, large_classes):
+    monkeypatch.setattr(near_duplicates, "LARGE_CLASSES", large_classes)
+    keys = "aaaaaaaabbbccd"  # the first class holds more than half of the documents
+    full = spark.createDataFrame([(n, key.encode()) for n, key in enumerate(keys)], "id long, set_key binary")
+    classes = full.groupBy("set_key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+    assert {tuple(r) for r in near_duplicates._copies(full, classes).collect()} == {
+        (n, keys.index(key)) for n, key in enumerate(keys) if n != keys.index(key)}

@@ -3,7 +3,7 @@
 Each task first joins the links it holds with a union-find forest, which turns long chains and
 repeated links into a few stars.  Rounds of star contraction then join the stars of different
 tasks: every node's neighbours are tied to the smallest of them until nothing changes.  A node
-with many neighbours costs one partial minimum per task and a join that Spark can split.
+with many neighbours costs one partial minimum per task, and that minimum is sent to its links.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from inboxsweep.llm.common import stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+#: Nodes that have at least this fraction of all links are broadcast: twice as many rows of 24 bytes at most.
+LARGE_NODES = 10_000
+
+
 def _forest(batches):
     """Union-find over one task's links: each node with the smallest node it is joined to."""
     parent: dict[int, int] = {}
@@ -44,19 +48,26 @@ def _forest(batches):
         yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in part], pa.int64()) for k in (0, 1)], ["hi", "lo"])
 
 
-def _tie_larger(links: DataFrame) -> DataFrame:
+def _with_least(links: DataFrame, total: int) -> DataFrame:
+    """``links`` with the smallest neighbour of ``hi`` as ``least``; the links of a large node stay in their tasks."""
+    least = links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("least"), F.count("*").alias("n"))
+    is_large = F.col("n") * LARGE_NODES >= total
+    large, small = F.broadcast(least.where(is_large)), least.where(~is_large)
+    at_node = F.col("hi") == F.col("node")
+    return (links.join(large, at_node).unionByName(links.join(large, at_node, "left_anti").join(small, at_node))
+            .select("hi", "lo", "least"))
+
+
+def _tie_larger(links: DataFrame, total: int) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node among it and its neighbours."""
     both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-    least = both.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("least"))
-    return (both.join(least, both["hi"] == least["node"]).where("lo > hi")
-            .select(F.col("lo").alias("hi"), F.least("node", "least").alias("lo")))
+    return _with_least(both, total).where("lo > hi").select(F.col("lo").alias("hi"), F.least("hi", "least").alias("lo"))
 
 
-def _tie_smaller(links: DataFrame) -> DataFrame:
+def _tie_smaller(links: DataFrame, total: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of these."""
-    least = links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("least"))
-    rest = links.join(least, links["hi"] == least["node"]).where("lo > least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
-    return rest.unionByName(least.select(F.col("node").alias("hi"), F.col("least").alias("lo")))
+    tied = F.explode(F.array("hi", "lo")).alias("hi")
+    return _with_least(links, total).select(tied, F.col("least").alias("lo")).where("hi > lo")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -73,7 +84,8 @@ def components(links: DataFrame) -> DataFrame:
 
     before = state(links)
     while before[0]:
-        links = stored(_tie_smaller(_tie_larger(links)).distinct(), "links")
+        links = stored(_tie_larger(links, before[0]).distinct(), "larger")
+        links = stored(_tie_smaller(links, before[0]).distinct(), "links")
         after = state(links)
         if after == before:
             break

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from inboxsweep.llm import languages, main_text, near_duplicates, personal_data, repeated_passages, secrets, spelling_variants, token_alignment
+from inboxsweep.llm import components, languages, main_text, near_duplicates, personal_data, repeated_passages, secrets, spelling_variants, token_alignment
 
 DOCS = "doc_id long, text string, kept string, row long"  # with names that the operators use themselves
 
@@ -161,3 +161,19 @@ def test_copies_of_large_and_small_classes(spark, monkeypatch, large_classes):
     classes = full.groupBy("set_key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
     assert {tuple(r) for r in near_duplicates._copies(full, classes).collect()} == {
         (n, keys.index(key)) for n, key in enumerate(keys) if n != keys.index(key)}
+
+
+@pytest.mark.parametrize("large_nodes", [1, 20, 10_000])
+def test_components_equal_search(spark, monkeypatch, large_nodes):
+    monkeypatch.setattr(components, "LARGE_NODES", large_nodes)
+    rng = random.Random(large_nodes)
+    links = [(5, n) for n in range(100, 160)] + [(n, n + 1) for n in range(200, 240)] + [(7, 7), (None, 3)]
+    links += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(45)]
+    rng.shuffle(links)
+    least = {n: n for link in links if None not in link for n in link}
+    for _ in least:
+        for a, b in links:
+            if a is not None:
+                least[a] = least[b] = min(least[a], least[b])
+    got = components.components(spark.createDataFrame(links, "a long, b long").repartition(6))
+    assert sorted(tuple(r) for r in got.collect()) == sorted((n, c) for n, c in least.items() if n != c)

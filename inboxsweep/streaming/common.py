@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -16,11 +17,28 @@ def output_root(spark: SparkSession, name: str, out_root: str | None) -> str:
     return out_root or work_dir(spark, name)
 
 
+@contextmanager
+def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Runtime settings that hold inside the block; afterwards the session has its own again."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "append") -> None:
-    """Process everything available now through ``sink`` (``foreachBatch``), then stop."""
-    query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(sink).trigger(availableNow=True).start())
+                  output_mode: str = "append", conf: dict[str, str] | None = None) -> None:
+    """Process everything available now through ``sink`` (``foreachBatch``), then stop.
+
+    ``conf`` holds settings for this stream alone: a stream keeps those that the session has when it starts.
+    """
+    with session_conf(stream.sparkSession, conf or {}):
+        query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+                 .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from inboxsweep.operators.profiles import page_facts
 from inboxsweep.schemas import DEFAULT_BASE_URL
+from inboxsweep.session import ROCKSDB_STATE
 from inboxsweep.sources.html_pages import extract_cards
 from inboxsweep.sources.tables import stream_table
 from inboxsweep.streaming.common import output_root, read_log, run_available, write_batch
@@ -75,7 +76,7 @@ def stream_first_seen(spark: SparkSession, data_dir: str, out_root: str | None =
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/emitted", batch_id)
 
-    run_available(best, sink, f"{root}/_checkpoint", output_mode="update")
+    run_available(best, sink, f"{root}/_checkpoint", output_mode="update", conf=ROCKSDB_STATE)
     emitted = read_log(spark, f"{root}/emitted", _EMITTED)
     return (emitted.groupBy("search_id", "url").agg(F.min("first").alias("first"))
             .select("search_id", "url", "first.page_no", "first.card_no", "first.name", "first.location"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from inboxsweep.plans import inbox, ledger, outcomes, profiles
 from inboxsweep.streaming import conversations, profiles as stream_profiles, runs
 from inboxsweep.streaming import ledger as stream_ledger
+from inboxsweep.streaming.common import session_conf
 
 FOLDER = "sf0.01"
 
@@ -86,6 +87,16 @@ def test_first_seen(spark, src, scratch):
     _same(got, want)
 
 
+def test_first_seen_brings_its_own_state_store(spark, src, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    plain = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with session_conf(spark, {key: plain}):
+        got = stream_profiles.stream_first_seen(spark, src, out_root=os.path.join(scratch, "out"))
+        assert spark.conf.get(key) == plain
+        people = profiles.page_profiles(spark, src).select("search_id", "url").distinct()
+        _same(got.select("search_id", "url"), people)
+
+
 def test_late_fatal_attempt_retracts_later_writes(spark, scratch):
     # A made-up run: two successes arrive first, then a timeout between them arrives late.
     import datetime as dt

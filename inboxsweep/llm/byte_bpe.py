@@ -1,10 +1,10 @@
 """Byte-level BPE token ids of texts, and back, by prefix dynamic programming.
 
 The encoding of a byte string ends, for each of its prefixes, in exactly one token.  `BytePairs`
-stores that last token for every prefix: a token can follow an encoding only if the two tokens at
-the seam are themselves the encoding of their joined bytes.  Reading the stored tokens from the
-end backwards gives the ids.  An append therefore only adds entries, and `Encoded` re-encodes a
-text near an edit alone.  Results equal those of merging pairs by rank from scratch.
+finds that last token for each prefix it needs: a token can follow an encoding only if the two tokens
+at the seam are themselves the encoding of their joined bytes.  The ids of a text are its last token
+after the ids of the prefix before it.  An append therefore only adds entries, and `Encoded`
+re-encodes a text near an edit alone.  Results equal those of merging pairs by rank from scratch.
 
 Null texts are encoded as empty.  A token id that the rank file lacks raises a ``KeyError``.
 """
@@ -46,6 +46,9 @@ SHORT = 200
 #: Bytes of an ending by which the tokens that may come last are narrowed.
 ENDING = 4
 
+#: The lengths of tokens that are shorter than that.
+FEW = tuple(range(ENDING - 1, 0, -1))
+
 #: Token ids that are handed on together.
 BLOCK = 1_000_000
 
@@ -65,8 +68,11 @@ class _Runs(dict):
     def __missing__(self, run: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED:
             self.clear()
-        pieces = [run] if run.isspace() else _split(run)
-        ids = tuple(chain.from_iterable(map(self.pairs.piece, pieces)))
+        word = run[1:] if run[0] == " " else run
+        # A run of ASCII letters or of white space is one match.
+        pieces = [run] if word.isalpha() and word.isascii() or run.isspace() else _split(run)
+        piece = self.pairs.piece
+        ids = piece(run) if len(pieces) == 1 else tuple(chain.from_iterable(map(piece, pieces)))
         if len(run) <= 64:
             self[run] = ids
         return ids
@@ -89,10 +95,13 @@ class BytePairs:
                 self.whole[token] = rank
             if len(parts) == 2:
                 self._halves[rank] = parts
-        #: The length of the longest of them that ends in given bytes.
-        self._reach: dict[bytes, int] = {}
+        #: The lengths of those that may end a text with given last bytes, the longest first.
+        self._sizes: dict[bytes, tuple[int, ...]] = {}
         for token in sorted(self.whole, key=len):
-            self._reach[token[-ENDING:]] = len(token)
+            if len(token) >= ENDING:
+                sizes = self._sizes.get(token[-ENDING:], FEW)
+                if sizes[0] < len(token):
+                    self._sizes[token[-ENDING:]] = (len(token), *sizes)
         #: Whether merges come in the order of their ranks: each token ranks after its halves.
         self._in_order = all(max(halves) < rank for rank, halves in self._halves.items())
         self.forget()
@@ -100,7 +109,7 @@ class BytePairs:
     def forget(self) -> None:
         """Forget the texts and seams met so far."""
         self._seams: dict[tuple[int, int], bool] = {}
-        self._last: dict[bytes, int] = {}
+        self._short: dict[bytes, tuple[int, ...]] = {}
         self._runs = _Runs(self)
 
     def merged(self, data: bytes, least: int = 1) -> tuple[int, ...]:
@@ -162,44 +171,40 @@ class BytePairs:
                 raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
         return last
 
-    def last(self, data: bytes) -> int:
-        """The last token of ``data``, remembered with those of the shorter prefixes that this takes."""
-        whole, known, found = self.whole.get, self._seams.get, self._last
-        for start in range(max(0, len(data) - self._reach.get(data[-ENDING:], ENDING)), len(data)):
-            rank = whole(data[start:])
-            if rank is None:
+    def short(self, data: bytes) -> tuple[int, ...]:
+        """Ids of a short byte string: its last token after the ids of the prefix before it, each remembered."""
+        whole, known, found = self.whole.get, self._seams.get, self._short
+        for size in self._sizes.get(data[-ENDING:], FEW):
+            rank = whole(data[-size:])
+            if rank is None or size > len(data):
                 continue
-            if start:
-                before = found.get(data[:start])
-                if before is None:
-                    before = self.last(data[:start])
-                follows = known((before, rank))
-                if not follows and (follows is not None or not self.seam(before, rank)):
+            if size < len(data):
+                prefix = data[:-size]
+                before = found.get(prefix) or self.short(prefix)
+                follows = known((before[-1], rank))
+                if not follows and (follows is not None or not self.seam(before[-1], rank)):
                     continue
-            found[data] = rank
-            return rank
+                ids = found[data] = (*before, rank)
+            else:
+                ids = found[data] = (rank,)
+            return ids
         raise ValueError(f"the vocabulary has no token for byte {data[-1]}")
 
     def piece(self, text: str) -> tuple[int, ...]:
-        """Ids of one match of the split pattern: the last tokens of its prefixes, read from the end."""
+        """Ids of one match of the split pattern."""
         data = text.encode()
         rank = self.ranks.get(data)
         if rank is not None:
             return (rank,)
-        ids, end = [], len(data)
-        if end > SHORT:
-            last = self.extend(data, [])
-            while end:
-                ids.append(last[end - 1])
-                end -= len(self.tokens[ids[-1]])
-        else:
-            if len(self._last) >= REMEMBERED:
-                self._last.clear()
-            if data not in self._last:
-                self.last(data)
-            while data:
-                ids.append(self._last[data])
-                data = data[: -len(self.tokens[ids[-1]])]
+        end = len(data)
+        if end <= SHORT:
+            if len(self._short) >= REMEMBERED:
+                self._short.clear()
+            return self._short.get(data) or self.short(data)
+        last, ids = self.extend(data, []), []
+        while end:
+            ids.append(last[end - 1])
+            end -= len(self.tokens[ids[-1]])
         return tuple(reversed(ids))
 
     def encode(self, text: str) -> list[int]:

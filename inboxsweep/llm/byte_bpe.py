@@ -289,6 +289,11 @@ def _blocks(rows, size, to_array, names):
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), to_array(values)], names)
 
 
+def _numbers(values: pa.Array) -> list[int]:
+    """The items of ``values``, by way of NumPy: Arrow's ``to_pylist`` makes an object of its own for each first."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, token_ids)`` for each row of ``docs``, by the rank file at ``ranks_path``."""
     name = _send(docs.sparkSession, ranks_path)
@@ -314,7 +319,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                decoded = [pairs.decode(ids.values.to_pylist() if ids.is_valid else ()) for ids in part.column(1)]
+                decoded = [pairs.decode(_numbers(ids.values) if ids.is_valid else ()) for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], ["id", "token_ids", "decoded"])
 
     return encoded.select("id", "token_ids").mapInArrow(run, "id long, token_ids array<int>, decoded binary")
